@@ -61,9 +61,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 
-def dbscan(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
-           key: str = "source_id", max_rounds: int = 100) -> DataFrame:
-    """Label every star: (source_id, cluster, role) with role core, border or noise."""
+def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
+                    key: str = "source_id", max_rounds: int = 100) -> DataFrame:
+    """(ra, dec, cluster, role) for every distinct position holding a core or border star.
+
+    Every row of ``cleaned`` counts as a star of its own, so rows repeated at
+    one position all count as neighbours. Positions absent here are noise.
+    """
     checkpoint_root(cleaned.sparkSession)
     stars = cleaned.select(key, "ra", "dec")
     positions = distinct_positions(stars, key).checkpoint(eager=True)
@@ -95,8 +99,19 @@ def dbscan(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
               .groupBy(F.col("pid_a").alias("pid")).agg(F.min("cluster").alias("cluster")))
     labelled = (core_cluster.withColumn("role", F.lit("core"))
                 .unionByName(border.withColumn("role", F.lit("border"))))
-    by_position = (positions.select("pid", "ra", "dec").join(labelled, "pid")
-                   .select("ra", "dec", "cluster", "role"))
-    return (stars.join(by_position, ["ra", "dec"], "left")
-            .select(key, F.coalesce(F.col("cluster"), F.lit(-1)).cast("long").alias("cluster"),
-                    F.coalesce(F.col("role"), F.lit("noise")).alias("role")))
+    return (positions.select("pid", "ra", "dec").join(labelled, "pid")
+            .select("ra", "dec", "cluster", "role"))
+
+
+def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``cluster`` and ``role`` to rows by their position; unlabelled rows are noise, -1."""
+    return (rows.join(labels, ["ra", "dec"], "left")
+            .withColumn("cluster", F.coalesce(F.col("cluster"), F.lit(-1)).cast("long"))
+            .withColumn("role", F.coalesce(F.col("role"), F.lit("noise"))))
+
+
+def dbscan(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
+           key: str = "source_id", max_rounds: int = 100) -> DataFrame:
+    """Label every star: (source_id, cluster, role) with role core, border or noise."""
+    labels = position_labels(cleaned, eps, min_samples, key, max_rounds)
+    return with_position_labels(cleaned.select(key, "ra", "dec"), labels).select(key, "cluster", "role")
