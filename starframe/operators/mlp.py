@@ -12,8 +12,8 @@ best weights are kept.
 
 Features are standardised with the training scaler and targets are
 standardised internally; the fitted model carries both, so scoring applies
-the same scaling. Scoring is a plain column expression (one hidden-unit
-expression per unit), evaluated in the JVM without Python workers.
+the same scaling. Scoring is a vectorised Arrow-batch UDF: two matrix
+products per batch of rows.
 """
 
 from __future__ import annotations
@@ -186,25 +186,31 @@ def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[s
 
 
 def mlp_outputs(model: MLPModel, scale_inputs: bool = True) -> list[Column]:
-    """The model's outputs as column expressions, NULL when a feature is NULL."""
+    """The model's outputs as columns, NULL when a feature is NULL.
+
+    The forward pass is one vectorised Arrow-batch UDF (two small matrix
+    products per batch): as a column expression the 100 hidden units exceed
+    the JVM's method size for generated code and fall back to interpretation.
+    """
     sc = model.scaler
-    x = [((F.col(f) - F.lit(float(m))) / F.lit(float(s))) if scale_inputs else F.col(f)
-         for f, m, s in zip(sc.names, sc.means, sc.stds)]
-    hidden = []
-    for j in range(model.w1.shape[1]):
-        z = F.lit(float(model.b1[j]))
-        for i in range(model.w1.shape[0]):
-            z = z + F.lit(float(model.w1[i, j])) * x[i]
-        hidden.append(F.greatest(F.lit(0.0), z))
-    outs = []
-    present = features_present(list(sc.names))
-    for k in range(model.w2.shape[1]):
-        y = F.lit(float(model.b2[k]))
-        for j, h in enumerate(hidden):
-            y = y + F.lit(float(model.w2[j, k])) * h
-        y = y * F.lit(float(model.target_stds[k])) + F.lit(float(model.target_means[k]))
-        outs.append(F.when(present, y))
-    return outs
+    names = list(sc.names)
+    means = np.array(sc.means, dtype=float) if scale_inputs else np.zeros(len(names))
+    stds = np.array(sc.stds, dtype=float) if scale_inputs else np.ones(len(names))
+    w1, b1, w2, b2 = model.w1, model.b1, model.w2, model.b2
+    t_means = np.array(model.target_means, dtype=float)
+    t_stds = np.array(model.target_stds, dtype=float)
+    n_out = w2.shape[1]
+    schema = ", ".join(f"o{k} double" for k in range(n_out))
+
+    @F.pandas_udf(schema)
+    def forward(x: pd.DataFrame) -> pd.DataFrame:
+        v = (x[names].to_numpy(dtype=float, na_value=np.nan) - means) / stds
+        y = (np.maximum(0.0, v @ w1 + b1) @ w2 + b2) * t_stds + t_means
+        return pd.DataFrame({f"o{k}": y[:, k] for k in range(n_out)})
+
+    out = forward(F.struct(*[F.col(n).cast("double").alias(n) for n in names]))
+    present = features_present(names)
+    return [F.when(present, out[f"o{k}"]) for k in range(n_out)]
 
 
 def mlp_predict(df: DataFrame, model: MLPModel, names: tuple = ("pred_ra_mlp", "pred_dec_mlp"),

@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starframe.functions.derive import angular_separation
+from starframe.operators.ranking import global_row_number
 
 
 def distinct_positions(stars: DataFrame, key: str = "source_id") -> DataFrame:
-    """One row per distinct (ra, dec): pid (smallest key there) and weight w (stars there)."""
-    return (stars.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
-            .groupBy("ra", "dec")
-            .agg(F.min(key).alias("pid"), F.count(F.lit(1)).alias("w")))
+    """One row per distinct (ra, dec): a unique pid and the weight w (stars there).
+
+    pid ranks the positions by their smallest key (then ra, dec), so it is
+    unique even where one key occurs at several positions, and ordering by
+    pid orders by smallest key.
+    """
+    grouped = (stars.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+               .groupBy("ra", "dec")
+               .agg(F.min(key).alias("_kmin"), F.count(F.lit(1)).alias("w")))
+    return global_row_number(grouped, ["_kmin", "ra", "dec"], "pid").drop("_kmin")
 
 
 def grid_cell(c, size: float):
