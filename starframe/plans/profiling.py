@@ -113,11 +113,8 @@ FROM p GROUP BY column_name"""
 
 QUARTILES_SQL = with_cleaned(f"""
 , p AS ({_unpivot('cleaned', ['parallax', 'phot_g_mean_mag'])}),
-probs AS (SELECT * FROM (VALUES (0.25), (0.5), (0.75), (1.0)) AS t(prob))
-SELECT c.column_name, probs.prob, quantile_cont(p.x, probs.prob) AS value
-FROM (SELECT DISTINCT column_name FROM p) c CROSS JOIN probs
-LEFT JOIN p ON p.column_name = c.column_name
-GROUP BY c.column_name, probs.prob""")
+q AS (SELECT column_name, quantile_cont(x, [0.25, 0.5, 0.75, 1.0]) AS v FROM p GROUP BY column_name)
+SELECT column_name, unnest([0.25, 0.5, 0.75, 1.0]::DOUBLE[]) AS prob, unnest(v) AS value FROM q""")
 
 BOX_STATS_SQL = with_cleaned(f"""
 , p AS ({_unpivot('cleaned', MEASURES)}),

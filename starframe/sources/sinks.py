@@ -67,12 +67,20 @@ def catalog_read(spark: SparkSession, catalog_path: str) -> DataFrame:
 def _data_file_listing(spark: SparkSession, sink_dir: str, fmt: str) -> DataFrame:
     """Path, name and size of every data file directly in the sink folder.
 
-    A glob path lists the folder itself, commit log or not; names starting
-    with ``_`` or ``.`` (metadata, checksums) are left out by Spark.
+    The folder is listed through the Hadoop file system (names and sizes
+    only, as Spark's own file index does), so zero-byte files are listed
+    too. Names starting with ``_`` or ``.`` (commit log, checksums) and
+    sub-folders are left out.
     """
-    listing = (spark.read.format("binaryFile").load(f"{sink_dir.rstrip('/')}/*")
-               .select("path", "length"))
-    return listing.withColumn("file", F.element_at(F.split("path", "/"), -1))
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(sink_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for st in fs.listStatus(folder):
+        name = st.getPath().getName()
+        if st.isFile() and not name.startswith(("_", ".")):
+            rows.append((st.getPath().toString(), int(st.getLen()), name))
+    return spark.createDataFrame(rows, "path string, length long, file string")
 
 
 def load_report(spark: SparkSession, sink_dir: str, fmt: str = "parquet") -> DataFrame:
