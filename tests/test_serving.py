@@ -110,8 +110,9 @@ def test_incremental_extract_rerun_publishes_nothing_twice(spark, sf):
 
 
 def complete_keys(spark, tables_dir):
-    from starframe.plans.lookup import keyset_page
-    return {r["source_id"] for r in keyset_page(spark, tables_dir, 0, 10 ** 9).select("source_id").collect()}
+    from starframe.operators.lookups import complete_rows
+    from starframe.sources.tables import archive_sources
+    return {r["source_id"] for r in complete_rows(archive_sources(spark, tables_dir)).select("source_id").collect()}
 
 
 def test_append_new_twice_changes_nothing(spark):
