@@ -142,32 +142,31 @@ def box_stats(df: DataFrame, names: list[str], whisker: float = 1.5) -> DataFram
 def correlation_matrix(df: DataFrame, names: list[str]) -> DataFrame:
     """Pearson r of every ordered pair of columns over the rows where both are present.
 
-    ``regr_sxy``/``regr_sxx``/``regr_syy`` already skip a row when either
-    value is NULL; a constant column or fewer than two rows give NULL.
+    Each row becomes one (pair, x, y) row per unordered pair, and four
+    ``regr_*`` aggregates run grouped by the pair: the aggregate is partial in
+    every task, so only one small row per pair and task is shuffled, and a
+    grouped aggregate of four buffers stays in generated code where one
+    aggregate of four buffers per pair would not. ``regr_*`` skip a row when
+    either value is NULL; a constant column or fewer than two rows give NULL.
     """
     cleaned = df.select(*[present_value(df, n).cast("double").alias(n) for n in names])
-    aggs, pairs = [], []
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            tag = f"{a}__{b}"
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"{tag}__n"),
-                     F.regr_sxy(F.col(b), F.col(a)).alias(f"{tag}__sxy"),
-                     F.regr_sxx(F.col(b), F.col(a)).alias(f"{tag}__sxx"),
-                     F.regr_syy(F.col(b), F.col(a)).alias(f"{tag}__syy")]
-            pairs.append((a, b))
-    wide = cleaned.agg(*aggs)
-    rows = []
-    for a, b in pairs:
-        tag = f"{a}__{b}"
-        n, sxy, sxx, syy = (F.col(f"{tag}__{k}") for k in ("n", "sxy", "sxx", "syy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if a == b else F.try_divide(sxy, F.sqrt(sxx * syy))
-        r = F.when(ok, r)
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    long = cleaned.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs])))
+    sums = long.groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(ok, r)
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    both_ways = F.when(F.col("col_a") == F.col("col_b"),
+                       F.array(F.struct(F.col("col_a"), F.col("col_b"), r.alias("r")))).otherwise(
+        F.array(F.struct(F.col("col_a"), F.col("col_b"), r.alias("r")),
+                F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r"))))
+    return sums.select(F.inline(both_ways))
 
 
 def mean_distance_by_parallax_quartile(df: DataFrame, include_first: bool = False) -> DataFrame:
