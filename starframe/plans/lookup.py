@@ -6,8 +6,8 @@ kind's predicate. Range kinds are band joins on one measure, which Spark runs
 as a broadcast nested-loop join against the request batch (a few hundred
 rows, its size checked before broadcasting); cones are an equi-join on
 declination bands, so a request only meets the stars of the bands its cone
-touches. A per-request ``row_number`` window then keeps each request's first
-``max_rows`` keys.
+touches. A salted two-stage ``row_number`` then keeps each request's first
+``max_rows`` keys without ranking a hot request's matches in one task.
 """
 
 from __future__ import annotations
@@ -138,24 +138,55 @@ def _cone_matches(requests: DataFrame, stars: DataFrame, band_deg: float = 1.0)
             .select("request_id", "limit", "source_id"))
 
 
+def first_per_request(matches: DataFrame, salts: int) -> DataFrame:
+    """Each request's first ``limit`` matches by key, ranked 1, 2, ...
+
+    A request may match a large share of the catalog, so its matches are not
+    ranked in one task: they are first spread over ``salts`` groups by a hash
+    of the key and each group keeps its own first ``limit``; then at most
+    ``salts * limit`` rows per request meet in the final ranking window.
+    """
+    salted = matches.withColumn("_salt", F.pmod(F.xxhash64("source_id"), F.lit(int(salts))))
+    local = Window.partitionBy("request_id", "_salt").orderBy("source_id")
+    kept = (salted.withColumn("_r", F.row_number().over(local))
+            .where(F.col("_r") <= F.col("limit")).drop("_r", "_salt"))
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy("source_id")))
+    return (ranked.where(F.col("rank") <= F.col("limit"))
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "source_id"))
+
+
+def _request_chunks(reqs: DataFrame) -> list[DataFrame]:
+    """The request batch in pieces small enough to broadcast to the star scan.
+
+    A batch within ``REQUEST_BROADCAST_MAX`` rows is one piece; a larger one
+    is cut by a hash of the request key into pieces of about half that size,
+    each joined with its own broadcast, so no range join runs without one.
+    """
+    n = reqs.count()
+    if n <= REQUEST_BROADCAST_MAX:
+        return [F.broadcast(reqs)]
+    pieces = math.ceil(n / (REQUEST_BROADCAST_MAX / 2))
+    bucket = F.pmod(F.xxhash64("request_id"), F.lit(pieces))
+    return [F.broadcast(reqs.where(bucket == F.lit(i))) for i in range(pieces)]
+
+
 def lookup_batch_from(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Answer a batch of (request_id, lookup, lo, hi, ra, dec, radius_deg, max_rows) requests."""
+    spark = cleaned.sparkSession
     reqs = requests.select(
         "request_id", normalised_kind(F.col("lookup")).alias("kind"), "lo", "hi", "ra", "dec",
         "radius_deg", F.coalesce(F.col("max_rows"), F.lit(10)).alias("limit"))
-    if reqs.count() <= REQUEST_BROADCAST_MAX:
-        reqs = F.broadcast(reqs)
     stars = cleaned.select("source_id", "ra", "dec", "phot_g_mean_mag", "teff_gspphot",
                            "distance_gspphot", "pmra", "pmdec")
-    parts = [_range_matches(reqs, stars, k) for k in LOOKUP_DEFAULTS]
-    parts.append(_cone_matches(reqs, stars))
+    parts = []
+    for chunk in _request_chunks(reqs):
+        parts += [_range_matches(chunk, stars, k) for k in LOOKUP_DEFAULTS]
+        parts.append(_cone_matches(chunk, stars))
     matches = parts[0]
     for p in parts[1:]:
         matches = matches.unionByName(p)
-    ranked = matches.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("source_id")))
-    return (ranked.where(F.col("rank") <= F.col("limit"))
-            .select("request_id", F.col("rank").cast("int").alias("rank"), "source_id"))
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return first_per_request(matches, salts)
 
 
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

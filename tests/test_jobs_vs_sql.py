@@ -63,3 +63,11 @@ def test_job_matches_statement(spark, tables_dir, name):
     got = job(spark, tables_dir).toPandas()
     want = duck_for(tables_dir).execute(sql).df()
     assert_same_rows(got, want, rtol=1e-6, atol=1e-6)
+
+
+def test_lookup_batch_in_broadcast_pieces_matches_statement(spark, tables_dir, monkeypatch):
+    """A request batch above the broadcast bound is answered piece by piece, with the same rows."""
+    monkeypatch.setattr(lookup, "REQUEST_BROADCAST_MAX", 60)
+    got = lookup.lookup_batch(spark, tables_dir).toPandas()
+    want = duck_for(tables_dir).execute(lookup.LOOKUP_BATCH_SQL).df()
+    assert_same_rows(got, want)
