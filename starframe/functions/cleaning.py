@@ -82,3 +82,36 @@ def cleaning_columns(df: DataFrame, strict: bool = False, nan_as_null: bool = Tr
                 c = nan_to_null(c)
             out[name] = clean_measure(name, c, strict)
     return out
+
+
+def raw_range_prefilter(name: str, lo: float | None = None, hi: float | None = None) -> Column:
+    """A filter on the stored (raw) column that keeps every row whose cleaned value is in [lo, hi].
+
+    It may keep more rows than the cleaned predicate, never fewer, so it can
+    run on the scan ahead of cleaning: being a plain comparison on a stored
+    column, Parquet receives it as a pushed filter and skips row groups whose
+    statistics rule them out. ``None`` leaves a side open. Built for the
+    default (not strict) rules.
+    """
+    c = F.col(name)
+    lo_ok = (lambda b: c >= F.lit(float(b)))
+    hi_ok = (lambda b: c <= F.lit(float(b)))
+    if name in CLAMP_RANGES:
+        lo_c, hi_c = CLAMP_RANGES[name]
+        cond = F.lit(True)
+        if lo is not None and lo > lo_c:
+            cond = cond & lo_ok(lo)
+        if hi is not None and hi < hi_c:
+            cond = cond & hi_ok(hi)
+        return cond
+    cap = REFLECT_CAPS.get(name)
+    # Parallax and the reflected measures: a negative raw value cleans to its absolute value.
+    positive = F.lit(True) if lo is None else lo_ok(lo)
+    if hi is not None and (cap is None or hi < cap):
+        positive = positive & hi_ok(hi)
+    negative = c < F.lit(0.0)
+    if lo is not None:
+        negative = negative & hi_ok(-float(lo))
+    if hi is not None:
+        negative = negative & lo_ok(-float(hi))
+    return positive | negative

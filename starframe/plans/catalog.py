@@ -7,7 +7,7 @@ fused into the scan's generated code and no job pays a separate pass for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starframe.operators.clean import clean_catalog, cleaning_audit
 from starframe.plans.sql_common import CLEANED_ARCHIVE_SQL, CLEANED_ARCHIVE_STRICT_SQL
@@ -15,9 +15,18 @@ from starframe.schema import ARCHIVE_COLUMNS
 from starframe.sources.tables import archive_sources
 
 
-def cleaned_archive(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """The archive with every measure cleaned (NaN read as NULL), all 12 columns."""
-    return clean_catalog(archive_sources(spark, tables_dir), strict=strict)
+def cleaned_archive(spark: SparkSession, tables_dir: str, strict: bool = False,
+                    prefilter: Column | None = None) -> DataFrame:
+    """The archive with every measure cleaned (NaN read as NULL), all 12 columns.
+
+    ``prefilter`` is a filter on stored columns implied by the job's own
+    predicate on cleaned values (see ``raw_range_prefilter``); it runs on the
+    scan, where Parquet can skip row groups with it.
+    """
+    raw = archive_sources(spark, tables_dir)
+    if prefilter is not None:
+        raw = raw.where(prefilter)
+    return clean_catalog(raw, strict=strict)
 
 
 def clean_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:

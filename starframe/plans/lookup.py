@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starframe.functions.cleaning import raw_range_prefilter
 from starframe.functions.derive import angular_separation_cols
 from starframe.operators import lookups
 from starframe.operators.dbscan import dbscan
@@ -42,24 +43,32 @@ LOOKUP_DEFAULTS = {
 }
 
 
-def stars_by_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.stars_by_magnitude(cleaned_archive(spark, tables_dir))
+def stars_by_magnitude(spark: SparkSession, tables_dir: str, lo: float = 5.0, hi: float = 15.0) -> DataFrame:
+    rows = cleaned_archive(spark, tables_dir, prefilter=raw_range_prefilter("phot_g_mean_mag", lo, hi))
+    return lookups.stars_by_magnitude(rows, lo, hi)
 
 
-def stars_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.stars_by_temperature(cleaned_archive(spark, tables_dir))
+def stars_by_temperature(spark: SparkSession, tables_dir: str, lo: float = 5000.0,
+                         hi: float = 7000.0) -> DataFrame:
+    rows = cleaned_archive(spark, tables_dir, prefilter=raw_range_prefilter("teff_gspphot", lo, hi))
+    return lookups.stars_by_temperature(rows, lo, hi)
 
 
-def stars_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.stars_by_distance(cleaned_archive(spark, tables_dir))
+def stars_by_distance(spark: SparkSession, tables_dir: str, lo: float = 0.0, hi: float = 1000.0) -> DataFrame:
+    rows = cleaned_archive(spark, tables_dir, prefilter=raw_range_prefilter("distance_gspphot", lo, hi))
+    return lookups.stars_by_distance(rows, lo, hi)
 
 
-def stars_high_proper_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.stars_high_proper_motion(cleaned_archive(spark, tables_dir))
+def stars_high_proper_motion(spark: SparkSession, tables_dir: str, threshold: float = 100.0) -> DataFrame:
+    either = raw_range_prefilter("pmra", threshold, None) | raw_range_prefilter("pmdec", threshold, None)
+    return lookups.stars_high_proper_motion(cleaned_archive(spark, tables_dir, prefilter=either), threshold)
 
 
-def stars_bright_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.stars_bright_nearby(cleaned_archive(spark, tables_dir))
+def stars_bright_nearby(spark: SparkSession, tables_dir: str, max_mag: float = 10.0,
+                        max_dist: float = 100.0) -> DataFrame:
+    both = raw_range_prefilter("phot_g_mean_mag", None, max_mag) & raw_range_prefilter(
+        "distance_gspphot", None, max_dist)
+    return lookups.stars_bright_nearby(cleaned_archive(spark, tables_dir, prefilter=both), max_mag, max_dist)
 
 
 def keyset_page(spark: SparkSession, tables_dir: str, after: int = 0, n: int = 10_000) -> DataFrame:
@@ -70,10 +79,10 @@ def keyset_page(spark: SparkSession, tables_dir: str, after: int = 0, n: int = 1
 def cone_search(spark: SparkSession, tables_dir: str,
                 cones: list[tuple[float, float, float]] | None = None) -> DataFrame:
     """Every star within each cone; the examples' two cones by default (their union)."""
-    cleaned = cleaned_archive(spark, tables_dir)
     out = None
     for ra0, dec0, radius in cones or CONE_EXAMPLES:
-        hits = cone(cleaned, ra0, dec0, radius)
+        window = raw_range_prefilter("dec", dec0 - radius, dec0 + radius)
+        hits = cone(cleaned_archive(spark, tables_dir, prefilter=window), ra0, dec0, radius)
         out = hits if out is None else out.unionByName(hits)
     return out.dropDuplicates(["source_id"])
 

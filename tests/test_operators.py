@@ -189,3 +189,23 @@ def test_sample_n_is_exact_and_stable(spark, n):
     b = [r["source_id"] for r in sample_n(df.repartition(7), n).collect()]
     assert len(a) == min(n, 40) and sorted(a) == sorted(b) and len(set(a)) == len(a)
     assert np.all(np.isin(a, list(range(1, 41))))
+
+
+@pytest.mark.parametrize("name", MEASURES)
+def test_raw_prefilter_keeps_every_row_the_cleaned_range_keeps(spark, name):
+    from pyspark.sql import functions as F
+    from starframe.functions.cleaning import clean_measure, nan_to_null, raw_range_prefilter
+    rng = random.Random(hash(name) % 1000)
+    values = [rng.uniform(-1000, 60000) for _ in range(300)] + [rng.uniform(-30, 30) for _ in range(300)]
+    values += [0.0, -0.0, 90.0, -90.0, 360.0, 5.0, 15000.0, 50000.0, 200.0, -200.0, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], f"{name} double")
+    cleaned = clean_measure(name, nan_to_null(F.col(name)))
+    bounds = [(None, 10.0), (5.0, None), (-5.0, 3.0), (2.0, 20.0), (100.0, 60000.0), (-100.0, -50.0), (None, None)]
+    for lo, hi in bounds:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (cleaned >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (cleaned <= F.lit(hi))
+        missed = df.where(F.coalesce(cond, F.lit(False)) & ~F.coalesce(raw_range_prefilter(name, lo, hi), F.lit(False)))
+        assert missed.count() == 0, (name, lo, hi, missed.collect()[:5])
