@@ -1,7 +1,10 @@
-"""Row-set comparison of a Spark result with a DuckDB result."""
+"""Row-set comparison of a Spark result with a DuckDB result, and DuckDB over a table folder."""
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -45,3 +48,15 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-7,
             wl = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in wc]
             bad = [(a, b) for a, b in zip(gl, wl) if a != b]
             assert not bad, f"{c}: first differences {bad[:5]}"
+
+
+TABLES = ["archive_sources", "legacy_sources", "topic_messages", "lookup_requests"]
+
+
+def duck_for(tables_dir: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -1,18 +1,12 @@
-"""Shared fixtures: one local session, the test table folders, DuckDB over the same tables."""
+"""Shared fixtures: one local session and the test table folders."""
 
 from __future__ import annotations
 
 import os
-import sys
 
-import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from starframe.session import build_session  # noqa: E402
-
-TABLES = ["archive_sources", "legacy_sources", "topic_messages", "lookup_requests"]
+from starframe.session import build_session
 
 
 def data_root() -> str:
@@ -34,12 +28,3 @@ def tables_dir(request) -> str:
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} tables")
     return path
-
-
-def duck_for(tables_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

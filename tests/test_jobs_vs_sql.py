@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_for
 from starframe.plans import catalog, dashboard, imputation, lookup, modelling, profiling
 
 CASES = {
