@@ -104,7 +104,7 @@ def impute_mean(df: DataFrame, names: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CatalogFill:
-    """Everything the notebook's batch job fills with, fitted on the cleaned table."""
+    """Everything the batch fill uses, fitted on the cleaned table."""
     colour: ColourStats
     means: dict
 
@@ -124,7 +124,7 @@ def apply_catalog_fill(df: DataFrame, fill: CatalogFill) -> DataFrame:
 
 
 def impute_catalog(cleaned: DataFrame) -> DataFrame:
-    """The notebook's batch fill; every statistic comes from the table before filling."""
+    """The batch fill; every statistic comes from the table before filling."""
     return apply_catalog_fill(cleaned, fit_catalog_fill(cleaned))
 
 

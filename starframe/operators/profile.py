@@ -3,7 +3,7 @@
 Every statistic is one global aggregate (a partial aggregate per scan task and
 a final aggregate over one row per task), or, for exact quantiles, the
 distributed ranking of ``quantiles.ranked_values``. Missing means NULL or,
-for floating columns, NaN, as the notebook's pandas reading treats both.
+for floating columns, NaN, since a pandas reading of the same data treats both as missing.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from starframe.schema import MEASURES
 
 
 def impute_bp_rp_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Colour filled by the overlapping parallax groups the notebook codes."""
+    """Colour filled by overlapping parallax groups: <= Q1, > Q1, > Q2, > Q3 (first match wins)."""
     cleaned = cleaned_archive(spark, tables_dir)
     return impute.impute_bp_rp_by_quartile(cleaned, "as_coded").select("source_id", "parallax", "bp_rp")
 
