@@ -4,7 +4,9 @@ Exact quantiles use the linear interpolation of pandas and NumPy: the value
 at position ``(n - 1) * p`` of the ``n`` sorted present values, counted from 0.
 Spark's ``percentile`` aggregate gives the same numbers but buffers every
 value of a group in one task, which a global statistic over a large table
-cannot afford. Here the values are instead ranked with a distributed sort:
+cannot afford. ``exact_quantiles`` brackets each wanted position with a
+sketch and ranks only the values inside the bracket; the full ranking below
+(``sorted_exact_quantiles``) is its fallback:
 
 1. The columns are unpivoted to ``(column_name, value)`` rows and range
    partitioned on that pair, so every partition holds a contiguous run of
@@ -59,8 +61,11 @@ def ranked_values(df: DataFrame, cols: list[str]) -> DataFrame:
             .select("column_name", "value", (F.col("_offset") + F.col("_local")).alias("rank"), "n"))
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """Interpolated quantiles: one row per (column_name, prob); value NULL for an empty column."""
+def sorted_exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """Interpolated quantiles from a full distributed ranking of every value.
+
+    One row per (column_name, prob); value NULL for an empty column.
+    """
     spark = df.sparkSession
     ranked = ranked_values(df, cols)
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
@@ -83,6 +88,82 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataF
     return grid.join(found, ["column_name", "prob"], "left")
 
 
+# Sketch accuracy of the brackets: a bracket holds about 8 / BRACKET_ACCURACY of a column's values.
+BRACKET_ACCURACY = 100_000
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
+                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """Interpolated quantiles without sorting whole columns.
+
+    1. One aggregate gives each column's count and sketch values a few rank
+       errors below and above every wanted position: a bracket [vlo, vhi].
+    2. One more aggregate counts, per bracket, the values below vlo and
+       inside it; a bracket is accepted only if the exact ranks it must hold
+       (floor and ceil of (n - 1) * p) provably lie inside it.
+    3. Only the values inside accepted brackets are ranked (a window per
+       bracket, a small share of the column), offset by the count below.
+    Columns whose bracket fails the check (not expected; the sketch's rank
+    error is bounded) fall back to ``sorted_exact_quantiles``.
+    """
+    spark = df.sparkSession
+    probs = [float(p) for p in probs]
+    # Re-scanning the source for each of the three passes costs less than storing the unpivoted values.
+    long = unpivot_present(df, cols)
+    margin = 4.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, accuracy).alias("v")).collect()
+    found = {r["column_name"]: (r["n"], dict(zip(edges, r["v"]))) for r in stats}
+    brackets = []
+    for c in cols:
+        if c not in found:
+            continue
+        n, at = found[c]
+        for p in probs:
+            lo = at[min(1.0, max(0.0, p - margin))] if p - margin > 0 else float("-inf")
+            hi = at[min(1.0, max(0.0, p + margin))] if p + margin < 1 else float("inf")
+            pos = (n - 1) * p
+            brackets.append((c, p, float(lo), float(hi), int(pos // 1), int(-(-pos // 1)), pos - pos // 1))
+    schema = "column_name string, prob double, vlo double, vhi double, r_lo long, r_hi long, frac double"
+    bdf = F.broadcast(spark.createDataFrame(brackets, schema))
+    v = F.col("value")
+    checks = (long.join(bdf, "column_name").groupBy("column_name", "prob")
+              .agg(F.count_if(v < F.col("vlo")).alias("below"),
+                   F.count_if((v >= F.col("vlo")) & (v <= F.col("vhi"))).alias("inside")).collect())
+    counts = {(r["column_name"], r["prob"]): (r["below"], r["inside"]) for r in checks}
+    good, bad_cols = [], set()
+    for b in brackets:
+        below, inside = counts.get((b[0], b[1]), (0, 0))
+        if below <= b[4] and b[5] <= below + inside - 1:
+            good.append(b + (below,))
+        else:
+            bad_cols.add(b[0])
+    good = [b for b in good if b[0] not in bad_cols]
+    grid = spark.createDataFrame([(c, p) for c in cols for p in probs], "column_name string, prob double")
+    parts = []
+    if good:
+        gdf = F.broadcast(spark.createDataFrame(good, schema + ", below long"))
+        inside = long.join(gdf, "column_name").where((v >= F.col("vlo")) & (v <= F.col("vhi")))
+        w = Window.partitionBy("column_name", "prob").orderBy("value")
+        ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w) - 1)
+        picked = (ranked.where((F.col("rank") == F.col("r_lo")) | (F.col("rank") == F.col("r_hi")))
+                  .groupBy("column_name", "prob", "frac")
+                  .agg(F.max(F.when(F.col("rank") == F.col("r_lo"), v)).alias("_vlo"),
+                       F.max(F.when(F.col("rank") == F.col("r_hi"), v)).alias("_vhi")))
+        parts.append(picked.select("column_name", "prob",
+                                   (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac")).alias("value")))
+    if bad_cols:
+        parts.append(sorted_exact_quantiles(df, sorted(bad_cols), probs)
+                     .where(F.col("value").isNotNull()))
+    if not parts:
+        return grid.withColumn("value", F.lit(None).cast("double"))
+    values = parts[0]
+    for extra in parts[1:]:
+        values = values.unionByName(extra)
+    return grid.join(values, ["column_name", "prob"], "left")
+
+
 def quantile_row(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles of one column as driver-side numbers (a handful of statistics)."""
     rows = exact_quantiles(df, [col], probs).collect()

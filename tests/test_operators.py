@@ -209,3 +209,20 @@ def test_raw_prefilter_keeps_every_row_the_cleaned_range_keeps(spark, name):
             cond = cond & (cleaned <= F.lit(hi))
         missed = df.where(F.coalesce(cond, F.lit(False)) & ~F.coalesce(raw_range_prefilter(name, lo, hi), F.lit(False)))
         assert missed.count() == 0, (name, lo, hi, missed.collect()[:5])
+
+
+@pytest.mark.parametrize("accuracy", [5, 200, 100_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    from starframe.operators.quantiles import exact_quantiles, sorted_exact_quantiles
+    rng = np.random.default_rng(accuracy)
+    a = np.round(rng.normal(0, 10, 3000), 1)  # many repeated values
+    b = rng.exponential(5, 3000)
+    b[::7] = np.nan
+    rows = [(float(x), None if np.isnan(y) else float(y)) for x, y in zip(a, b)] + [(None, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    for fn in (lambda: exact_quantiles(df, ["a", "b"], probs, accuracy), lambda: sorted_exact_quantiles(df, ["a", "b"], probs)):
+        got = {(r["column_name"], r["prob"]): r["value"] for r in fn().collect()}
+        for name, col in (("a", a), ("b", b[~np.isnan(b)])):
+            for p in probs:
+                assert math.isclose(got[(name, p)], float(np.quantile(col, p)), rel_tol=1e-12, abs_tol=1e-12)
