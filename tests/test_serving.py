@@ -127,3 +127,40 @@ def test_append_new_twice_changes_nothing(spark):
     first = sinks.catalog_append_new(spark, f"{work}/catalog", new).count()
     second = sinks.catalog_append_new(spark, f"{work}/catalog", new).count()
     assert first == second == 3
+
+
+def test_knn_fill_matches_brute_force(spark, tables_dir):
+    """Every filled cell equals the mean of its three nearest donors, computed directly."""
+    from starframe.plans.imputation import impute_knn
+    from starframe.operators.lookups import sample_n
+    cleaned = cleaned_archive(spark, tables_dir).select(*COLUMNS)
+    donors = sample_n(cleaned, 1000).orderBy("source_id").toPandas()
+    d = donors[MEASURES].to_numpy(dtype=float)
+    raw = cleaned.toPandas().set_index("source_id")
+    got = impute_knn(spark, tables_dir).toPandas().set_index("source_id")
+    assert len(got) == len(raw)
+    rng = np.random.default_rng(0)
+    incomplete = raw.index[raw[MEASURES].isna().any(axis=1)].to_numpy()
+    for key in rng.choice(incomplete, size=min(150, len(incomplete)), replace=False):
+        x = raw.loc[key, MEASURES].to_numpy(dtype=float)
+        both = ~np.isnan(x)[None, :] & ~np.isnan(d)
+        m = both.sum(axis=1)
+        ss = np.where(both, (x[None, :] - np.nan_to_num(d)) ** 2, 0.0).sum(axis=1)
+        dist = np.where(m > 0, np.sqrt(len(MEASURES) / np.maximum(m, 1) * ss), np.inf)
+        for j, name in enumerate(MEASURES):
+            if not np.isnan(x[j]):
+                assert got.loc[key, name] == x[j]
+                continue
+            cand = np.where(~np.isnan(d[:, j]) & np.isfinite(dist), dist, np.inf)
+            order = np.argsort(cand, kind="stable")[:3]
+            order = order[np.isfinite(cand[order])]
+            if len(order):
+                want = d[order, j].mean()
+            elif (~np.isnan(d[:, j])).any():
+                want = np.nanmean(d[:, j])
+            else:
+                want = None
+            if want is None:
+                assert np.isnan(got.loc[key, name]) or got.loc[key, name] is None
+            else:
+                assert np.isclose(got.loc[key, name], want, rtol=1e-12), (key, name)
