@@ -164,3 +164,42 @@ def test_knn_fill_matches_brute_force(spark, tables_dir):
                 assert np.isnan(got.loc[key, name]) or got.loc[key, name] is None
             else:
                 assert np.isclose(got.loc[key, name], want, rtol=1e-12), (key, name)
+
+
+def test_dbscan_matches_brute_force_on_stored_tables(spark, tables_dir):
+    """Clusters and roles over the whole cleaned archive equal a direct DBSCAN in NumPy."""
+    from starframe.plans.lookup import dbscan_clusters
+    stars = cleaned_archive(spark, tables_dir).select("source_id", "ra", "dec").toPandas()
+    got = dbscan_clusters(spark, tables_dir).toPandas().set_index("source_id")
+    assert len(got) == len(stars)
+    pos = stars.dropna(subset=["ra", "dec"]).sort_values("source_id")
+    keys = pos["source_id"].to_numpy()
+    xy = pos[["ra", "dec"]].to_numpy(dtype=float)
+    near = []
+    for start in range(0, len(xy), 500):
+        block = xy[start:start + 500]
+        d2 = ((block[:, None, :] - xy[None, :, :]) ** 2).sum(axis=2)
+        near += [np.nonzero(row <= 0.1 * 0.1)[0] for row in d2]
+    core = np.array([len(n) >= 5 for n in near])
+    comp = -np.ones(len(xy), dtype=int)
+    for i in np.nonzero(core)[0]:  # ascending key order, so each component starts at its smallest key
+        if comp[i] >= 0:
+            continue
+        comp[i] = i
+        todo = [i]
+        while todo:
+            a = todo.pop()
+            for b in near[a]:
+                if core[b] and comp[b] < 0:
+                    comp[b] = i
+                    todo.append(b)
+    number = {r: n for n, r in enumerate(sorted(set(comp[core])))}
+    for i, k in enumerate(keys):
+        if core[i]:
+            want = (number[comp[i]], "core")
+        else:
+            hits = [number[comp[j]] for j in near[i] if core[j]]
+            want = (min(hits), "border") if hits else (-1, "noise")
+        assert (got.loc[k, "cluster"], got.loc[k, "role"]) == want, k
+    missing = set(stars["source_id"]) - set(keys)
+    assert all(got.loc[k, "role"] == "noise" and got.loc[k, "cluster"] == -1 for k in missing)
