@@ -226,3 +226,15 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
         for name, col in (("a", a), ("b", b[~np.isnan(b)])):
             for p in probs:
                 assert math.isclose(got[(name, p)], float(np.quantile(col, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_cluster_filter_selections(spark):
+    from starframe.operators.dashboard import filter_clusters
+    labelled = spark.createDataFrame([(1, 0), (2, 1), (3, -1), (4, 2)], "source_id long, cluster long")
+
+    def keys(sel):
+        return sorted(r["source_id"] for r in filter_clusters(labelled, sel).collect())
+    assert keys(None) == [1, 2, 3, 4]
+    assert keys([]) == []
+    assert keys([0, 1, -1]) == [1, 2, 3]
+    assert keys([7]) == []
