@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "starframe", master: str | None = None,
@@ -69,6 +69,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and gives the
+    planner the real size of the table instead of an estimate.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/starframe-work/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if path.startswith("file://"):
