@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import simhash
+from starframe.llm import reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,32 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, with counts per kind and digests of their places."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = secrets.texts_with_secrets(docs).select("row.doc_id", "spans")
+    clean = secrets.without_secrets(docs).select("doc_id")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    kinds = F.col("spans.kind")
+    count = {kind: (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long") for kind in secrets.BASE_KINDS}
+    found = found.select(
+        "doc_id", *(n.alias(f"n_{kind}") for kind, n in count.items()),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["example"])).cast("long").alias("n_live"))
+    none = [F.lit(0).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
+    return found.union(clean.select("doc_id", *none, F.sha2(F.lit(""), 256), F.lit(""), F.lit(0).cast("long")))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation as one chat training text, with digests of what reads back from it."""
+    texts = reply_trees.formatted_paths(reply_trees.best_paths(reply_trees.linear_replies(turns)))
+    back = texts.select("conv", "formatted", reply_trees.parsed_turns(F.col("formatted")).alias("turns"),
+                        reply_trees.masked_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        F.col("conv").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"), F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"),
+        "formatted")
