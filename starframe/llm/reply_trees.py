@@ -49,33 +49,34 @@ def best_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     messages = stored(messages.select("conv", "node", "parent", "role", "text", "score"), "messages")
     known = messages.select(F.col("conv").alias("c"), F.col("node").alias("n"))
     links = messages.join(known, F.col("conv").eqNullSafe(F.col("c")) & (F.col("parent") == F.col("n")), "left")
-    levels = [stored(links.select("conv", "node", F.col("n").alias("up"), F.lit(1).cast("long").alias("length"),
-                                  F.coalesce("score", F.lit(0.0)).cast("double").alias("total")), "paths")]
-    total, open_ends = levels[0].agg(F.count("*"), F.count("up")).first()
-    while open_ends and 1 << (len(levels) - 1) <= total:
-        levels.append(stored(_doubled(levels[-1]), "paths"))
-        open_ends = levels[-1].agg(F.count("up")).first()[0]
+    level = stored(links.select("conv", "node", F.col("n").alias("up"), F.lit(1).cast("long").alias("length"),
+                                F.coalesce("score", F.lit(0.0)).cast("double").alias("total")), "paths")
+    levels, ended = [level], level.where("up is null")
+    total, pointers = level.agg(F.count("*"), F.count("up")).first()
+    while pointers and 1 << len(levels) <= 2 * total:
+        level = stored(_doubled(level.where("up is not null"), ended.union(level.where("up is not null"))), "paths")
+        levels.append(level)
+        ended = ended.union(level.where("up is null"))
+        pointers = level.agg(F.count("up")).first()[0]
     answered = levels[0].where("up is not null").select(F.col("conv").alias("c"), F.col("up").alias("n")).distinct()
     rank = Window.partitionBy("conv").orderBy(F.desc(F.col("total") / F.col("length")), "node")
-    leaves = (levels[-1].where("up is null")
-              .join(answered, F.col("conv").eqNullSafe(F.col("c")) & (F.col("node") == F.col("n")), "left_anti")
+    leaves = (ended.join(answered, F.col("conv").eqNullSafe(F.col("c")) & (F.col("node") == F.col("n")), "left_anti")
               .withColumn("place", F.row_number().over(rank)).where(F.col("place") <= best))
-    path = leaves.select("conv", F.col("node").alias("leaf"), "node", F.col("length").alias("position"))
-    for k in reversed(range(len(levels) - 1)):
-        path = _with_ancestors(path, levels[k], 1 << k)
+    path = stored(leaves.select("conv", F.col("node").alias("leaf"), "node", F.col("length").alias("position")), "paths")
+    for k in reversed(range(len(levels))):
+        path = stored(_with_ancestors(path, levels[k], 1 << k), "paths")
     said = messages.select(F.col("conv").alias("c"), F.col("node").alias("n"), "role", "text")
     return (path.join(said, F.col("conv").eqNullSafe(F.col("c")) & (F.col("node") == F.col("n")))
             .select("conv", "leaf", "position", "role", "text"))
 
 
-def _doubled(level: DataFrame) -> DataFrame:
-    """Every pointer followed by the pointer it leads to."""
+def _doubled(pointers: DataFrame, level: DataFrame) -> DataFrame:
+    """Every pointer followed by the pointer it leads to; null once that is a root's."""
     upper = level.select(F.col("conv").alias("c"), F.col("node").alias("n"), F.col("up").alias("up2"),
                          F.col("length").alias("length2"), F.col("total").alias("total2"))
-    return (level.join(upper, F.col("conv").eqNullSafe(F.col("c")) & (F.col("up") == F.col("n")), "left")
-            .select("conv", "node", F.col("up2").alias("up"),
-                    (F.col("length") + F.coalesce("length2", F.lit(0))).alias("length"),
-                    (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total")))
+    return (pointers.join(upper, F.col("conv").eqNullSafe(F.col("c")) & (F.col("up") == F.col("n")))
+            .select("conv", "node", F.col("up2").alias("up"), (F.col("length") + F.col("length2")).alias("length"),
+                    (F.col("total") + F.col("total2")).alias("total")))
 
 
 def _with_ancestors(path: DataFrame, level: DataFrame, distance: int) -> DataFrame:
