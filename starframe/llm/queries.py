@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, reply_trees, secrets, simhash
+from starframe.llm import decontamination, main_text, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,10 @@ def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFra
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "n_near_items")
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return (pages.select("page_id", "url", main_text.main_text_column(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
