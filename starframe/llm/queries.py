@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, main_text, reply_trees, secrets, simhash
+from starframe.llm import decontamination, language, main_text, quality, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,26 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     return (pages.select("page_id", "url", main_text.main_text_column(F.col("html")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def _fold(id_col: str, folds: int):
+    """Number of an id's fold: the CRC-32 of the id as text, modulo ``folds``."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned without the labels of one fold of three."""
+    docs, fold = _table(spark, folder, "documents"), _fold("doc_id", 3)
+    model = quality.fit_quality(docs, _table(spark, folder, "labels").where(fold != 1))
+    scored = docs.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"),
+                         model.score_column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned without one fold of four."""
+    docs, fold = _table(spark, folder, "documents"), _fold("doc_id", 4)
+    model = language.fit_languages(docs.where(fold != 2))
+    return docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
+                       language.language_column(model, docs, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.*")
