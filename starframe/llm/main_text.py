@@ -137,7 +137,7 @@ def _article(nodes: list[tuple[tuple[int, ...], str, int, str]]) -> tuple[int, .
     weight = np.convolve(np.ones(len(nodes)), ones, "same")
     smooth = np.stack([np.convolve(column, ones, "same") / weight for column in ratios.T])
     fused = np.sqrt(smooth[0] * (1 + smooth[1])) * (ratios[:, 0] > 0)
-    chosen = [node for node, score in zip(nodes, fused) if score >= fused.mean()]
+    chosen = [node for node, score in zip(nodes, fused) if score >= fused.mean() * (1 - 1e-9)]
     common = chosen[0][0]
     for path, *_ in chosen[1:]:
         same = 0
