@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, language, main_text, quality, reply_trees, secrets, simhash
+from starframe.llm import decontamination, language, main_text, packing, quality, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +86,9 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
                        language.language_column(model, docs, F.col("text")).alias("found")).select(
         "doc_id", "held_out", "found.*")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, one row per piece."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed(_table(spark, folder, "documents"), ranks)
