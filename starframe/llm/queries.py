@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, language, main_text, packing, quality, reply_trees, secrets, simhash
+from starframe.llm import decontamination, language, lattice, main_text, packing, quality, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, one row per piece."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.packed(_table(spark, folder, "documents"), ranks)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates and group of every embedding; the first of each group is kept."""
+    groups = lattice.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
