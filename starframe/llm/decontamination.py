@@ -119,3 +119,11 @@ def _index(docs: DataFrame, vocabulary: DataFrame, id_col: str, text_col: str) -
                   .where(F.col("term").isNotNull() | last)
                   .select("term", "row", "position", F.when(last, F.col("id")).alias("id"),
                           F.when(last, F.col("text_key")).alias("text_key")), "postings")
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage."""
+    found = contamination(docs, benchmark, id_col, text_col, item_col, item_text_col).where("n_hit > 0")
+    found = found.select(F.col(id_col).alias("hit id"), F.col("text_key").alias("hit key")).distinct()
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col("hit id")) & (F.xxhash64(text_col) == F.col("hit key")), "left_anti")

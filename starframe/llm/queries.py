@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, language, lattice, main_text, packing, quality, reply_trees, secrets, simhash
+from starframe.llm import decontamination, language, lattice, main_text, packing, passages, quality, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicates and group of every embedding; the first of each group is kept."""
     groups = lattice.near_duplicate_vectors(_table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def shared_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in different documents."""
+    return passages.shared_passages(_table(spark, folder, "documents")).withColumnRenamed("other_id", "other_doc_id")

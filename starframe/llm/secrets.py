@@ -115,3 +115,12 @@ def redacted(text: Column, spans: Column) -> Column:
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id",
+                   owner_col: str = "source") -> DataFrame:
+    """All rows of ``docs``, with secrets in ``text_col`` replaced by marks; other texts stay as they are."""
+    found = texts_with_secrets(docs, text_col, repository_col, owner_col)
+    text = redacted(F.col("row")[text_col], F.col("spans"))
+    return found.select(F.col("row").withField(f"`{text_col}`", text).alias("row")).select("row.*").union(
+        without_secrets(docs, text_col))

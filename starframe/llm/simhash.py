@@ -134,3 +134,13 @@ def _mask(segment: int) -> int:
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: each group keeps the document that names it, once."""
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key")))
+    kept = first.select(F.col(id_col).alias("kept id"), F.col("text_key").alias("kept key")).distinct()
+    here = docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept id")) & (F.xxhash64(text_col) == F.col("kept key")), "left_semi")
+    return here.dropDuplicates([id_col, text_col])
