@@ -10,6 +10,7 @@ by word to the left and right, and count if they reach the wanted length.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,7 +27,7 @@ GRAM_WORDS = 3
 #: Suffixes in order: by the words that must be equal, then by those that follow, so that the longest matches are neighbours.
 ORDER = ["suffix", "further", "doc", "at"]
 #: Words by which a match can grow at either end; a longer passage has more sorted suffixes, whose matches are joined first.
-REACH = 64
+REACH = 32
 
 
 @cache
@@ -192,12 +193,12 @@ def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFram
 
 
 def _words_around(text: Column, places: Column) -> Column:
-    """The words before (nearest first) and after each place."""
+    """Hashes of the words before (nearest first) and after each place."""
 
-    @F.pandas_udf("array<struct<at:long,before:array<string>,after:array<string>>>")
+    @F.pandas_udf("array<struct<at:long,before:array<int>,after:array<int>>>")
     def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         def around(text: str, positions: np.ndarray) -> list[dict]:
-            words = [w.decode("utf-8", "surrogatepass") for w in _words(text)]
+            words = np.fromiter(map(zlib.crc32, _words(text)), np.uint32).view(np.int32)
             return [{"at": p, "before": words[max(0, p - REACH):p][::-1], "after": words[p:p + REACH]}
                     for p in positions.tolist()]
 
