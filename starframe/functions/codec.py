@@ -31,13 +31,28 @@ def exact_integer_key(dec_key: Column, number_key: Column) -> Column:
                   dec_key.cast(T.DecimalType(38, 0)).try_cast(T.LongType()))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a payload is exactly one JSON object; false for null.
+
+    Spark's parser stops after the first value, so the payload is read as the
+    only element of an array, where anything before or after it is an error.
+    """
+    schema = T.StructType([T.StructField("one", T.ArrayType(T.StructType([T.StructField("source_id", T.StringType())]))),
+                           T.StructField("_corrupt", T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    read = F.from_json(F.concat(F.lit('{"one":['), text, F.lit("]}")), schema, options)
+    one = read.getField("one")
+    return F.coalesce(read.getField("_corrupt").isNull() & (F.size(one) == 1) & one.getItem(0).isNotNull()
+                      & F.regexp_like(text, F.lit(r"(?s)\A\s*\{.*\}\s*\z")), F.lit(False))
+
+
 def decode_star(value: Column) -> Column:
     """Binary or string payload -> struct of source_id and the nine measures.
 
     Unknown fields are ignored; a measure that is absent, null, NaN or not a
     JSON number is NULL; a payload that is not one JSON object gives all NULLs.
     """
-    text = value.cast("string")
+    text = F.when(is_one_object(value.cast("string")), value.cast("string"))
     parsed = F.from_json(text, DECODE_SCHEMA)
     key_number = F.from_json(text, KEY_NUMBER_SCHEMA).getField("source_id")
     fields = [exact_integer_key(parsed.getField("source_id"), key_number).alias("source_id")]

@@ -18,11 +18,11 @@ from starframe.session import stored
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Component of every linked node: columns ``node`` and ``component``.
+    """Components by their smallest node: columns ``node`` and ``component``.
 
-    ``component`` is the smallest node that links reach. Self-links, repeated
-    links, either direction and null ends are all accepted; nodes that appear
-    in no link to another node are absent from the result.
+    Every node that links connect with a smaller one has a row; any other node
+    is its own component. Self-links, repeated links, either direction and null
+    ends are all accepted.
     """
     edges = stored(
         links.where(F.col(a) != F.col(b))

@@ -1,106 +1,119 @@
 """Distributed DBSCAN on the (ra, dec) plane.
 
-1. Stars collapse into weighted distinct positions; ``neighbour_pairs`` finds
-   every pair within ``eps`` by a grid equi-join (no Cartesian product).
-2. A position is core when the stars within ``eps`` number ``min_samples``.
-3. Core positions in one fine grid cell of side ``eps / sqrt(2)`` are all
-   within ``eps`` of each other, so each such cell is contracted into one
-   node named by its smallest core key. The core-to-core pairs between
-   different cells are the edges of this much smaller graph.
-4. Connected components: every node repeatedly takes the smallest label of
-   its neighbours, then jumps to its label's label (pointer jumping). Labels
-   only fall, so a fixpoint is the component minimum, i.e. the smallest core
-   key of the cluster. The label table is checkpointed every round.
-5. Components are numbered 0, 1, ... by their minimum key with a distributed
-   rank; a non-core position within ``eps`` of a core one takes the lowest
-   cluster number among those; everything else is noise, -1.
+Stars collapse into weighted distinct positions on a fine grid whose cells
+have side ``eps / sqrt(2)``, so that all stars of a cell are within ``eps`` of
+each other:
+
+1. In a cell of ``min_samples`` stars or more every position is core. Only
+   positions of sparser cells count their neighbours one by one, so a dense
+   field costs about as many comparisons as it has stars.
+2. The core positions of a cell are one node, named by the smallest core key.
+   Two cells are linked when a core position of one is within ``eps`` of one of
+   the other. The outermost positions of each cell settle most pairs; the rest
+   compare the positions that lie close enough to the other cell.
+3. Clusters are the connected components of these links, numbered 0, 1, ... by
+   their smallest key. A non-core position within ``eps`` of a core one takes the
+   lowest cluster number among those; everything else is noise, -1.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starframe.operators.components import connected_components
 from starframe.operators.ranking import global_row_number
-from starframe.operators.spatial import distinct_positions, grid_cell, neighbour_pairs
-from starframe.session import checkpoint_root
-
-
-class NotConverged(RuntimeError):
-    """Connected components did not reach a fixpoint within the round limit."""
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component minimum of every node: (node, label).
-
-    ``edges`` holds (src, dst) in both directions; ``nodes`` a ``node``
-    column. Each round is one join-aggregate for the neighbour minimum and
-    one join for the jump; the labels are checkpointed to cut lineage.
-    """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                         .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_m")))
-        hooked = (labels.join(neighbour_min, "node", "left")
-                  .select("node", F.least("label", "_m").alias("label")))
-        jumped = (hooked.alias("h")
-                  .join(hooked.select(F.col("node").alias("_l"), F.col("label").alias("_ll")),
-                        F.col("h.label") == F.col("_l"), "left")
-                  .select(F.col("h.node").alias("node"),
-                          F.coalesce(F.col("_ll"), F.col("h.label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+from starframe.operators.spatial import distinct_positions, grid_cell
+from starframe.session import stored
+
+#: Cells that can hold a position within eps of one in the middle cell.
+AROUND = [(dx, dy) for dx, dy in product(range(-2, 3), repeat=2)]
+
+
+def _within(a: tuple[Column, Column], b: tuple[Column, Column], eps: float) -> Column:
+    dra, ddec = a[0] - b[0], a[1] - b[1]
+    return dra * dra + ddec * ddec <= F.lit(float(eps) * float(eps))
+
+
+def _near(few: DataFrame, many: DataFrame, eps: float) -> DataFrame:
+    """Rows of ``few`` with every row of ``many`` within ``eps``, the latter's columns starting with ``n_``."""
+    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in AROUND])
+    probes = few.withColumn("o", F.explode(around))
+    probes = probes.withColumn("px", F.col("fx") + F.col("o.dx")).withColumn("py", F.col("fy") + F.col("o.dy"))
+    targets = many.select(*(F.col(c).alias(f"n_{c}") for c in many.columns))
+    return probes.join(targets, (F.col("px") == F.col("n_fx")) & (F.col("py") == F.col("n_fy"))
+                       & _within((F.col("ra"), F.col("dec")), (F.col("n_ra"), F.col("n_dec")), eps))
+
+
+def _cell_links(core: DataFrame, eps: float) -> DataFrame:
+    """Pairs (a, b) of nodes of which some core positions are within ``eps``."""
+    at = F.struct("ra", "dec")
+    outermost = {"west": F.min_by(at, "ra"), "east": F.max_by(at, "ra"),
+                 "south": F.min_by(at, "dec"), "north": F.max_by(at, "dec")}
+    cells = stored(core.groupBy("fx", "fy").agg(F.min("node").alias("node"),
+                                                *(e.alias(side) for side, e in outermost.items())), "cells")
+    onward = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in AROUND if (dx, dy) > (0, 0)])
+    a = cells.select(*(F.col(c).alias(f"a_{c}") for c in cells.columns), F.explode(onward).alias("o"))
+    b = cells.select(*(F.col(c).alias(f"b_{c}") for c in cells.columns))
+    pairs = a.join(b, (F.col("a_fx") + F.col("o.dx") == F.col("b_fx")) & (F.col("a_fy") + F.col("o.dy") == F.col("b_fy")))
+    touching = reduce(or_, (_within((F.col(f"a_{p}.ra"), F.col(f"a_{p}.dec")), (F.col(f"b_{q}.ra"), F.col(f"b_{q}.dec")), eps)
+                            for p, q in product(outermost, repeat=2)))
+    pairs = stored(pairs.withColumn("touching", touching), "cell-pairs")
+
+    def close_to(side: str, other: str) -> DataFrame:
+        """Core positions of one cell of each open pair that are within reach of the other cell's extent."""
+        points = core.select("fx", "fy", F.col("ra").alias(f"{side}_ra"), F.col("dec").alias(f"{side}_dec"))
+        rows = pairs.where(~F.col("touching")).join(
+            points, (F.col(f"{side}_fx") == F.col("fx")) & (F.col(f"{side}_fy") == F.col("fy")))
+        nearest = (F.greatest(F.col(f"{other}_west.ra"), F.least(F.col(f"{other}_east.ra"), F.col(f"{side}_ra"))),
+                   F.greatest(F.col(f"{other}_south.dec"), F.least(F.col(f"{other}_north.dec"), F.col(f"{side}_dec"))))
+        return rows.where(_within((F.col(f"{side}_ra"), F.col(f"{side}_dec")), nearest, eps)).select(
+            "a_node", "b_node", f"{side}_ra", f"{side}_dec")
+
+    open_pairs = close_to("a", "b").join(close_to("b", "a"), ["a_node", "b_node"]).where(
+        _within((F.col("a_ra"), F.col("a_dec")), (F.col("b_ra"), F.col("b_dec")), eps))
+    links = pairs.where("touching").select("a_node", "b_node").union(open_pairs.select("a_node", "b_node"))
+    return links.toDF("a", "b").distinct()
 
 
 def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
-                    key: str = "source_id", max_rounds: int = 100) -> DataFrame:
+                    key: str = "source_id") -> DataFrame:
     """(ra, dec, cluster, role) for every distinct position holding a core or border star.
 
     Every row of ``cleaned`` counts as a star of its own, so rows repeated at
     one position all count as neighbours. Positions absent here are noise.
     """
-    checkpoint_root(cleaned.sparkSession)
-    stars = cleaned.select(key, "ra", "dec")
-    positions = distinct_positions(stars, key).checkpoint(eager=True)
-    pairs = neighbour_pairs(positions, eps).checkpoint(eager=True)
-    counts = pairs.groupBy(F.col("pid_a").alias("pid")).agg(F.sum("w_b").alias("neighbours"))
-    fine = float(eps) / math.sqrt(2.0) * (1.0 - 1e-12)
-    pos = (positions.join(counts, "pid")
-           .select("pid", "ra", "dec", (F.col("neighbours") >= F.lit(int(min_samples))).alias("core"),
-                   grid_cell(F.col("ra"), fine).alias("fx"), grid_cell(F.col("dec"), fine).alias("fy")))
-    core = pos.where("core")
-    cell_node = core.groupBy("fx", "fy").agg(F.min("pid").alias("node"))
-    core_node = core.join(cell_node, ["fx", "fy"]).select("pid", "node").checkpoint(eager=True)
-
-    a = core_node.select(F.col("pid").alias("pid_a"), F.col("node").alias("src"))
-    b = core_node.select(F.col("pid").alias("pid_b"), F.col("node").alias("dst"))
-    edges = (pairs.join(a, "pid_a").join(b, "pid_b")
-             .where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    nodes = cell_node.select("node")
-    labels = connected_components(edges, nodes, max_rounds)
-
-    roots = labels.select(F.col("label").alias("root")).distinct()
-    numbered = global_row_number(roots, "root", "cluster")
-    node_cluster = labels.join(numbered, F.col("label") == F.col("root")).select("node", "cluster")
-    core_cluster = core_node.join(node_cluster, "node").select("pid", "cluster")
-
-    non_core = pos.where(~F.col("core")).select(F.col("pid").alias("pid_a"))
-    border = (pairs.join(non_core, "pid_a")
-              .join(core_cluster.select(F.col("pid").alias("pid_b"), "cluster"), "pid_b")
-              .groupBy(F.col("pid_a").alias("pid")).agg(F.min("cluster").alias("cluster")))
-    labelled = (core_cluster.withColumn("role", F.lit("core"))
-                .unionByName(border.withColumn("role", F.lit("border"))))
-    return (positions.select("pid", "ra", "dec").join(labelled, "pid")
-            .select("ra", "dec", "cluster", "role"))
+    side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-12)
+    positions = distinct_positions(cleaned.select(key, "ra", "dec"), key)
+    positions = stored(positions.withColumn("fx", grid_cell(F.col("ra"), side))
+                       .withColumn("fy", grid_cell(F.col("dec"), side)), "positions")
+    stars = positions.groupBy("fx", "fy").agg(F.sum("w").alias("stars"))
+    positions = positions.join(stars, ["fx", "fy"])
+    dense = F.col("stars") >= F.lit(int(min_samples))
+    sparse = stored(_near(positions.where(~dense), positions, eps)
+                    .groupBy("pid", "ra", "dec", "fx", "fy").agg(F.sum("n_w").alias("neighbours")), "sparse")
+    enough = F.col("neighbours") >= F.lit(int(min_samples))
+    columns = ["pid", "ra", "dec", "fx", "fy"]
+    core = positions.where(dense).select(*columns).union(sparse.where(enough).select(*columns))
+    nodes = core.groupBy("fx", "fy").agg(F.min("pid").alias("node"))
+    core = stored(core.join(nodes, ["fx", "fy"]), "core")
+
+    components = connected_components(_cell_links(core, eps), "a", "b").withColumnRenamed("node", "linked")
+    labels = (core.select("node").distinct().join(components, F.col("node") == F.col("linked"), "left")
+              .select("node", F.coalesce("component", "node").alias("root")))
+    labels = stored(labels, "components")
+    numbered = global_row_number(labels.select("root").distinct(), "root", "cluster")
+    clusters = labels.join(numbered, "root").select("node", "cluster")
+    core = core.join(clusters, "node")
+    border = (_near(sparse.where(~enough).select(*columns), core.select("ra", "dec", "fx", "fy", "cluster"), eps)
+              .groupBy("ra", "dec").agg(F.min("n_cluster").alias("cluster")))
+    return (core.select("ra", "dec", "cluster", F.lit("core").alias("role"))
+            .union(border.select("ra", "dec", "cluster", F.lit("border"))))
 
 
 def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -111,7 +124,7 @@ def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def dbscan(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
-           key: str = "source_id", max_rounds: int = 100) -> DataFrame:
+           key: str = "source_id") -> DataFrame:
     """Label every star: (source_id, cluster, role) with role core, border or noise."""
-    labels = position_labels(cleaned, eps, min_samples, key, max_rounds)
+    labels = position_labels(cleaned, eps, min_samples, key)
     return with_position_labels(cleaned.select(key, "ra", "dec"), labels).select(key, "cluster", "role")

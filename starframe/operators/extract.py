@@ -85,11 +85,6 @@ def read_cursor(spark: SparkSession, cursor_path: str) -> tuple[int, int, int]:
     return int(row["seq"]), int(row["cursor"]), int(row["next_page"])
 
 
-def save_cursor(spark: SparkSession, cursor_path: str, seq: int, cursor: int, next_page: int) -> None:
-    spark.createDataFrame([(seq, cursor, next_page)], "seq long, cursor long, next_page long") \
-        .coalesce(1).write.mode("append").parquet(cursor_path)
-
-
 def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int = 0) -> DataFrame:
     """Complete rows with key > ``after``, each with its page number counted from ``first_page``."""
     rows = complete_rows(archive.select(*ARCHIVE_COLUMNS).where(F.col("source_id") > F.lit(int(after))))
@@ -113,14 +108,17 @@ def incremental_extract(spark: SparkSession, archive: DataFrame, target: str,
     if seq < 0:
         cursor = int(start)
     paged = paged_rows(archive, cursor, page_size, next_page).checkpoint(eager=True)
-    stats = paged.agg(F.max("source_id").alias("last"), F.max("page").alias("last_page")).first()
+    stats = paged.agg(F.max("source_id").alias("last")).first()
     if stats["last"] is None:
         return spark.createDataFrame([], "page int, source_id long, message string")
     out = paged.select("page", "source_id", json_message(paged, ARCHIVE_COLUMNS).alias("message"))
     run_path = f"{messages_path}/after={cursor}"
     out.select("page", F.col("message").alias("value")).write.mode("overwrite") \
         .partitionBy("page").text(run_path)
-    save_cursor(spark, cursor_path, seq + 1, int(stats["last"]), int(stats["last_page"]) + 1)
+    # One cursor per page: a run that stops before this is published again from the same cursor.
+    pages = paged.groupBy("page").agg(F.max("source_id").alias("cursor"))
+    pages.select((F.col("page") + F.lit(seq + 1 - next_page)).cast("long").alias("seq"), "cursor",
+                 (F.col("page") + 1).cast("long").alias("next_page")).coalesce(1).write.mode("append").parquet(cursor_path)
     return read_published(spark, run_path)
 
 

@@ -11,6 +11,8 @@ skewed join partition, which AQE's skew-join handling splits.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,14 @@ def dec_window_filter(dec0: float, radius_deg: float, dec_col: str = "dec"):
     return cond
 
 
+def in_dec_range(df: DataFrame, lo: float, hi: float, cell_deg: float = 1.0) -> DataFrame:
+    """Rows with ``lo <= dec <= hi``; of a table stored by ``sky_cell_layout`` only the bands it overlaps are read."""
+    rows = df.where((F.col("dec") >= F.lit(float(lo))) & (F.col("dec") <= F.lit(float(hi))))
+    if "dec_band" not in df.columns:
+        return rows
+    return rows.where(F.col("dec_band").between(math.floor(lo / cell_deg), math.floor(hi / cell_deg)))
+
+
 def cone_search(df: DataFrame, ra0: float, dec0: float, radius_deg: float,
                 key: str = "source_id") -> DataFrame:
     """Every star within ``radius_deg`` great-circle degrees of (ra0, dec0), with its separation.
@@ -101,8 +111,10 @@ def cone_search(df: DataFrame, ra0: float, dec0: float, radius_deg: float,
     ``sky_cell_layout`` it prunes whole declination bands.
     """
     sep = angular_separation(F.col("ra"), F.col("dec"), ra0, dec0)
-    return (df.where(dec_window_filter(dec0, radius_deg))
-            .select(key, "ra", "dec", sep.alias("separation_deg"))
+    rows = df.where(dec_window_filter(dec0, radius_deg))
+    if "dec_band" in df.columns:
+        rows = in_dec_range(rows, max(-90.0, dec0 - radius_deg), min(90.0, dec0 + radius_deg))
+    return (rows.select(key, "ra", "dec", sep.alias("separation_deg"))
             .where(F.col("separation_deg") <= F.lit(float(radius_deg))))
 
 

@@ -10,6 +10,7 @@ from starframe.operators.profile import null_counts
 from starframe.plans.catalog import cleaned_archive
 from starframe.plans.sql_common import with_cleaned
 from starframe.schema import MEASURES
+from starframe.session import stored
 
 
 def impute_bp_rp_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,8 +36,13 @@ def impute_distance_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch job: clean, then fill colour, temperature and distance."""
-    return impute.impute_catalog(cleaned_archive(spark, tables_dir)).select(*LOOKUP_COLUMNS)
+    """The batch job: clean, then fill colour, temperature and distance.
+
+    Writes its report of missing values before and after the fill beside other work tables.
+    """
+    filled, report = impute_catalog_with_report(spark, tables_dir)
+    stored(report, "missing-values")
+    return filled
 
 
 def impute_catalog_with_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ from starframe.operators.mlp import fit_mlp, mlp_predict
 from starframe.operators.spatial import sky_cell_layout as write_sky_cells
 from starframe.plans.catalog import cleaned_archive
 from starframe.schema import PREDICTION_COLUMNS
-from starframe.session import new_work_dir
+from starframe.session import new_work_dir, stored
 from starframe.sources import sinks
 from starframe.sources.tables import table_path
 from starframe.streaming import topic as streams
@@ -117,14 +117,16 @@ def predictions(rows: DataFrame) -> DataFrame:
 
 
 def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20-column prediction table (with the key) over the serving catalog's rows."""
-    return predictions(analytics_frame(spark, tables_dir))
+    """The 20-column prediction table (with the key) over the serving catalog's rows, also exported as CSV."""
+    table = stored(predictions(analytics_frame(spark, tables_dir)), "predictions")
+    sinks.predictions_csv_export(table, f"{new_work_dir(spark, 'predictions-csv')}/predictions")
+    return table
 
 
 def predictions_csv_path(spark: SparkSession, tables_dir: str) -> str:
     """Build the prediction table and export it as one headed CSV file; return the file path."""
     work = new_work_dir(spark, "predictions-csv")
-    table = prediction_table(spark, tables_dir)
+    table = predictions(analytics_frame(spark, tables_dir))
     return sinks.predictions_csv_export(table, f"{work}/predictions")
 
 

@@ -149,12 +149,12 @@ def predictions_csv_export(table: DataFrame, path: str, single_file: bool = True
     """Write the 20 declared columns as headed CSV (no key or index column); return the file path.
 
     ``single_file`` gathers the rows into one task to write one file, as the
-    dashboard expects; this is the last step of the job and the rows are
-    already computed, so only the write itself is serial.
+    dashboard expects; the rows are computed in parallel and shuffled to that
+    task, so only the write itself is serial.
     """
     out = table.select(*PREDICTION_COLUMNS)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").option("header", "true").csv(path)
     local = local_path(path)
     parts = sorted(f for f in os.listdir(local) if f.endswith(".csv")) if os.path.isdir(local) else []

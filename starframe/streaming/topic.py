@@ -94,40 +94,36 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     return writer.start()
 
 
-def run_to_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                timeout_s: float = 600.0) -> None:
+def run_to_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Process all input available now into a sink, then stop; raises if the query fails."""
     q = start_file_sink(stream, path, checkpoint, fmt, available_now=True)
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError(f"stream into {path} did not finish within {timeout_s} s")
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
 
 
 def stream_fan_out(spark: SparkSession, source: str, sinks: dict[str, tuple[str, str]],
                    fmt: str = "parquet", options: dict[str, str] | None = None,
-                   available_now: bool = True, timeout_s: float | None = 600.0):
+                   available_now: bool = True):
     """One cleaned stream into several file sinks as independent queries.
 
     ``sinks`` maps a sink format (``parquet``, ``csv``) to (path, checkpoint).
     Every query builds its own source, so each reads the topic by itself and
-    cuts its own batches. Waits until any query ends (all of them, when each
-    processes only the input available now), and returns the queries.
+    cuts its own batches. Returns the queries. With ``available_now`` it first
+    waits until every one of them has processed all input, however long that
+    takes, and raises the error of one that fails after stopping the others;
+    without it the queries run on and the caller decides how long to wait.
     """
     queries = []
     for sink_fmt, (path, checkpoint) in sinks.items():
         stream = stream_clean(spark, source, fmt, options)
-        queries.append(start_file_sink(stream, path, checkpoint, sink_fmt,
-                                       query_name=None, available_now=available_now))
-    spark.streams.awaitAnyTermination(timeout_s)
+        queries.append(start_file_sink(stream, path, checkpoint, sink_fmt, available_now=available_now))
     if available_now:
-        for q in queries:
-            q.awaitTermination(timeout_s)
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+        try:
+            for q in queries:
+                q.awaitTermination()
+        finally:
+            for q in queries:
+                if q.isActive:
+                    q.stop()
     return queries
 
 
@@ -167,8 +163,7 @@ def running_velocity_by_pattern(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stars"), F.avg("velocity").alias("avg_velocity")))
 
 
-def run_aggregate(stream_agg: DataFrame, checkpoint: str, table_path: str,
-                  timeout_s: float = 600.0) -> None:
+def run_aggregate(stream_agg: DataFrame, checkpoint: str, table_path: str) -> None:
     """Maintain a running aggregate and store its latest result table.
 
     The aggregate runs in complete mode with a checkpoint (state and offsets).
@@ -180,8 +175,4 @@ def run_aggregate(stream_agg: DataFrame, checkpoint: str, table_path: str,
 
     q = (stream_agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(save).trigger(availableNow=True).start())
-    if not q.awaitTermination(timeout_s):
-        q.stop()
-        raise TimeoutError("running aggregate did not finish in time")
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()

@@ -10,6 +10,7 @@ import pytest
 
 from starframe.functions.codec import decode_messages
 from starframe.operators.clean import clean_catalog
+from starframe.operators.components import connected_components
 from starframe.operators.dbscan import dbscan
 from starframe.operators.impute import impute_knn
 from starframe.operators.spatial import neighbour_counts
@@ -81,6 +82,24 @@ def test_dbscan_chain_is_one_cluster(spark):
     assert {c for c, _ in got.values()} == {0}
 
 
+def test_dbscan_long_chain_in_any_key_order_is_one_cluster(spark):
+    keys = random.Random(3).sample(range(1, 601), 600)
+    got = labels(stars(spark, [(k, 20.0 + 0.04 * i, -5.0) for i, k in enumerate(keys)]))
+    assert {c for c, _ in got.values()} == {0}
+
+
+def test_dbscan_matches_brute_force_in_a_dense_field(spark):
+    draw = random.Random(5)
+    pts = [(k, draw.gauss(50, 0.3), draw.gauss(10, 0.3)) for k in range(1, 1201)]
+    assert labels(stars(spark, pts)) == brute_dbscan(pts)
+
+
+def test_components_of_links_in_any_direction(spark):
+    links = [(5, 3), (3, 9), (9, 5), (7, 7), (2, 8), (8, 2), (None, 4)]
+    found = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()
+    assert {(r.node, r.component) for r in found} == {(5, 3), (9, 3), (8, 2)}
+
+
 def test_dbscan_matches_brute_force_with_repeats_and_nulls(spark):
     rng = random.Random(7)
     pts = []
@@ -158,6 +177,19 @@ def test_decode_odd_payloads(spark):
         assert got[i]["dec"] == dec, i
 
 
+def test_payloads_that_are_not_one_plain_object(spark):
+    """Made up for the test: text around an object, two objects, other quotes, quoted numbers."""
+    payloads = [('{"source_id": 1} trailing', "bad_json"), ('{"source_id": 1} {"source_id": 2}', "bad_json"),
+                ('{"source_id": 1},{"source_id": 2}', "bad_json"), ("{'source_id': 1}", "bad_json"),
+                ("\n\t ", "empty"), ('{"source_id": 1, "ra": "NaN"}', "bad_field"), (' {"source_id": 1}\n', "ok")]
+    df = spark.createDataFrame([(0, i, bytearray(p.encode())) for i, (p, _) in enumerate(payloads)],
+                               "partition int, offset long, value binary")
+    got = {r["offset"]: r["status"] for r in message_validation(df).collect()}
+    assert got == {i: status for i, (_, status) in enumerate(payloads)}
+    keys = {r["offset"]: r["source_id"] for r in decode_messages(df, "value", keep=["offset"]).collect()}
+    assert keys == {i: 1 if status in ("ok", "bad_field") else None for i, (_, status) in enumerate(payloads)}
+
+
 def test_validation_statuses(spark):
     rows = [(0, i, None if p[0] is None else bytearray(p[0].encode())) for i, p in enumerate(ODD_PAYLOADS)]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from starframe.operators.dashboard import velocity_by_movement_pattern
 from starframe.operators.impute import apply_catalog_fill, fit_catalog_fill
+from starframe.operators.spatial import cone_search, in_dec_range
 from starframe.plans import modelling, serving, topic_jobs
 from starframe.plans.catalog import cleaned_archive
 from starframe.schema import MEASURES
@@ -95,8 +96,11 @@ def test_sky_layout_prunes_bands(spark, sf):
     stored = serving.sky_cell_layout(spark, sf)
     want = cleaned_archive(spark, sf).select(*COLUMNS).toPandas()
     assert_same_rows(stored.select(*COLUMNS).toPandas(), want, rtol=0, atol=0)
-    plan = stored.where("dec_band BETWEEN 10 AND 12")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "dec_band" in plan
+    for rows in (in_dec_range(stored, 10.2, 12.5), cone_search(stored, 40.0, 11.0, 0.5)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "dec_band" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    found = in_dec_range(stored, 10.2, 12.5).count()
+    assert found == want.dec.between(10.2, 12.5).sum()
 
 
 def test_incremental_extract_rerun_publishes_nothing_twice(spark, sf):
