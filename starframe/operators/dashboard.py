@@ -117,6 +117,22 @@ def cluster_members(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("stars"))
 
 
+def cluster_summary(labelled: DataFrame) -> DataFrame:
+    """One row per cluster (noise has none); means and deviations over present values."""
+    means = {"avg_ra": "ra", "avg_dec": "dec", "avg_pmra": "pmra", "avg_pmdec": "pmdec"}
+    measures = {"avg_parallax": "parallax", "avg_distance": "distance_gspphot", "avg_magnitude": "phot_g_mean_mag",
+                "avg_temperature": "teff_gspphot", "avg_colour": "bp_rp"}
+
+    def spread(c: str):
+        value = F.stddev_pop(c)
+        return F.when(value < 1e-6, 0.0).otherwise(value).alias(f"std_{c}")
+
+    return labelled.where(F.col("cluster") >= 0).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("stars"), F.count_if(F.col("role") == "core").alias("core_stars"),
+        *(F.avg(c).alias(n) for n, c in means.items()), spread("pmra"), spread("pmdec"),
+        *(F.avg(c).alias(n) for n, c in measures.items()))
+
+
 def filter_clusters(labelled: DataFrame, clusters: list[int] | None = None) -> DataFrame:
     """The dashboard's multi-select cluster filter; ``None`` keeps every star."""
     if clusters is None:

@@ -142,6 +142,21 @@ def ridge_predict(df: DataFrame, model: RidgeModel,
     return df.withColumns({name: ridge_prediction(model, t) for name, t in zip(names, model.targets)})
 
 
+def evaluation(scored: DataFrame) -> DataFrame:
+    """rmse, mae and r2 per model and target, over rows whose position and motion are all present."""
+    known = scored.dropna(subset=["ra", "dec", "pmra", "pmdec"])
+    cases = [(model, f"{axis}_future", f"pred_{axis}_{model}") for model in ("linear", "mlp") for axis in ("ra", "dec")]
+    aggregates, rows = [], []
+    for i, (model, target, predicted) in enumerate(cases):
+        error = F.col(predicted) - F.col(target)
+        aggregates += [F.avg(error * error).alias(f"mse{i}"), F.avg(F.abs(error)).alias(f"mae{i}"),
+                       F.var_pop(target).alias(f"variance{i}")]
+        rows.append(F.struct(F.lit(model).alias("model"), F.lit(target).alias("target"), F.col("test_stars"),
+                             F.sqrt(f"mse{i}").alias("rmse"), F.col(f"mae{i}").alias("mae"),
+                             F.when(F.col(f"variance{i}") > 0, 1 - F.col(f"mse{i}") / F.col(f"variance{i}")).alias("r2")))
+    return known.agg(F.count(F.lit(1)).alias("test_stars"), *aggregates).select(F.inline(F.array(*rows)))
+
+
 def zscore_outliers(df: DataFrame, names: list[str] | None = None, threshold: float = 3.0,
                     how: str = "all") -> DataFrame:
     """Add ``outlier``: |z| > threshold in all (or any) features.

@@ -17,6 +17,11 @@ from starframe.operators.quantiles import approx_quantiles, exact_quantiles, unp
 QUARTILE_PROBS = [0.25, 0.5, 0.75]
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the integer, floating-point and decimal columns, in the table's order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
 def _is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
 

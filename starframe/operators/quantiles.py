@@ -145,12 +145,18 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     if good:
         gdf = F.broadcast(spark.createDataFrame(good, schema + ", below long"))
         inside = long.join(gdf, "column_name").where((v >= F.col("vlo")) & (v <= F.col("vhi")))
+        # Repeated values are counted first, so that a frequent one is a single row to rank.
+        counted = inside.groupBy("column_name", "prob", "frac", "r_lo", "r_hi", "below", "value").agg(
+            F.count(F.lit(1)).alias("copies"))
         w = Window.partitionBy("column_name", "prob").orderBy("value")
-        ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w) - 1)
-        picked = (ranked.where((F.col("rank") == F.col("r_lo")) | (F.col("rank") == F.col("r_hi")))
+        ranked = counted.withColumn("past", F.col("below") + F.sum("copies").over(w))
+
+        def holds(rank):
+            return (F.col(rank) < F.col("past")) & (F.col(rank) >= F.col("past") - F.col("copies"))
+
+        picked = (ranked.where(holds("r_lo") | holds("r_hi"))
                   .groupBy("column_name", "prob", "frac")
-                  .agg(F.max(F.when(F.col("rank") == F.col("r_lo"), v)).alias("_vlo"),
-                       F.max(F.when(F.col("rank") == F.col("r_hi"), v)).alias("_vhi")))
+                  .agg(F.max(F.when(holds("r_lo"), v)).alias("_vlo"), F.max(F.when(holds("r_hi"), v)).alias("_vhi")))
         parts.append(picked.select("column_name", "prob",
                                    (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac")).alias("value")))
     if bad_cols:

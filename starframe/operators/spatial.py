@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starframe.functions.derive import angular_separation
+from starframe.functions.derive import angular_separation, angular_separation_cols
 from starframe.operators.ranking import global_row_number
 
 
@@ -118,6 +118,42 @@ def cone_search(df: DataFrame, ra0: float, dec0: float, radius_deg: float,
             .where(F.col("separation_deg") <= F.lit(float(radius_deg))))
 
 
+def cone_search_batch(layout: DataFrame, cones: DataFrame, key: str = "source_id", cell_deg: float = 0.25) -> DataFrame:
+    """All stars within each cone of ``cones`` (request_id, ra, dec, radius_deg).
+
+    ``layout`` is a table stored by ``sky_cell_layout``; only the bands that
+    some cone overlaps are read. Cones and stars meet in cells of ``cell_deg``
+    degrees. Cones without a centre or with a missing or negative radius find
+    nothing.
+    """
+    usable = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("ra", "dec", "radius_deg")]
+    cones = cones.where(usable[0] & usable[1] & usable[2] & (F.col("radius_deg") >= 0)).select(
+        "request_id", F.pmod("ra", F.lit(360.0)).alias("ra0"), F.col("dec").alias("dec0"), F.col("radius_deg").alias("radius"))
+    slack = 1e-7
+    low = F.greatest(F.lit(-90.0), F.col("dec0") - F.col("radius") - slack)
+    high = F.least(F.lit(90.0), F.col("dec0") + F.col("radius") + slack)
+    bands = (cones.select(F.explode(F.sequence(dec_band(low), dec_band(high))).alias("b")).distinct().toPandas().b.tolist()
+             if "dec_band" in layout.columns else None)  # 181 bands at most
+    # Half the width in ra; a cone over a pole reaches all of it.
+    reach = F.sin(F.radians(F.least("radius", F.lit(90.0)))) / F.cos(F.radians("dec0"))
+    polar = (F.abs("dec0") + F.col("radius") >= 90.0) | (reach >= 1)
+    width = F.when(polar, 180.0).otherwise(F.degrees(F.asin(F.when(~polar, reach))) + slack)
+    columns = int(360 / cell_deg)
+    across = F.when(width >= 180.0, F.sequence(F.lit(0), F.lit(columns - 1))).otherwise(F.array_distinct(F.transform(
+        F.sequence(F.floor((F.col("ra0") - width) / cell_deg), F.floor((F.col("ra0") + width) / cell_deg)),
+        lambda x: F.pmod(x, F.lit(columns)).cast("int"))))
+    wanted = (cones.withColumn("cx", F.explode(across))
+              .withColumn("cy", F.explode(F.sequence(F.floor(low / cell_deg), F.floor(high / cell_deg)))))
+    stars = layout.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    if bands is not None:
+        stars = stars.where(F.col("dec_band").isin(bands))
+    stars = stars.select(key, "ra", "dec", F.pmod(F.floor(F.pmod("ra", F.lit(360.0)) / cell_deg), F.lit(columns)).alias("sx"),
+                         F.floor(F.col("dec") / cell_deg).alias("sy"))
+    separation = angular_separation_cols(F.col("ra"), F.col("dec"), F.col("ra0"), F.col("dec0"))
+    return (stars.join(wanted, (F.col("sx") == F.col("cx")) & (F.col("sy") == F.col("cy")) & (separation <= F.col("radius")))
+            .select("request_id", key, separation.alias("separation_deg")))
+
+
 def dec_band(dec, cell_deg: float = 1.0):
     """floor(dec / cell_deg) in doubles; NULL for a NULL dec."""
     return F.floor(dec / F.lit(float(cell_deg))).cast("int")

@@ -1,7 +1,6 @@
 """The dashboard's sheets as jobs over the cleaned archive.
 
-Sheets that need density clusters label the stars once with ``dbscan`` and
-join the labels back on the key; sheets that need model errors score the
+Sheets that need density clusters label the stars once, by position; sheets that need model errors score the
 stars with the ridge model fitted on the training part.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starframe.operators import dashboard as sheets
-from starframe.operators.dbscan import dbscan
+from starframe.operators.dbscan import position_labels, with_position_labels
 from starframe.plans.catalog import cleaned_archive
 from starframe.plans.modelling import ridge_scored
 from starframe.plans.sql_common import with_cleaned
@@ -23,7 +22,7 @@ KPI_FILTER_EXAMPLE = [0, -1]
 def labelled_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned stars with their density-cluster label and role."""
     cleaned = cleaned_archive(spark, tables_dir)
-    return cleaned.join(dbscan(cleaned), "source_id")
+    return with_position_labels(cleaned, position_labels(cleaned))
 
 
 def kpi_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +65,11 @@ def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.cluster_members(labelled_archive(spark, tables_dir))
 
 
+def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, centre, common motion and mean measures of every density cluster."""
+    return sheets.cluster_summary(labelled_archive(spark, tables_dir))
+
+
 def filter_clusters(spark: SparkSession, tables_dir: str,
                     clusters: list[int] | None = None) -> DataFrame:
     labelled = labelled_archive(spark, tables_dir)

@@ -75,6 +75,13 @@ def mlp_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mlp_predict(df, model).select("source_id", "pred_ra_mlp", "pred_dec_mlp")
 
 
+def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the linear and the neural model on the test stars, per predicted coordinate."""
+    df = prepared(spark, tables_dir)
+    scored = mlp_predict(models.ridge_predict(df, fit_ridge_model(df)), fit_mlp(training_part(df)))
+    return models.evaluation(scored.where("test"))
+
+
 def zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = cleaned_archive(spark, tables_dir)
     return models.zscore_outliers(cleaned, how="all").select("source_id", "outlier")

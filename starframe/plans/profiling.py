@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starframe.operators import profile
 from starframe.operators.impute import impute_catalog
@@ -11,12 +14,26 @@ from starframe.operators.quantiles import approx_quantiles as sketch_quantiles
 from starframe.plans.catalog import cleaned_archive
 from starframe.plans.sql_common import with_cleaned
 from starframe.schema import MEASURES
-from starframe.sources.tables import archive_sources
+from starframe.sources.tables import archive_sources, read_table
 
 # The nine measures and the fit-quality column: the numeric columns profiled.
+PROFILED_TABLES = ["archive_sources", "legacy_sources", "topic_messages", "lookup_requests"]
 NUMERIC_COLUMNS = [*MEASURES, "ruwe"]
 
 
+def numeric_profile(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Present and missing values, extremes and exact quartiles of every numeric column of the stored tables."""
+    parts = []
+    for name in tables or PROFILED_TABLES:
+        df = read_table(spark, tables_dir, name)
+        described = profile.describe_columns(df, profile.numeric_columns(df))
+        parts.append(described.crossJoin(df.agg(F.count(F.lit(1)).alias("rows"))).select(
+            F.lit(name).alias("table_name"), "column_name", F.col("count").alias("present"),
+            (F.col("rows") - F.col("count")).alias("missing"), F.col("min").alias("min_value"),
+            F.col("p25").alias("q1"), F.col("p50").alias("median"), F.col("p75").alias("q3"), F.col("max").alias("max_value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def null_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.null_percent(archive_sources(spark, tables_dir))
 

@@ -19,12 +19,12 @@ from starframe.operators import models
 from starframe.operators.dbscan import position_labels, with_position_labels
 from starframe.operators.impute import fit_catalog_fill
 from starframe.operators.mlp import fit_mlp, mlp_predict
-from starframe.operators.spatial import sky_cell_layout as write_sky_cells
+from starframe.operators.spatial import cone_search_batch as cone_batch, sky_cell_layout as write_sky_cells
 from starframe.plans.catalog import cleaned_archive
 from starframe.schema import PREDICTION_COLUMNS
 from starframe.session import new_work_dir, stored
 from starframe.sources import sinks
-from starframe.sources.tables import table_path
+from starframe.sources.tables import read_table, table_path
 from starframe.streaming import topic as streams
 
 
@@ -140,6 +140,11 @@ def predictions_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.predictions_csv_scan(spark, predictions_csv_path(spark, tables_dir))
 
 
+def cone_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every star inside each requested circle, from the catalog stored by declination band."""
+    return cone_batch(sky_cell_layout(spark, tables_dir), read_table(spark, tables_dir, "cone_requests"))
+
+
 def sky_cell_layout(spark: SparkSession, tables_dir: str, cell_deg: float = 1.0) -> DataFrame:
     """Store the cleaned archive by declination band and read the stored table back."""
     work = new_work_dir(spark, "sky-cells")
