@@ -1,18 +1,16 @@
 """Catalog lookup jobs: range lookups, key pages, cone searches, density counts and clusters.
 
-``lookup_batch`` answers every request of a batch in one plan: each request
-kind becomes a join of the request rows with the cleaned catalog on that
-kind's predicate. Range kinds are band joins on one measure, which Spark runs
-as a broadcast nested-loop join against the request batch (a few hundred
-rows, its size checked before broadcasting); cones are an equi-join on
-declination bands, so a request only meets the stars of the bands its cone
-touches. A salted two-stage ``row_number`` then keeps each request's first
-``max_rows`` keys without ranking a hot request's matches in one task.
+``lookup_batch`` answers requests of all kinds in one scan of the catalog:
+every star offers the measure that each kind of lookup compares, and meets the
+broadcast requests of that kind in a hash join (cones by declination band).
+Each task keeps only the smallest keys of a request before anything is
+shuffled, so a request that matches most of the catalog costs little more
+than a narrow one.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +28,8 @@ from starframe.sources.tables import archive_sources, lookup_requests
 # The two cone searches the catalog's examples run: (ra0, dec0, radius_deg).
 CONE_EXAMPLES = [(131.52, 17.46, 0.25), (10.0, -30.0, 2.0)]
 
-# Request batches above this many rows are not broadcast to the range joins.
-REQUEST_BROADCAST_MAX = 100_000
+# About so many requests are broadcast and answered in one scan of the catalog.
+REQUESTS_PER_SCAN = 50_000
 
 # Default bounds of each lookup kind: (lo, hi).
 LOOKUP_DEFAULTS = {
@@ -102,100 +100,81 @@ def normalised_kind(c: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(c)), r"\s+", "_")
 
 
-def _bound(kind: str, which: int) -> Column:
-    col = F.col("lo") if which == 0 else F.col("hi")
-    default = LOOKUP_DEFAULTS[kind][which]
-    return F.coalesce(col, F.lit(default).cast("double")) if default is not None else col
-
-
-def _range_matches(requests: DataFrame, stars: DataFrame, kind: str) -> DataFrame:
-    lo, hi = _bound(kind, 0), _bound(kind, 1)
-    reqs = (requests.where(F.col("kind") == kind)
-            .select("request_id", "limit", lo.alias("_lo"), hi.alias("_hi")))
-    s = stars
-    if kind == "magnitude":
-        cond = (s.phot_g_mean_mag >= reqs._lo) & (s.phot_g_mean_mag <= reqs._hi)
-    elif kind == "temperature":
-        cond = (s.teff_gspphot >= reqs._lo) & (s.teff_gspphot <= reqs._hi)
-    elif kind == "distance":
-        cond = (s.distance_gspphot >= reqs._lo) & (s.distance_gspphot <= reqs._hi)
-    elif kind == "high_motion":
-        cond = (s.pmra >= reqs._lo) | (s.pmdec >= reqs._lo)
-    elif kind == "bright_nearby":
-        cond = (s.phot_g_mean_mag < reqs._lo) & (s.distance_gspphot < reqs._hi)
-    else:
-        raise ValueError(kind)
-    return s.join(reqs, cond).select("request_id", "limit", "source_id")
-
-
-def _cone_matches(requests: DataFrame, stars: DataFrame, band_deg: float = 1.0) -> DataFrame:
-    """Stars within each cone request, via an equi-join on declination bands."""
-    reqs = requests.where((F.col("kind") == "cone") & F.col("ra").isNotNull() & F.col("dec").isNotNull()
-                          & F.col("radius_deg").isNotNull() & (F.col("radius_deg") >= 0))
-    lo_band = F.floor((F.col("dec") - F.col("radius_deg")) / F.lit(band_deg)).cast("long")
-    hi_band = F.floor((F.col("dec") + F.col("radius_deg")) / F.lit(band_deg)).cast("long")
-    # Bands outside [-90, 90] hold no star; clipping keeps the explode bounded.
-    lo_band = F.greatest(lo_band, F.lit(int(math.floor(-90.0 / band_deg))))
-    hi_band = F.least(hi_band, F.lit(int(math.floor(90.0 / band_deg))))
-    probes = reqs.select("request_id", "limit", F.col("ra").alias("_ra0"), F.col("dec").alias("_dec0"),
-                         F.col("radius_deg").alias("_r"),
-                         F.explode(F.sequence(lo_band, hi_band)).alias("_band"))
-    banded = stars.where(F.col("dec").isNotNull() & F.col("ra").isNotNull()).select(
-        "source_id", "ra", "dec", F.floor(F.col("dec") / F.lit(band_deg)).cast("long").alias("_band"))
-    sep = angular_separation_cols(F.col("ra"), F.col("dec"), F.col("_ra0"), F.col("_dec0"))
-    return (banded.join(probes, "_band").where(sep <= F.col("_r"))
-            .select("request_id", "limit", "source_id"))
-
-
-def first_per_request(matches: DataFrame, salts: int) -> DataFrame:
-    """Each request's first ``limit`` matches by key, ranked 1, 2, ...
-
-    A request may match a large share of the catalog, so its matches are not
-    ranked in one task: they are first spread over ``salts`` groups by a hash
-    of the key and each group keeps its own first ``limit``; then at most
-    ``salts * limit`` rows per request meet in the final ranking window.
+def _default(which: int) -> Column:
+    """The default bound of the request's kind; NULL where it has none."""
+    bounds = [F.when(F.col("kind") == kind, F.lit(default[which]).cast("double"))
+              for kind, default in LOOKUP_DEFAULTS.items()]
+    return F.coalesce(*bounds)
+
+
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with their defaults filled in, once per declination band that a cone touches."""
+    lo_band, hi_band = (F.floor(F.col("dec") + side * F.col("radius_deg")) for side in (-1, 1))
+    # No star lies beyond the poles; clipping keeps the bands of a wide cone bounded.
+    bands = F.sequence(F.greatest(lo_band, F.lit(-90)).cast("int"), F.least(hi_band, F.lit(90)).cast("int"))
+    kind = normalised_kind(F.col("lookup"))
+    asked = requests.select("request_id", kind.alias("kind"), "lo", "hi", "ra", "dec", "radius_deg",
+                            F.coalesce("max_rows", F.lit(10)).alias("limit"))
+    return asked.select(
+        "request_id", "limit", F.col("kind").alias("asked"), F.coalesce("lo", _default(0)).alias("lo"),
+        F.coalesce("hi", _default(1)).alias("hi"), F.col("ra").alias("ra0"), F.col("dec").alias("dec0"), "radius_deg",
+        F.explode(F.when(F.col("kind") != "cone", F.array(F.lit(0))).when(F.col("radius_deg") >= 0, bands))
+        .alias("asked_band"))
+
+
+def _offered(stars: DataFrame) -> DataFrame:
+    """One row per star and kind of lookup, with the one or two measures that the kind compares."""
+    measures = {
+        "magnitude": ("phot_g_mean_mag", None), "temperature": ("teff_gspphot", None),
+        "distance": ("distance_gspphot", None), "high_motion": (F.greatest("pmra", "pmdec"), None),
+        "bright_nearby": ("phot_g_mean_mag", "distance_gspphot"), "cone": ("ra", "dec"),
+    }
+    offers = [F.struct(
+        F.lit(kind).alias("kind"), (F.floor("dec").cast("int") if kind == "cone" else F.lit(0)).alias("band"),
+        (F.col(v) if isinstance(v, str) else v).alias("v"), (F.col(w) if w else F.lit(None).cast("double")).alias("w"))
+        for kind, (v, w) in measures.items()]
+    return stars.select("source_id", F.inline(F.array(*offers))).where(F.col("v").isNotNull())
+
+
+def _matches(offered: DataFrame, asked: DataFrame) -> DataFrame:
+    v, w, kind = F.col("v"), F.col("w"), F.col("kind")
+    within = (F.when(kind == "cone", angular_separation_cols(v, w, F.col("ra0"), F.col("dec0")) <= F.col("radius_deg"))
+              .when(kind == "bright_nearby", (v < F.col("lo")) & (w < F.col("hi")))
+              .when(kind == "high_motion", v >= F.col("lo"))
+              .otherwise(v.between(F.col("lo"), F.col("hi"))))
+    same = (kind == F.col("asked")) & (F.col("band") == F.col("asked_band"))
+    return offered.join(F.broadcast(asked), same & within).select("request_id", "limit", "source_id")
+
+
+def first_per_request(matches: DataFrame, most: int, salts: int) -> DataFrame:
+    """Each request's first ``limit`` matches by key, ranked 1, 2, ...; no limit exceeds ``most``.
+
+    The constant bound lets every task drop later matches before the shuffle
+    (Spark does so for up to 1,000 rows a request). Matches are first ranked
+    in ``salts`` groups by a hash of the key, so that a larger limit doesn't
+    bring all matches of a request into one task either.
     """
     salted = matches.withColumn("_salt", F.pmod(F.xxhash64("source_id"), F.lit(int(salts))))
     local = Window.partitionBy("request_id", "_salt").orderBy("source_id")
     kept = (salted.withColumn("_r", F.row_number().over(local))
-            .where(F.col("_r") <= F.col("limit")).drop("_r", "_salt"))
+            .where((F.col("_r") <= F.lit(int(most))) & (F.col("_r") <= F.col("limit"))).drop("_r", "_salt"))
     ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy("source_id")))
     return (ranked.where(F.col("rank") <= F.col("limit"))
             .select("request_id", F.col("rank").cast("int").alias("rank"), "source_id"))
 
 
-def _request_chunks(reqs: DataFrame) -> list[DataFrame]:
-    """The request batch in pieces small enough to broadcast to the star scan.
+def lookup_batch_from(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Answer a batch of (request_id, lookup, lo, hi, ra, dec, radius_deg, max_rows) requests.
 
-    A batch within ``REQUEST_BROADCAST_MAX`` rows is one piece; a larger one
-    is cut by a hash of the request key into pieces of about half that size,
-    each joined with its own broadcast, so no range join runs without one.
+    Requests are answered in blocks of about ``REQUESTS_PER_SCAN``, each in one scan.
     """
-    n = reqs.count()
-    if n <= REQUEST_BROADCAST_MAX:
-        return [F.broadcast(reqs)]
-    pieces = math.ceil(n / (REQUEST_BROADCAST_MAX / 2))
-    bucket = F.pmod(F.xxhash64("request_id"), F.lit(pieces))
-    return [F.broadcast(reqs.where(bucket == F.lit(i))) for i in range(pieces)]
-
-
-def lookup_batch_from(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Answer a batch of (request_id, lookup, lo, hi, ra, dec, radius_deg, max_rows) requests."""
-    spark = cleaned.sparkSession
-    reqs = requests.select(
-        "request_id", normalised_kind(F.col("lookup")).alias("kind"), "lo", "hi", "ra", "dec",
-        "radius_deg", F.coalesce(F.col("max_rows"), F.lit(10)).alias("limit"))
-    stars = cleaned.select("source_id", "ra", "dec", "phot_g_mean_mag", "teff_gspphot",
-                           "distance_gspphot", "pmra", "pmdec")
-    parts = []
-    for chunk in _request_chunks(reqs):
-        parts += [_range_matches(chunk, stars, k) for k in LOOKUP_DEFAULTS]
-        parts.append(_cone_matches(chunk, stars))
-    matches = parts[0]
-    for p in parts[1:]:
-        matches = matches.unionByName(p)
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return first_per_request(matches, salts)
+    size = requests.agg(F.count("*").alias("n"), F.max(F.coalesce("max_rows", F.lit(10))).alias("most")).first()
+    blocks = size["n"] // REQUESTS_PER_SCAN + 1
+    block = F.pmod(F.xxhash64("request_id"), F.lit(blocks))
+    offered = _offered(cleaned)
+    matches = reduce(DataFrame.union, (_matches(offered, _asked(requests.where(block == i))) for i in range(blocks)))
+    salts = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return first_per_request(matches, size["most"] or 0, salts)
 
 
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,9 +64,15 @@ def test_job_matches_statement(spark, tables_dir, name):
     assert_same_rows(got, want, rtol=1e-6, atol=1e-6)
 
 
-def test_lookup_batch_in_broadcast_pieces_matches_statement(spark, tables_dir, monkeypatch):
-    """A request batch above the broadcast bound is answered piece by piece, with the same rows."""
-    monkeypatch.setattr(lookup, "REQUEST_BROADCAST_MAX", 60)
+def test_lookup_batch_in_blocks_matches_statement(spark, tables_dir, monkeypatch):
+    """A large request batch is answered block by block, with the same rows."""
+    monkeypatch.setattr(lookup, "REQUESTS_PER_SCAN", 60)
     got = lookup.lookup_batch(spark, tables_dir).toPandas()
     want = duck_for(tables_dir).execute(lookup.LOOKUP_BATCH_SQL).df()
     assert_same_rows(got, want)
+
+
+def test_lookup_batch_drops_matches_before_the_shuffle(spark, tables_dir):
+    plan = lookup.lookup_batch(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan[plan.index("WindowGroupLimit"):] and "NestedLoop" not in plan
+    assert plan.count("archive_sources.parquet") == 1
