@@ -1,12 +1,14 @@
 """A two-output neural regressor (4 -> hidden -> 2, ReLU) trained data-parallel on Spark.
 
-Training is federated averaging: the training rows are checkpointed in a
-fixed partitioning; in each round every partition starts from the current
-weights (a few hundred numbers shipped in the task closure), runs some local
-epochs of mini-batch Adam on squared loss with L2 regularisation, and returns
-its weights and row count. The driver averages the weights by row count.
-Each partition also scores the incoming weights on its held-out rows, so the
-same job yields the validation loss for early stopping: training stops when
+Training is federated averaging: the training rows are stored in a random
+order, in partitions of a bounded number of rows; in each round every
+partition starts from the current weights (a few hundred numbers shipped in
+the task closure) and trains on its Arrow batches as they arrive: some local
+epochs of mini-batch Adam on squared loss with L2 regularisation per batch, so
+a task never holds more than one batch. The weights are averaged by row count
+in a distributed sum; the driver receives one number per weight. Each
+partition also scores the incoming weights on its held-out rows, so the same
+job yields the validation loss for early stopping: training stops when
 validation R^2 has not improved by ``tol`` for ``patience`` rounds and the
 best weights are kept.
 
@@ -28,7 +30,10 @@ from pyspark.sql import functions as F
 from starframe.functions.derive import key_digest
 from starframe.operators.models import Scaler, features_present, fit_scaler, split_threshold
 from starframe.schema import FEATURES, TARGETS
-from starframe.session import checkpoint_root
+from starframe.session import stored
+
+#: Rows that one task trains on in a round.
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -72,50 +77,47 @@ def _forward(params, x):
     return h, h @ w2 + b2
 
 
-def _local_train(params, x, y, epochs: int, batch: int, lr: float, l2: float, rng):
-    """Mini-batch Adam on 0.5 * mean squared error + 0.5 * l2 * |W|^2 / n_batch."""
-    params = [p.copy() for p in params]
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1_, b2_, eps = 0.9, 0.999, 1e-8
-    t = 0
-    n = x.shape[0]
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for s in range(0, n, batch):
-            idx = order[s:s + batch]
-            xb, yb = x[idx], y[idx]
-            h, out = _forward(params, xb)
-            k = xb.shape[0]
-            d_out = (out - yb) / k
-            g_w2 = h.T @ d_out + l2 * params[2] / k
-            g_b2 = d_out.sum(axis=0)
-            d_h = (d_out @ params[2].T) * (h > 0)
-            g_w1 = xb.T @ d_h + l2 * params[0] / k
-            g_b1 = d_h.sum(axis=0)
-            t += 1
-            for i, g in enumerate((g_w1, g_b1, g_w2, g_b2)):
-                m[i] = b1_ * m[i] + (1 - b1_) * g
-                v[i] = b2_ * v[i] + (1 - b2_) * g * g
-                mh = m[i] / (1 - b1_ ** t)
-                vh = v[i] / (1 - b2_ ** t)
-                params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
-    return params
+class _Adam:
+    """Mini-batch Adam on 0.5 * mean squared error + 0.5 * l2 * |W|^2 / n_batch, over rows that arrive in parts."""
+
+    def __init__(self, params, lr: float, l2: float, rng):
+        self.params = [p.copy() for p in params]
+        self.mean = [np.zeros_like(p) for p in params]
+        self.square = [np.zeros_like(p) for p in params]
+        self.steps, self.lr, self.l2, self.rng = 0, lr, l2, rng
+
+    def train(self, x, y, epochs: int, batch: int) -> None:
+        for _ in range(epochs):
+            order = self.rng.permutation(len(x))
+            for s in range(0, len(x), batch):
+                self._step(x[order[s:s + batch]], y[order[s:s + batch]])
+
+    def _step(self, x, y) -> None:
+        k = len(x)
+        h, out = _forward(self.params, x)
+        d_out = (out - y) / k
+        d_h = (d_out @ self.params[2].T) * (h > 0)
+        slopes = (x.T @ d_h + self.l2 * self.params[0] / k, d_h.sum(axis=0),
+                  h.T @ d_out + self.l2 * self.params[2] / k, d_out.sum(axis=0))
+        self.steps += 1
+        for i, g in enumerate(slopes):
+            self.mean[i] = 0.9 * self.mean[i] + 0.1 * g
+            self.square[i] = 0.999 * self.square[i] + 0.001 * g * g
+            mean, square = self.mean[i] / (1 - 0.9 ** self.steps), self.square[i] / (1 - 0.999 ** self.steps)
+            self.params[i] = self.params[i] - self.lr * mean / (np.sqrt(square) + 1e-8)
 
 
 def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[str] | None = None,
             hidden: int = 100, seed: int = 42, validation_fraction: float = 0.1,
             max_rounds: int = 40, local_epochs: int = 4, batch_size: int = 200,
             learning_rate: float = 1e-3, l2: float = 1e-4, tol: float = 1e-4,
-            patience: int = 4, partitions: int | None = None, key: str = "source_id") -> MLPModel:
+            patience: int = 4, key: str = "source_id") -> MLPModel:
     """Train on the training rows with every feature and target present."""
-    spark = train.sparkSession
-    checkpoint_root(spark)
     features = list(features or FEATURES)
     targets = list(targets or TARGETS)
     rows = train.where(features_present(features + targets))
     scaler = fit_scaler(rows, features)
-    t = rows.agg(*[F.avg(c).alias(f"m_{c}") for c in targets],
+    t = rows.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"m_{c}") for c in targets],
                  *[F.stddev_pop(c).alias(f"s_{c}") for c in targets]).first()
     t_means = tuple(t[f"m_{c}"] for c in targets)
     t_stds = tuple(1.0 if not t[f"s_{c}"] else t[f"s_{c}"] for c in targets)
@@ -125,9 +127,10 @@ def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[s
     cols += [((F.col(c) - F.lit(m)) / F.lit(s)).alias(f"y{i}")
              for i, (c, m, s) in enumerate(zip(targets, t_means, t_stds))]
     val = (key_digest(F.col(key), seed + 1) < F.lit(split_threshold(validation_fraction))).alias("val")
-    parts = partitions or max(1, min(spark.sparkContext.defaultParallelism, 64))
-    data = (rows.select(key, *cols, val).repartition(parts, key)
-            .sortWithinPartitions(key).checkpoint(eager=True))
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-t["n"] // ROWS_PER_TASK))
+    # Keys follow the sky, so rows are ordered by a hash: every batch is then like the whole.
+    order = F.xxhash64(key)
+    data = stored(rows.select(key, *cols, val).repartition(parts, key).sortWithinPartitions(order, key), "training")
     xs = [f"x{i}" for i in range(n_in)]
     ys = [f"y{i}" for i in range(n_out)]
     sst = data.where("val").agg(*[F.sum(F.col(c) * F.col(c)).alias(c) for c in ys],
@@ -138,37 +141,34 @@ def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[s
 
     params = _init_weights(n_in, hidden, n_out, seed)
     best, best_score, best_round, since = params, -np.inf, 0, 0
-    schema = "n long, sse array<double>, weights array<double>"
+    size = len(_flatten(params))
 
     for rnd in range(max_rounds):
         flat = _flatten(params)
 
         def run(batches, flat=flat, rnd=rnd):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            p = _unflatten(flat, n_in, hidden, n_out)
-            v = pdf["val"].to_numpy()
-            x = pdf[xs].to_numpy(dtype=float)
-            y = pdf[ys].to_numpy(dtype=float)
-            sse = [0.0] * n_out
-            if v.any():
-                _, out = _forward(p, x[v])
-                sse = list(((out - y[v]) ** 2).sum(axis=0))
-            tr = ~v
-            n = int(tr.sum())
-            if n:
-                first_key = int(pdf[key].iloc[0])
-                rng = np.random.default_rng([seed, rnd, first_key & 0x7FFFFFFF])
-                p = _local_train(p, x[tr], y[tr], local_epochs, batch_size, learning_rate, l2, rng)
-            yield pd.DataFrame({"n": [n], "sse": [sse], "weights": [list(_flatten(p))]})
-
-        res = data.mapInPandas(run, schema).collect()
-        total = sum(r["n"] for r in res)
+            start, sse, n, adam = _unflatten(flat, n_in, hidden, n_out), np.zeros(n_out), 0, None
+            for pdf in batches:
+                held = pdf["val"].to_numpy()
+                x, y = pdf[xs].to_numpy(dtype=float), pdf[ys].to_numpy(dtype=float)
+                sse += ((_forward(start, x[held])[1] - y[held]) ** 2).sum(axis=0)
+                if adam is None:
+                    rng = np.random.default_rng([seed, rnd, int(pdf[key].iloc[0]) & 0x7FFFFFFF])
+                    adam = _Adam(start, learning_rate, l2, rng)
+                adam.train(x[~held], y[~held], local_epochs, batch_size)
+                n += int((~held).sum())
+            if adam is not None:
+                sums = np.concatenate([_flatten(adam.params) * n, sse, [n]])
+                yield pd.DataFrame({"at": np.arange(len(sums)), "part": sums})
+
+        # Decimals add up alike in any order, so training is repeatable.
+        total = F.sum(F.col("part").cast("decimal(28,12)")).cast("double")
+        res = data.mapInPandas(run, "at int, part double").groupBy("at").agg(total.alias("total")).collect()
+        sums = np.zeros(size + n_out + 1)
+        for r in res:
+            sums[r["at"]] = r["total"]
         if n_val and all(s for s in sst_y):
-            sse = np.sum([np.array(r["sse"]) for r in res], axis=0)
-            score = float(np.mean([1.0 - sse[i] / sst_y[i] for i in range(n_out)]))
+            score = float(np.mean([1.0 - sums[size + i] / sst_y[i] for i in range(n_out)]))
             if score > best_score + tol:
                 best, best_score, best_round, since = params, score, rnd, 0
             else:
@@ -177,10 +177,9 @@ def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[s
                     break
         else:
             best, best_round = params, rnd
-        if total == 0:
+        if sums[-1] == 0:
             break
-        avg = sum(np.array(r["weights"]) * r["n"] for r in res if r["n"]) / total
-        params = _unflatten(avg, n_in, hidden, n_out)
+        params = _unflatten(sums[:size] / sums[-1], n_in, hidden, n_out)
     w1, b1, w2, b2 = best
     return MLPModel(scaler, t_means, t_stds, w1, b1, w2, b2, best_round, best_score)
 
