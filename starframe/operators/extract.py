@@ -9,11 +9,15 @@ the messages of a run are committed by one write job before the cursor moves,
 so a stopped run publishes nothing twice when rerun.
 
 The cursor lives beside the published messages as a small append-only table
-of (seq, cursor, next_page) rows; the row with the highest seq is current.
+with one row per page: its rows, the key it ended at and the run that
+published it. The row with the highest ``seq`` is current. A run that finds
+nothing adds a row that repeats the cursor, so the table also tells what every
+run did.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,32 +25,26 @@ from starframe.functions.codec import json_message
 from starframe.operators.lookups import complete_rows
 from starframe.operators.ranking import global_row_number
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS, LEGACY_COMPLETE_REQUIRED
+from starframe.session import stored
 
-# Above this many rows an ordered limit is replaced by a key threshold and a ranking.
-ORDERED_LIMIT_MAX = 50_000
+CURSOR_COLUMNS = "seq long, run int, start_cursor long, cursor long, next_page int, rows long"
 
 
 def smallest_by_key(df: DataFrame, n: int, key: str = "source_id") -> DataFrame:
     """The ``n`` rows with the smallest key (all if fewer).
 
-    A small ``n`` is an ordered limit (each task keeps its own top ``n``). A
-    large ``n`` first narrows the rows with an approximate key quantile, so
-    that the exact ordered limit only sees about ``2n`` rows; if the quantile
+    The rows are first narrowed with an approximate key quantile, so that the
+    exact ordered limit only sees about ``2n`` of them; if the quantile
     undershoots, the fraction doubles until at least ``n`` rows pass.
     """
-    n = int(n)
-    if n <= ORDERED_LIMIT_MAX:
-        return df.orderBy(key).limit(n)
     total = df.count()
-    if total <= n:
-        return df
-    frac = min(1.0, 2.0 * n / total)
-    while frac < 1.0:
-        threshold = df.agg(F.percentile_approx(key, frac, 10000).alias("t")).first()["t"]
+    share = 2.0 * n / max(total, 1)
+    while share < 1.0:
+        threshold = df.agg(F.percentile_approx(key, share, 10000).alias("t")).first()["t"]
         narrowed = df.where(F.col(key) <= F.lit(threshold))
         if narrowed.count() >= n:
             return narrowed.orderBy(key).limit(n)
-        frac = min(1.0, frac * 2.0)
+        share *= 2.0
     return df.orderBy(key).limit(n)
 
 
@@ -72,17 +70,14 @@ def legacy_extract(legacy: DataFrame, n: int = 100_000) -> DataFrame:
     return archive_messages(smallest_by_key(distinct, n), LEGACY_COLUMNS)
 
 
-def read_cursor(spark: SparkSession, cursor_path: str) -> tuple[int, int, int]:
-    """(seq, cursor, next_page) of the latest saved cursor, or (0, start, 0) if none is saved."""
+def read_cursors(spark: SparkSession, target: str) -> DataFrame:
+    """The cursor table of an extract into ``target``; empty before its first run."""
     try:
-        row = spark.read.parquet(cursor_path).orderBy(F.desc("seq")).first()
-    except Exception as err:  # a cursor table that does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return -1, 0, 0
-        raise
-    if row is None:
-        return -1, 0, 0
-    return int(row["seq"]), int(row["cursor"]), int(row["next_page"])
+        return spark.read.schema(CURSOR_COLUMNS).parquet(f"{target.rstrip('/')}/cursor")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], CURSOR_COLUMNS)
 
 
 def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int = 0) -> DataFrame:
@@ -94,34 +89,57 @@ def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int =
     ).drop("_rank")
 
 
-def incremental_extract(spark: SparkSession, archive: DataFrame, target: str,
-                        page_size: int = 10_000, start: int = 0) -> DataFrame:
+def incremental_extract(spark: SparkSession, archive: DataFrame, target: str, page_size: int = 10_000,
+                        start: int = 0, max_pages: int | None = None) -> DataFrame:
     """Publish every complete row above the saved cursor and advance the cursor.
 
     Messages go to ``<target>/messages`` as JSON lines, one folder per page;
     the cursor table is ``<target>/cursor``. An empty run leaves the cursor as
-    it is. Returns this run's (page, source_id, message) rows as written.
+    it is. A run stops after ``max_pages`` pages, if given, and the next one
+    goes on from there. Returns this run's (page, source_id, message) rows as
+    written.
     """
-    cursor_path = f"{target.rstrip('/')}/cursor"
-    messages_path = f"{target.rstrip('/')}/messages"
-    seq, cursor, next_page = read_cursor(spark, cursor_path)
-    if seq < 0:
-        cursor = int(start)
-    paged = paged_rows(archive, cursor, page_size, next_page).checkpoint(eager=True)
-    stats = paged.agg(F.max("source_id").alias("last")).first()
-    if stats["last"] is None:
+    last = read_cursors(spark, target).orderBy(F.desc("seq")).first()
+    seq, run, cursor, first_page = (last.seq + 1, last.run + 1, last.cursor, last.next_page) if last else (0, 1, int(start), 0)
+    paged = paged_rows(archive, cursor, page_size, first_page)
+    if max_pages is not None:
+        paged = paged.where(F.col("page") < first_page + max_pages)
+    paged = stored(paged, "pages")
+    run_path = f"{target.rstrip('/')}/messages/after={cursor}"
+    pages = paged.groupBy("page").agg(F.max("source_id").alias("cursor"), F.count("*").alias("rows")).select(
+        (F.col("page") + F.lit(seq - first_page)).cast("long").alias("seq"), F.lit(run).alias("run"),
+        F.lit(cursor).cast("long").alias("start_cursor"), "cursor", (F.col("page") + 1).alias("next_page"), "rows")
+    empty = paged.isEmpty()
+    if empty:
+        pages = spark.createDataFrame([(seq, run, cursor, cursor, first_page, 0)], CURSOR_COLUMNS)
+    else:
+        paged.select("page", json_message(paged, ARCHIVE_COLUMNS).alias("value")).write.mode("overwrite") \
+            .partitionBy("page").text(run_path)
+    # A run that stops before this is published again from the same cursor.
+    pages.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/cursor")
+    if empty:
         return spark.createDataFrame([], "page int, source_id long, message string")
-    out = paged.select("page", "source_id", json_message(paged, ARCHIVE_COLUMNS).alias("message"))
-    run_path = f"{messages_path}/after={cursor}"
-    out.select("page", F.col("message").alias("value")).write.mode("overwrite") \
-        .partitionBy("page").text(run_path)
-    # One cursor per page: a run that stops before this is published again from the same cursor.
-    pages = paged.groupBy("page").agg(F.max("source_id").alias("cursor"))
-    pages.select((F.col("page") + F.lit(seq + 1 - next_page)).cast("long").alias("seq"), "cursor",
-                 (F.col("page") + 1).cast("long").alias("next_page")).coalesce(1).write.mode("append").parquet(cursor_path)
     return read_published(spark, run_path)
 
 
+def extract_progress(archive: DataFrame, cursors: DataFrame) -> DataFrame:
+    """What each run of an incremental extract did, and how many complete rows it left above its cursor.
+
+    Reads the cursor table only; nothing is published and no cursor moves.
+    """
+    runs = cursors.groupBy("run").agg(
+        F.min("start_cursor").alias("start_cursor"), F.max("cursor").alias("end_cursor"),
+        F.count_if(F.col("rows") > 0).alias("pages"), F.sum("rows").alias("rows"))
+    ends = sorted(r.end_cursor for r in runs.select("end_cursor").distinct().collect())  # one number per run
+    known = F.array(*map(F.lit, ends)).cast("array<long>")
+    # Each complete row counts once, under the number of cursors that lie below its key.
+    above = complete_rows(archive).select(F.size(F.filter(known, lambda end: end < F.col("source_id"))).alias("passed"))
+    above = above.groupBy("passed").agg(F.count("*").alias("n"))
+    left = runs.join(F.broadcast(above), F.col("passed") >= F.array_position(known, F.col("end_cursor")), "left")
+    return left.groupBy("run", "start_cursor", "end_cursor", "pages", "rows").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("remaining"))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """(page, source_id, message) of messages published as JSON lines in page folders."""
     back = spark.read.text(path)

@@ -83,6 +83,14 @@ def stream_velocity_by_pattern(spark: SparkSession, tables_dir: str) -> DataFram
     return _running(spark, tables_dir, streams.running_velocity_by_pattern, "stream-velocity")
 
 
+def stream_ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per minute of the topic and how many of them are usable, kept up to date over the stream."""
+    work = new_work_dir(spark, "stream-ingest-rate")
+    rate = streams.running_ingest_rate(streams.topic_stream_source(spark, topic_source(tables_dir)))
+    streams.run_aggregate(rate, f"{work}/checkpoint", f"{work}/result")
+    return spark.read.parquet(f"{work}/result")
+
+
 def serving_catalog(spark: SparkSession, tables_dir: str) -> str:
     """Clean the topic into a sink and load it into a new catalog table; return the table path."""
     work = new_work_dir(spark, "serving-catalog")

@@ -23,6 +23,7 @@ from starframe.functions.codec import decode_messages
 from starframe.operators.clean import clean_catalog
 from starframe.operators.dashboard import KPI_MEASURES, with_velocity
 from starframe.operators.impute import CatalogFill, apply_catalog_fill
+from starframe.operators.topic import message_status
 from starframe.schema import MEASURES
 
 TOPIC_SCHEMA = T.StructType([
@@ -163,12 +164,24 @@ def running_velocity_by_pattern(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stars"), F.avg("velocity").alias("avg_velocity")))
 
 
+def running_ingest_rate(records: DataFrame) -> DataFrame:
+    """Messages per UTC minute, and how many of them are usable star messages, as a running grouped aggregate.
+
+    There is no watermark: a record counts in its own minute however late it
+    arrives. The state is one row per minute.
+    """
+    seconds = F.unix_seconds("timestamp")
+    ok = message_status(F.col("value")) == "ok"
+    return (records.groupBy(F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(60))).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")))
+
+
 def run_aggregate(stream_agg: DataFrame, checkpoint: str, table_path: str) -> None:
     """Maintain a running aggregate and store its latest result table.
 
     The aggregate runs in complete mode with a checkpoint (state and offsets).
-    Its groups are bounded (one row, or one per movement class), so each
-    micro-batch rewrites the small result table whole.
+    Its groups are few (one row, one per movement class, or one per minute),
+    so each micro-batch rewrites the small result table whole.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(table_path)
