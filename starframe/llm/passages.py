@@ -45,7 +45,9 @@ def _words(text: str | None) -> list[bytes]:
 def kept_suffixes(text: str | None, least_words: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word positions of the kept suffixes, and hashes of their shared words and of ``least_words`` words.
 
-    A sequence that a text repeats is kept at its first place only.
+    Where a text repeats a sequence, a later place is left out only if the words
+    around it are repeated too, as far as a passage of ``least_words`` can reach:
+    every such passage there also stands at the earlier place.
     """
     words, sorted_words = _words(text), least_words - SPARSITY + 1
     if len(words) < least_words:
@@ -57,19 +59,18 @@ def kept_suffixes(text: str | None, least_words: int = 50) -> tuple[np.ndarray,
     at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
     back = np.full(len(data) + 1, inverse).cumprod()
 
-    def hashed(n: int, count: int) -> np.ndarray:
-        start, end = at[:count], at[np.minimum(np.arange(n, n + count), len(words))]
+    def hashed(first: np.ndarray, past: np.ndarray) -> np.ndarray:
+        start, end = at[np.maximum(first, 0)], at[np.minimum(past, len(words))]
         value = (sums[end] - sums[start]) * back[start]
         value = (value ^ (value >> np.uint64(32))) * base
         return value ^ (value >> np.uint64(29))
 
-    count = len(words) - sorted_words + 1
-    grams, suffixes = hashed(GRAM_WORDS, count), hashed(sorted_words, count)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, SPARSITY)
+    places = np.arange(len(words) - sorted_words + 1)
+    windows = np.lib.stride_tricks.sliding_window_view(hashed(places, places + GRAM_WORDS), SPARSITY)
     kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    _, first = np.unique(suffixes[kept], return_index=True)
+    _, first = np.unique(hashed(kept - SPARSITY + 1, kept + least_words), return_index=True)
     kept = kept[np.sort(first)]
-    return kept, suffixes[kept].view(np.int64), hashed(least_words, count)[kept].view(np.int64)
+    return kept, hashed(kept, kept + sorted_words).view(np.int64), hashed(kept, kept + least_words).view(np.int64)
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
