@@ -3,15 +3,18 @@
 Of all suffixes of the texts only those that start at a content-selected
 position are kept: the minimiser of 20 neighbouring word positions. Two texts
 that share 50 words select the same position in them, with at least 31 shared
-words after it. The suffixes are sorted over the whole corpus by those words;
-neighbours with equal ones match. Matches in line are joined and extended word
+words after it. The suffixes are sorted over the whole corpus by those words,
+then by the words around them; neighbours with equal words around match. Where
+the same 31 words stand between different words, as a common line does, the
+50-word windows around them are sorted too, so that a window always has a text
+beside it that shares all of it. Matches in line are joined and extended word
 by word to the left and right, and count if they reach the wanted length.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,8 +27,9 @@ from starframe.session import stored
 #: Neighbouring positions of which one is kept. A shared passage of n words holds n - SPARSITY + 1 sorted ones.
 SPARSITY = 20
 GRAM_WORDS = 3
-#: Suffixes in order: by the words that must be equal, then by those that follow, so that the longest matches are neighbours.
-ORDER = ["suffix", "further", "doc", "at"]
+#: Suffixes in order: by the words that must be equal, then by all words that a shared passage can hold around them.
+ORDER = ["suffix", "around", "doc", "at"]
+ROWS = "suffix long, around long, doc long, at long"
 #: Words by which a match can grow at either end; a longer passage has more sorted suffixes, whose matches are joined first.
 REACH = 32
 
@@ -42,16 +46,8 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def kept_suffixes(text: str | None, least_words: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word positions of the kept suffixes, and hashes of their shared words and of ``least_words`` words.
-
-    Where a text repeats a sequence, a later place is left out only if the words
-    around it are repeated too, as far as a passage of ``least_words`` can reach:
-    every such passage there also stands at the earlier place.
-    """
-    words, sorted_words = _words(text), least_words - SPARSITY + 1
-    if len(words) < least_words:
-        return (np.empty(0, np.int64),) * 3
+def _hashing(words: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from ``first`` to before ``past``, as far as there are any."""
     data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     codes, base, inverse = _byte_codes()
     powers = np.full(len(data), base).cumprod()
@@ -65,12 +61,40 @@ def kept_suffixes(text: str | None, least_words: int = 50) -> tuple[np.ndarray,
         value = (value ^ (value >> np.uint64(32))) * base
         return value ^ (value >> np.uint64(29))
 
-    places = np.arange(len(words) - sorted_words + 1)
-    windows = np.lib.stride_tricks.sliding_window_view(hashed(places, places + GRAM_WORDS), SPARSITY)
-    kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    _, first = np.unique(hashed(kept - SPARSITY + 1, kept + least_words), return_index=True)
-    kept = kept[np.sort(first)]
-    return kept, hashed(kept, kept + sorted_words).view(np.int64), hashed(kept, kept + least_words).view(np.int64)
+    return hashed
+
+
+def _selected(hashed: Callable, n_words: int, least_words: int) -> np.ndarray:
+    """The position kept in each window of ``least_words`` words, by the window's start."""
+    places = np.arange(n_words - least_words + SPARSITY)
+    grams = np.lib.stride_tricks.sliding_window_view(hashed(places, places + GRAM_WORDS), SPARSITY)
+    return grams.argmin(axis=1) + np.arange(len(grams))
+
+
+def kept_suffixes(text: str | None, least_words: int = 50) -> pd.DataFrame:
+    """Kept suffixes: word position ``at``, hashes of the shared words and of all that a window with them can hold."""
+    words = _words(text)
+    if len(words) < least_words:
+        return _rows(*(np.empty(0, np.int64),) * 3)
+    hashed = _hashing(words)
+    kept = np.unique(_selected(hashed, len(words), least_words))
+    around = hashed(kept - SPARSITY + 1, kept) * _byte_codes()[1] + hashed(kept, kept + least_words)
+    return _rows(kept, hashed(kept, kept + least_words - SPARSITY + 1), around)
+
+
+def windows_around(text: str, places: np.ndarray, least_words: int = 50) -> pd.DataFrame:
+    """All windows of ``least_words`` words whose kept suffix begins like one of those at ``places``."""
+    words, shared = _words(text), least_words - SPARSITY + 1
+    hashed = _hashing(words)
+    selected = _selected(hashed, len(words), least_words)
+    at = np.flatnonzero(np.isin(hashed(selected, selected + shared), hashed(places, places + shared)))
+    return _rows(at, hashed(at, at + least_words), np.zeros(len(at), np.int64))
+
+
+def _rows(at: np.ndarray, suffix: np.ndarray, around: np.ndarray) -> pd.DataFrame:
+    """One row per sequence of a text, at its first place."""
+    _, first = np.unique(around if around.any() else suffix, return_index=True)
+    return pd.DataFrame({"suffix": suffix.view(np.int64), "around": around.view(np.int64), "at": at}).iloc[np.sort(first)]
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -89,17 +113,20 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                found = [kept_suffixes(text, least_words) for text in part["text"]]
-                yield pd.DataFrame({
-                    "suffix": np.concatenate([f[1] for f in found]), "further": np.concatenate([f[2] for f in found]),
-                    "doc": np.repeat(part["doc"], [len(f[0]) for f in found]),
-                    "at": np.concatenate([f[0] for f in found])})
-
-    kept = stored(texts.select("doc", "text").mapInPandas(suffixes, "suffix long, further long, doc long, at long"), "suffixes")
+            yield from _of_texts(batch, [lambda t=t: kept_suffixes(t, least_words) for t in batch["text"]])
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from _of_texts(batch, [lambda t=t, p=p: windows_around(t, p, least_words)
+                                         for t, p in zip(batch["text"], batch["places"])])
+
+    kept = stored(texts.select("doc", "text").mapInPandas(suffixes, ROWS), "suffixes")
+    matches, apart = _neighbours(kept)
+    apart = apart.groupBy(F.col("doc").alias("d")).agg(F.collect_set("at").alias("places"))
+    around = texts.join(apart, F.col("doc") == F.col("d")).select("doc", "text", "places")
+    more, _ = _neighbours(stored(around.mapInPandas(windows, ROWS), "windows"))
+    matches = matches.union(more).withColumn("shift", F.col("other_at") - F.col("at"))
     length = least_words - SPARSITY + 1
-    matches = _neighbours(kept)
     line = Window.partitionBy("doc", "other", "shift").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(line) > length, F.lit(True)).cast("int")
     joined = (matches.withColumn("apart", apart).withColumn("run", F.sum("apart").over(line))
@@ -108,52 +135,77 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return _extended(joined, texts, least_words).withColumnRenamed("id", id_col)
 
 
-def _neighbours(kept: DataFrame) -> DataFrame:
-    """Suffixes matched with the sorted neighbour from another document: ``doc, other, at, shift``."""
+def _of_texts(batch: pd.DataFrame, found: list[Callable[[], pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    """The rows found in each text of a batch, with its ``doc``, some hundred texts at a time."""
+    for at in range(0, len(batch), 500):
+        parts = [find() for find in found[at:at + 500]]
+        yield pd.concat(parts, ignore_index=True).assign(doc=np.repeat(batch["doc"].to_numpy()[at:at + 500], list(map(len, parts))))
+
+
+def _neighbours(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matches of sorted neighbours (``doc, at, other, other_at``), and suffixes (``doc, at``) to be told apart by windows."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edge = None
+        last, seen = None, 0
         for batch in batches:
-            if edge is None:
-                yield _edge(batch.iloc[:1])
-            else:
-                batch = pd.concat([edge, batch], ignore_index=True)
-            yield _matched(batch)
-            edge = _last_two(batch)
-        if edge is not None:
-            yield _edge(edge)
-
-    ordered = kept.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    schema = "doc long, other long, at long, shift long, suffix long, further long"
+            rows = _without_repeats(batch if last is None else pd.concat([last, batch], ignore_index=True))
+            if seen < 2:
+                yield _found("edge", rows.iloc[seen:2])
+                seen = min(len(rows), 2)
+            yield from _compared(rows)
+            last = rows.iloc[-2:]
+        if last is not None:
+            yield _found("edge", last)
+
+    ordered = kept.select(*ORDER).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    schema = f"kind string, {ROWS}, other long, other_at long"
     found = stored(ordered.mapInPandas(compare, schema), "neighbours")
-    # Neighbours on both sides of a partition's edge: three suffixes a partition at most.
-    edges = found.where("other is null").select(*ORDER).distinct().toPandas()
-    across = _matched(edges.sort_values(ORDER, ignore_index=True))
-    across = kept.sparkSession.createDataFrame(list(across.itertuples(index=False, name=None)), schema)
-    return found.where("other is not null").union(across).select("doc", "other", "at", "shift").distinct()
+    # Neighbours on both sides of a partition's edge: four suffixes a partition at most.
+    edges = found.where("kind = 'edge'").select(*ORDER).distinct().toPandas()
+    across = [row for part in _compared(edges.sort_values(ORDER, ignore_index=True)) for row in part.itertuples(index=False, name=None)]
+    found = found.union(kept.sparkSession.createDataFrame(across, schema))
+    return (found.where("kind = 'match'").select("doc", "at", "other", "other_at"),
+            found.where("kind = 'apart'").select("doc", "at"))
 
 
-def _matched(rows: pd.DataFrame) -> pd.DataFrame:
-    """For sorted suffixes: the last one of the document before, where the words are equal."""
-    suffix, doc, at = (rows[c].to_numpy(np.int64) for c in ("suffix", "doc", "at"))
+def _without_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sorted suffixes without those of repeated rows."""
+    values = rows[ORDER].to_numpy(np.int64)
     new = np.ones(len(rows), bool)
-    new[1:] = (suffix[1:] != suffix[:-1]) | (doc[1:] != doc[:-1])
-    before = np.flatnonzero(new)[np.cumsum(new) - 1] - 1 if len(rows) else np.empty(0, np.int64)
-    own = np.flatnonzero((before >= 0) & (suffix[before] == suffix)) if len(rows) else before
-    before = before[own]
-    return pd.DataFrame({"doc": doc[own], "other": doc[before], "at": at[own], "shift": at[before] - at[own],
-                         "suffix": suffix[own], "further": 0})
+    new[1:] = (values[1:] != values[:-1]).any(axis=1)
+    return rows[new]
 
 
-def _last_two(rows: pd.DataFrame) -> pd.DataFrame:
-    """The last suffix and the last one of the document before it, all that the next ones are compared with."""
-    same = (rows["doc"] == rows["doc"].iloc[-1]) & (rows["suffix"] == rows["suffix"].iloc[-1])
-    return pd.concat([rows[~same].iloc[-1:], rows.iloc[-1:]])[ORDER]
+def _compared(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Sorted suffixes that match the one before, and those that need windows.
 
-
-def _edge(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"doc": rows["doc"], "other": pd.array([None] * len(rows), "Int64"), "at": rows["at"],
-                         "shift": 0, "suffix": rows["suffix"], "further": rows["further"]})
+    Suffixes with equal words around match. Two that only begin alike match if
+    there is no third. Of more, two of each kind of surroundings are told apart
+    by windows: they are of different documents, if the kind has several.
+    """
+    suffix, around, doc = (rows[c].to_numpy(np.int64) for c in ("suffix", "around", "doc"))
+    new, match, apart = (np.zeros(len(rows), bool) for _ in range(3))
+    new[1:] = suffix[1:] != suffix[:-1]
+    match[1:] = ~new[1:] & (around[1:] == around[:-1])
+    for step in (1, 2):
+        differs = (suffix[step:] == suffix[:-step]) & (around[step:] != around[:-step])
+        apart[step:] |= differs
+        apart[:-step] |= differs
+    second = np.flatnonzero(new[1:-2] & ~new[2:-1] & new[3:]) + 2
+    apart[second] = apart[second - 1] = False
+    match[second] = doc[second] != doc[second - 1]
+    own = np.flatnonzero(match)
+    yield _found("match", rows.iloc[own], rows.iloc[own - 1])
+    yield _found("apart", rows.iloc[apart])
+
+
+def _found(kind: str, rows: pd.DataFrame, others: pd.DataFrame | None = None) -> pd.DataFrame:
+    hashes = rows[["suffix", "around"]] if kind == "edge" else 0
+    found = pd.DataFrame({"kind": kind, "suffix": 0, "around": 0, "doc": rows["doc"], "at": rows["at"], "other": 0, "other_at": 0})
+    found[["suffix", "around"]] = hashes
+    if others is not None:
+        found[["other", "other_at"]] = others[["doc", "at"]].to_numpy()
+    return found
 
 
 def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
