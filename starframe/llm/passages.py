@@ -7,8 +7,10 @@ words after it. The suffixes are sorted over the whole corpus by those words,
 then by the words around them; neighbours with equal words around match. Where
 the same 31 words stand between different words, as a common line does, the
 50-word windows around them are sorted too, so that a window always has a text
-beside it that shares all of it. Matches in line are joined and extended word
-by word to the left and right, and count if they reach the wanted length.
+beside it that shares all of it. A sequence that a text repeats is sorted once,
+and what it matches holds for all its places. Matches in line are joined and
+extended word by word to the left and right, and count if they reach the wanted
+length.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ GRAM_WORDS = 3
 #: Suffixes in order: by the words that must be equal, then by all words that a shared passage can hold around them.
 ORDER = ["suffix", "around", "doc", "at"]
 ROWS = "suffix long, around long, doc long, at long"
-#: Words by which a match can grow at either end; a longer passage has more sorted suffixes, whose matches are joined first.
+#: In ``first``: this is the first place of its sequence in the text.
+SORTED = -1
+#: Words by which a match can grow at either end; a longer passage has more kept suffixes, whose matches are joined first.
 REACH = 32
 
 
@@ -92,9 +96,12 @@ def windows_around(text: str, places: np.ndarray, least_words: int = 50) -> pd.D
 
 
 def _rows(at: np.ndarray, suffix: np.ndarray, around: np.ndarray) -> pd.DataFrame:
-    """One row per sequence of a text, at its first place."""
-    _, first = np.unique(around if around.any() else suffix, return_index=True)
-    return pd.DataFrame({"suffix": suffix.view(np.int64), "around": around.view(np.int64), "at": at}).iloc[np.sort(first)]
+    """One row per place; those that repeat an earlier place of the text name it in ``first`` and need no hashes."""
+    _, places, same = np.unique(around if around.any() else suffix, return_index=True, return_inverse=True)
+    first = at[places[same]]
+    again = first != at
+    return pd.DataFrame({"suffix": np.where(again, 0, suffix.view(np.int64)), "around": np.where(again, 0, around.view(np.int64)),
+                         "at": at, "first": np.where(again, first, SORTED)})
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -120,12 +127,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield from _of_texts(batch, [lambda t=t, p=p: windows_around(t, p, least_words)
                                          for t, p in zip(batch["text"], batch["places"])])
 
-    kept = stored(texts.select("doc", "text").mapInPandas(suffixes, ROWS), "suffixes")
+    kept = stored(texts.select("doc", "text").mapInPandas(suffixes, f"{ROWS}, first long"), "suffixes")
     matches, apart = _neighbours(kept)
     apart = apart.groupBy(F.col("doc").alias("d")).agg(F.collect_set("at").alias("places"))
     around = texts.join(apart, F.col("doc") == F.col("d")).select("doc", "text", "places")
-    more, _ = _neighbours(stored(around.mapInPandas(windows, ROWS), "windows"))
-    matches = matches.union(more).withColumn("shift", F.col("other_at") - F.col("at"))
+    told_apart = stored(around.mapInPandas(windows, f"{ROWS}, first long"), "windows")
+    more, _ = _neighbours(told_apart)
+    matches = _at_all_places(matches, kept).union(_at_all_places(more, told_apart)).withColumn("shift", F.col("other_at") - F.col("at"))
     length = least_words - SPARSITY + 1
     line = Window.partitionBy("doc", "other", "shift").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(line) > length, F.lit(True)).cast("int")
@@ -157,7 +165,7 @@ def _neighbours(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
         if last is not None:
             yield _found("edge", last)
 
-    ordered = kept.select(*ORDER).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    ordered = kept.where(F.col("first") == SORTED).select(*ORDER).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     schema = f"kind string, {ROWS}, other long, other_at long"
     found = stored(ordered.mapInPandas(compare, schema), "neighbours")
     # Neighbours on both sides of a partition's edge: four suffixes a partition at most.
@@ -168,6 +176,15 @@ def _neighbours(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
             found.where("kind = 'apart'").select("doc", "at"))
 
 
+def _at_all_places(matches: DataFrame, kept: DataFrame) -> DataFrame:
+    """Matches, and the same for every later place of a sequence in either text, with the first place in the other."""
+    places = kept.where(F.col("first") != SORTED).select(F.col("doc").alias("d"), "first", F.col("at").alias("place"))
+    own = matches.join(places, (F.col("doc") == F.col("d")) & (F.col("at") == F.col("first")))
+    others = matches.join(places, (F.col("other") == F.col("d")) & (F.col("other_at") == F.col("first")))
+    return (matches.union(own.select("doc", "place", "other", "other_at"))
+            .union(others.select("doc", "at", "other", "place")))
+
+
 def _without_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """Sorted suffixes without those of repeated rows."""
     values = rows[ORDER].to_numpy(np.int64)
