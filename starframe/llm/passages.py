@@ -35,7 +35,7 @@ ROWS = "suffix long, around long, doc long, at long"
 #: In ``first``: this is the first place of its sequence in the text.
 SORTED = -1
 #: Words by which a match can grow at either end; a longer passage has more kept suffixes, whose matches are joined first.
-REACH = 32
+REACH = 40
 
 
 @cache
@@ -75,8 +75,8 @@ def _selected(hashed: Callable, n_words: int, least_words: int) -> np.ndarray:
     return grams.argmin(axis=1) + np.arange(len(grams))
 
 
-def kept_suffixes(text: str | None, least_words: int = 50) -> pd.DataFrame:
-    """Kept suffixes: word position ``at``, hashes of the shared words and of all that a window with them can hold."""
+def kept_suffixes(text: str | None, least_words: int = 50) -> np.ndarray:
+    """Kept suffixes: hashes of the shared words and of all that a window with them can hold, and their places."""
     words = _words(text)
     if len(words) < least_words:
         return _rows(*(np.empty(0, np.int64),) * 3)
@@ -86,7 +86,7 @@ def kept_suffixes(text: str | None, least_words: int = 50) -> pd.DataFrame:
     return _rows(kept, hashed(kept, kept + least_words - SPARSITY + 1), around)
 
 
-def windows_around(text: str, places: np.ndarray, least_words: int = 50) -> pd.DataFrame:
+def windows_around(text: str, places: np.ndarray, least_words: int = 50) -> np.ndarray:
     """All windows of ``least_words`` words whose kept suffix begins like one of those at ``places``."""
     words, shared = _words(text), least_words - SPARSITY + 1
     hashed = _hashing(words)
@@ -95,13 +95,13 @@ def windows_around(text: str, places: np.ndarray, least_words: int = 50) -> pd.D
     return _rows(at, hashed(at, at + least_words), np.zeros(len(at), np.int64))
 
 
-def _rows(at: np.ndarray, suffix: np.ndarray, around: np.ndarray) -> pd.DataFrame:
-    """One row per place; those that repeat an earlier place of the text name it in ``first`` and need no hashes."""
+def _rows(at: np.ndarray, suffix: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """The columns ``suffix, around, at, first``: places that repeat an earlier one of the text name it and need no hashes."""
     _, places, same = np.unique(around if around.any() else suffix, return_index=True, return_inverse=True)
     first = at[places[same]]
     again = first != at
-    return pd.DataFrame({"suffix": np.where(again, 0, suffix.view(np.int64)), "around": np.where(again, 0, around.view(np.int64)),
-                         "at": at, "first": np.where(again, first, SORTED)})
+    return np.stack((np.where(again, 0, suffix.view(np.int64)), np.where(again, 0, around.view(np.int64)), at,
+                     np.where(again, first, SORTED)))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -143,11 +143,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return _extended(joined, texts, least_words).withColumnRenamed("id", id_col)
 
 
-def _of_texts(batch: pd.DataFrame, found: list[Callable[[], pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+def _of_texts(batch: pd.DataFrame, found: list[Callable[[], np.ndarray]]) -> Iterator[pd.DataFrame]:
     """The rows found in each text of a batch, with its ``doc``, some hundred texts at a time."""
     for at in range(0, len(batch), 500):
         parts = [find() for find in found[at:at + 500]]
-        yield pd.concat(parts, ignore_index=True).assign(doc=np.repeat(batch["doc"].to_numpy()[at:at + 500], list(map(len, parts))))
+        suffix, around, place, first = np.concatenate(parts, axis=1)
+        doc = np.repeat(batch["doc"].to_numpy()[at:at + 500], [part.shape[1] for part in parts])
+        yield pd.DataFrame({"suffix": suffix, "around": around, "doc": doc, "at": place, "first": first})
 
 
 def _neighbours(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
