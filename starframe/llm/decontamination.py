@@ -1,11 +1,12 @@
 """Benchmark decontamination with a positional inverted index of the training texts.
 
 The index stores a posting (term, document, position) for every word that any
-benchmark item uses. Each window of an item is looked up by its rarest term,
-and the offset-adjusted postings of its next rarest term are intersected with
-the first before the more frequent terms are read at all. What survives is
-verified term by term, which also tells near matches, where most but not all
-words of a window stand in their places.
+benchmark item uses. Each window of an item is looked up by its rarest terms:
+two more than may be changed in a near match, so that two of them stand in
+their places wherever the window does. Their offset-adjusted postings are
+intersected before the more frequent terms are read at all. What survives is
+verified term by term, which tells exact matches from near ones, where most but
+not all words of a window stand in their places.
 """
 
 from __future__ import annotations
@@ -55,19 +56,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     postings = index.where("term is not null").select("term", "row", "position")
     frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
 
-    # The two rarest terms of every window; a window with a term that no document has can't occur.
-    spans = items.select("item", F.explode(starts).alias("start"), F.least(F.size(item), F.lit(window)).alias("length"))
+    # The rarest terms of every window, those that no document has included: they count as changed.
+    length = F.least(F.size(item), F.lit(window))
+    changed = F.greatest(length - near_words, F.lit(0))
+    spans = items.select("item", F.explode(starts).alias("start"), length.alias("length"), changed.alias("changed"))
     in_window = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("length"))
     term = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")
+    looked_up = F.least(F.col("changed") + 2, F.col("length"))
     rarest = (spans.join(item_terms, "item").where(in_window).join(frequency, "term", "left")
-              .groupBy("item", "start").agg(F.slice(F.array_sort(F.collect_list(term)), 1, 2).alias("t"))
-              .where(F.col("t")[0]["n"] > 0))
-    pairs = stored(rarest.select(
-        "item", F.col("t")[0]["at"].alias("at1"), F.col("t")[0]["term"].alias("term1"),
-        F.element_at("t", -1)["at"].alias("at2"), F.element_at("t", -1)["term"].alias("term2")).distinct(), "windows")
-    places = stored(_intersected(postings, pairs), "places")
-
-    # Verify whole items where both terms stand in place: runs of consecutive words, as long as a window.
+              .groupBy("item", "start", "changed", "length").agg(F.array_sort(F.collect_list(term)).alias("t"))
+              .select("item", (looked_up - F.col("changed")).alias("least"), F.explode(F.slice("t", F.lit(1), looked_up)).alias("t")))
+    wanted = stored(rarest.where("t.n > 0").select("item", "least", "t.at", "t.term").distinct(), "windows")
+    places = stored(_intersected(postings, wanted), "places")
+
+    # Verify whole items where enough terms stand in place: runs of consecutive words, as long as a window.
     expected = places.join(item_terms, "item").select(
         F.col("row").alias("r"), "item", "shift", "at", (F.col("shift") + F.col("at")).alias("p"),
         F.col("term").alias("t"))
@@ -97,14 +99,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items")))
 
 
-def _intersected(postings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Where both terms of a window stand in place: ``row, item, shift``, shift being the item's first word."""
-    first = postings.join(pairs.withColumnRenamed("term1", "term"), "term").select(
-        F.col("row").alias("r"), "item", (F.col("position") - F.col("at1")).alias("shift"), "at2", "term2").distinct()
-    second = postings.join(pairs.select(F.col("term2").alias("term")).distinct(), "term", "left_semi")
-    return (first.join(second, (F.col("r") == F.col("row")) & (F.col("term2") == F.col("term"))
-                       & (F.col("shift") + F.col("at2") == F.col("position")))
-            .select("row", "item", "shift").distinct())
+def _intersected(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where ``least`` wanted terms of an item stand in place: ``row, item, shift``, shift being the item's first word."""
+    return (postings.join(wanted, "term").groupBy("row", "item", (F.col("position") - F.col("at")).alias("shift"))
+            .agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("row", "item", "shift"))
 
 
 def _index(docs: DataFrame, vocabulary: DataFrame, id_col: str, text_col: str) -> DataFrame:
