@@ -5,7 +5,8 @@ that carries much text and punctuation per node is prose, a menu's path is
 not. The ratios are smoothed over neighbouring nodes, fused, and compared with
 their mean; the closest element around all nodes above it is the article,
 whose blocks are returned in full, short ones included. Elements that by
-name, role or class hold no article text are left out before that.
+name, role or class hold no article text are left out before that, unless the
+article itself stands in them: layouts name wrappers after what is beside it.
 """
 
 from __future__ import annotations
@@ -30,14 +31,16 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "br", "caption",
           "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody",
           "td", "tfoot", "th", "thead", "tr", "ul"}
 #: Elements that hold no article text.
-FURNITURE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "script", "select",
+FURNITURE = {"aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "script", "select",
              "style", "svg", "template", "textarea", "title"}
-#: The same by role, id or class; names are compared in parts, so that "ad-top" counts and "headline" doesn't.
+#: Forms hold none either, nor do elements with these roles, ids or classes, unless they wrap the article; names are compared in parts, so that "ad-top" counts and "headline" doesn't.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead",
                    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
                    "related", "replies", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                    "toolbar", "widget"}
+#: Of these, the ones that can hold more text than the article.
+READERS_NAMES = {"comment", "comments", "disqus", "related", "replies"}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: A start tag that closes an open element of the same kind.
 CLOSES_OWN = {"li", "option", "td", "th", "tr", "dd", "dt"}
@@ -71,6 +74,7 @@ def main_text_column(page: Column) -> Column:
 def _text_nodes(page: str) -> list[tuple[tuple[int, ...], str, int, str]]:
     """Text outside furniture: (ids of the open elements, their tags, block number, text)."""
     nodes, tags, ids, at, block, next_id, hidden_at = [], [], [], 0, 0, 1, None
+    doubtful: dict[int, set[str]] = {}
 
     def text(until: int) -> None:
         if until > at and hidden_at is None:
@@ -106,22 +110,58 @@ def _text_nodes(page: str) -> list[tuple[tuple[int, ...], str, int, str]]:
             close(len(tags) - 1 - tags[::-1].index("p"))
         elif tag in CLOSES_OWN and tags and tags[-1] == tag:
             close(len(tags) - 1)
-        if hidden_at is None and _is_furniture(tag, found["attrs"], tags):
-            hidden_at = len(tags)
+        if hidden_at is None:
+            if _is_furniture(tag, tags):
+                hidden_at = len(tags)
+            elif tag in ("article", "main", "h1"):
+                for outer in doubtful.keys() & set(ids):
+                    doubtful[outer].add(tag)
+            elif names := _furniture_names(tag, found["attrs"]):
+                doubtful[next_id] = {"readers"} if names & READERS_NAMES else set()
         tags.append(tag)
         ids.append(next_id)
         next_id += 1
     text(len(page))
-    return nodes
-
-
-def _is_furniture(tag: str, attributes: str, above: list[str]) -> bool:
-    if tag in ("html", "body", "main", "article"):
-        return False
-    if tag in FURNITURE or tag == "header" and not {"article", "main"} & set(above):
-        return True
-    return any(part in FURNITURE_NAMES for names in NAMES.findall(attributes)
-               for part in re.split(r"[^a-z0-9]+", names.lower()))
+    return _without_furniture(nodes, doubtful) if doubtful else nodes
+
+
+def _is_furniture(tag: str, above: list[str]) -> bool:
+    return tag in FURNITURE or tag == "header" and not {"article", "main"} & set(above)
+
+
+def _furniture_names(tag: str, attributes: str) -> set[str]:
+    """What speaks against an element that may still wrap the article."""
+    if tag in ("html", "body"):
+        return set()
+    parts = {part for names in NAMES.findall(attributes) for part in re.split(r"[^a-z0-9]+", names.lower())}
+    return parts & FURNITURE_NAMES | ({tag} & {"form"})
+
+
+def _without_furniture(nodes: list[tuple[tuple[int, ...], str, int, str]],
+                       doubtful: dict[int, set[str]]) -> list[tuple[tuple[int, ...], str, int, str]]:
+    """Text outside the doubtful elements (with what they hold), and inside those that wrap the article.
+
+    An element wraps it if it holds <main>, or else most of the text or a titled
+    <article> while no article stands outside. Readers' comments and related
+    pages are often longer than the article, so there a title is needed too.
+    """
+    hidden = {i for i, holds in doubtful.items() if "readers" in holds and not holds & {"main", "h1"}}
+    nodes = [node for node in nodes if hidden.isdisjoint(node[0])]
+    sizes, inside_article = dict.fromkeys(doubtful, 0), set()
+    total, article_outside = 0, False
+    for path, where, _, text in nodes:
+        size, in_article = len(text.strip()), not {"article", "main"}.isdisjoint(where.split("/"))
+        total += size
+        around = [i for i in path if i in sizes]
+        for i in around:
+            sizes[i] += size
+            if not {"article", "main"}.isdisjoint(where.split("/")[:path.index(i)]):
+                inside_article.add(i)
+        article_outside |= in_article and size > 0 and not around
+    hidden = {i for i, holds in doubtful.items() if not (
+        "main" in holds or 2 * sizes[i] > total and (i in inside_article or not article_outside)
+        or {"article", "h1"} <= holds and not article_outside)}
+    return [node for node in nodes if hidden.isdisjoint(node[0])]
 
 
 def _article(nodes: list[tuple[tuple[int, ...], str, int, str]]) -> tuple[int, ...]:
