@@ -19,7 +19,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "issued": (r"(?:gh[opsru]_|glpat-|sk-|xox[abprs]-)[A-Za-z0-9_-]{20,}", 0, 20),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]+?-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 
