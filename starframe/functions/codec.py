@@ -4,6 +4,9 @@ Payloads are UTF-8 JSON objects, one star per message. Missing numbers may be
 the bare token NaN, which Spark's JSON reader accepts. The star key is decoded
 as an exact decimal so that a 64-bit key survives, and so that a key written in
 floating notation (``5.115808076694554e+16``) becomes the integer it spells.
+
+Each payload is parsed once, whatever a job needs of it: the parsed fields
+leave a generator, which the optimizer doesn't copy into the columns built on it.
 """
 
 from __future__ import annotations
@@ -13,57 +16,55 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starframe.functions.cleaning import nan_to_null
-from starframe.schema import MEASURES
-
-# Exact decimal wide enough for any 64-bit key with a fraction part to test.
-KEY_DECIMAL = T.DecimalType(38, 18)
-
-DECODE_SCHEMA = T.StructType(
-    [T.StructField("source_id", KEY_DECIMAL)] + [T.StructField(c, T.DoubleType()) for c in MEASURES])
-
-# Parsing the key a second time as a double tells a JSON number from a quoted string.
-KEY_NUMBER_SCHEMA = T.StructType([T.StructField("source_id", T.DoubleType())])
-
-
-def exact_integer_key(dec_key: Column, number_key: Column) -> Column:
-    """The key as a long when it is a JSON number with an integer value, else NULL."""
-    return F.when(number_key.isNotNull() & (dec_key == F.floor(dec_key)),
-                  dec_key.cast(T.DecimalType(38, 0)).try_cast(T.LongType()))
-
-
-def is_one_object(text: Column) -> Column:
-    """Whether a payload is exactly one JSON object; false for null.
-
-    Spark's parser stops after the first value, so the payload is read as the
-    only element of an array, where anything before or after it is an error.
-    """
-    schema = T.StructType([T.StructField("one", T.ArrayType(T.StructType([T.StructField("source_id", T.StringType())]))),
-                           T.StructField("_corrupt", T.StringType())])
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
-    read = F.from_json(F.concat(F.lit('{"one":['), text, F.lit("]}")), schema, options)
-    one = read.getField("one")
-    return F.coalesce(read.getField("_corrupt").isNull() & (F.size(one) == 1) & one.getItem(0).isNotNull()
-                      & F.regexp_like(text, F.lit(r"(?s)\A\s*\{.*\}\s*\z")), F.lit(False))
-
-
-def decode_star(value: Column) -> Column:
-    """Binary or string payload -> struct of source_id and the nine measures.
-
-    Unknown fields are ignored; a measure that is absent, null, NaN or not a
-    JSON number is NULL; a payload that is not one JSON object gives all NULLs.
+from starframe.schema import MEASURES, MESSAGE_NUMBER_FIELDS
+
+# A last field with the payload's own hash: read back only if the parser took the payload whole.
+_END, _CORRUPT = "_end", "_corrupt_record"
+_PARSED = T.StructType([T.StructField("source_id", T.StringType())]
+                       + [T.StructField(c, T.DoubleType()) for c in MESSAGE_NUMBER_FIELDS]
+                       + [T.StructField(_END, T.LongType()), T.StructField(_CORRUPT, T.StringType())])
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+
+# The parser reads some quoted strings, such as "NaN", as numbers; a letter more and none is.
+_QUOTED = rf'("(?:source_id|{"|".join(MESSAGE_NUMBER_FIELDS)})"\s*:\s*")'
+# A key that is a JSON number is read as text, which keeps all its digits.
+_KEY_NUMBER = r'("source_id"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}])'
+
+
+def decoded_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """The named extra columns, ``status`` and the star columns of every payload.
+
+    ``status`` is the first problem, or 'ok': null_value, empty (blank),
+    bad_json (not UTF-8 or not exactly one JSON object; bare NaN is a number),
+    no_source_id (absent, null, or not an integer JSON number), bad_field (a
+    numeric field holding a non-number). Unknown fields don't matter. A key
+    beyond 64 bits is NULL, and so is a measure that is absent, null, NaN or
+    not a JSON number. What is not one JSON object gives only NULLs.
     """
-    text = F.when(is_one_object(value.cast("string")), value.cast("string"))
-    parsed = F.from_json(text, DECODE_SCHEMA)
-    key_number = F.from_json(text, KEY_NUMBER_SCHEMA).getField("source_id")
-    fields = [exact_integer_key(parsed.getField("source_id"), key_number).alias("source_id")]
-    fields += [nan_to_null(parsed.getField(c)).alias(c) for c in MEASURES]
-    return F.struct(*fields)
+    value = F.col(value_col)
+    text = value.cast("string")
+    ended = F.regexp_replace(text, F.lit(r"\}[ \t\r\n]*\z"),
+                             F.concat(F.lit(f',"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}")))
+    ended = F.regexp_replace(F.regexp_replace(ended, _QUOTED, "$1x"), _KEY_NUMBER, '$1"$2"')
+    parsed = df.select(*(keep or []), value.alias("_value"), F.inline(F.array(F.from_json(ended, _PARSED, _OPTIONS))))
+
+    text = F.col("_value").cast("string")
+    whole = F.coalesce((F.col(_END) == F.xxhash64(text)) & F.is_valid_utf8(F.col("_value").cast("binary")), F.lit(False))
+    exact = F.col("source_id").try_cast(T.DecimalType(38, 18))
+    integer = F.coalesce(exact == F.floor(exact), F.col("source_id").try_cast("double").isNotNull())
+    status = (F.when(F.col("_value").isNull(), "null_value")
+              .when(F.regexp_like(text, F.lit(r"\A\s*\z")), "empty")
+              .when(F.regexp_like(text, F.lit(r"\A\s*\{\s*\}\s*\z")), "no_source_id")
+              .when(~whole, "bad_json").when(~integer, "no_source_id")
+              .when(F.col(_CORRUPT).isNotNull(), "bad_field").otherwise("ok"))
+    key = F.when(whole & (exact == F.floor(exact)), exact.cast(T.DecimalType(38, 0)).try_cast("long"))
+    return parsed.select(*(keep or []), status.alias("status"), key.alias("source_id"),
+                         *(F.when(whole, nan_to_null(F.col(c))).alias(c) for c in MEASURES))
 
 
 def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Flatten decoded payloads into star columns, keeping the named extra columns."""
-    star = decode_star(F.col(value_col)).alias("_star")
-    return df.select(*(keep or []), star).select(*(keep or []), "_star.*")
+    """The star columns of every payload and the named extra columns; see ``decoded_messages``."""
+    return decoded_messages(df, value_col, keep).drop("status")
 
 
 def json_message(df: DataFrame, columns: list[str]) -> Column:

@@ -57,6 +57,15 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic split while it streams: cleaned stars and quarantined records, read back from their two tables."""
+    work = new_work_dir(spark, "stream-quarantine")
+    records = streams.topic_stream_source(spark, topic_source(tables_dir))
+    streams.stream_quarantine(records, f"{work}/accepted", f"{work}/quarantine", f"{work}/checkpoint")
+    both = spark.read.parquet(f"{work}/accepted").unionByName(spark.read.parquet(f"{work}/quarantine"), allowMissingColumns=True)
+    return both.select("partition", "offset", "timestamp", "status", "value", *streams.CLEANED_COLUMNS)
+
+
 def stream_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned stream filled with statistics fitted once on the cleaned archive."""
     fill = fit_catalog_fill(cleaned_archive(spark, tables_dir))

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.functions.codec import decode_messages
+from starframe.functions.codec import decoded_messages
 from starframe.functions.derive import geojson_point
 from starframe.operators.clean import clean_catalog
-from starframe.operators.topic import message_status
 from starframe.schema import MEASURES
 
 RECORD = ["timestamp", "partition", "offset"]
@@ -24,8 +23,8 @@ COLUMNS = ["source_id", *MEASURES, "location", *RECORD, "processed_at"]
 
 def star_rows(records: DataFrame) -> DataFrame:
     """Cleaned catalog rows of the usable records; those without a readable key are left out."""
-    usable = records.where(message_status(F.col("value")) == "ok")
-    stars = clean_catalog(decode_messages(usable, "value", keep=RECORD)).where(F.col("source_id").isNotNull())
+    usable = decoded_messages(records, keep=RECORD).where((F.col("status") == "ok") & F.col("source_id").isNotNull())
+    stars = clean_catalog(usable)
     return stars.withColumns({"location": geojson_point(F.col("ra"), F.col("dec")),
                               "processed_at": F.current_timestamp()}).select(*COLUMNS)
 

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starframe.functions.codec import decode_messages
+from starframe.functions.codec import decode_messages, decoded_messages
 from starframe.operators.clean import clean_catalog
 from starframe.operators.dashboard import KPI_MEASURES, with_velocity
 from starframe.operators.impute import CatalogFill, apply_catalog_fill
-from starframe.operators.topic import message_status
 from starframe.schema import MEASURES
 
 TOPIC_SCHEMA = T.StructType([
@@ -65,12 +64,24 @@ def decode_and_clean(records: DataFrame, strict: bool = False, at=None) -> DataF
     ``processed_at`` is ``current_timestamp()``, which Spark fixes once per
     micro-batch (or once per batch query), or the given instant ``at``.
     """
-    stars = decode_messages(records, "value")
-    cleaned = clean_catalog(stars, strict=strict)
+    cleaned = clean_catalog(decode_messages(records), strict=strict)
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return cleaned.withColumn("processed_at", stamp).select(*CLEANED_COLUMNS)
 
 
+def accepted_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records into cleaned star rows and rejects, each with its place in the topic and its status.
+
+    Every record is in exactly one of the two: accepted rows carry the star's
+    columns, rejected ones the record's unchanged ``value``.
+    """
+    place = ["partition", "offset", "timestamp"]
+    decoded = decoded_messages(records, keep=[*place, "value"]).withColumn("processed_at", F.current_timestamp())
+    accepted = clean_catalog(decoded.where(F.col("status") == "ok"))
+    return (accepted.select(*place, "status", *CLEANED_COLUMNS),
+            decoded.where(F.col("status") != "ok").select(*place, "status", "value", "processed_at"))
+
+
 def stream_clean(spark: SparkSession, source: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,23 +122,48 @@ def stream_fan_out(spark: SparkSession, source: str, sinks: dict[str, tuple[str,
     cuts its own batches. Returns the queries. With ``available_now`` it first
     waits until every one of them has processed all input, however long that
     takes, and raises the error of one that fails after stopping the others;
-    without it the queries run on and the caller decides how long to wait.
+    without it the queries run on, for the caller to wait with ``await_queries``.
     """
     queries = []
     for sink_fmt, (path, checkpoint) in sinks.items():
         stream = stream_clean(spark, source, fmt, options)
         queries.append(start_file_sink(stream, path, checkpoint, sink_fmt, available_now=available_now))
     if available_now:
-        try:
-            for q in queries:
-                q.awaitTermination()
-        finally:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
+        await_queries(queries)
     return queries
 
 
+def await_queries(queries: list, until_first: bool = False) -> None:
+    """Wait until all queries have ended, or, with ``until_first``, until any one has.
+
+    All are watched at once: as soon as one fails, the others are stopped and
+    its error is raised. None runs on afterwards.
+    """
+    running = list(queries)
+    try:
+        while running:
+            still = [q for q in running if not q.awaitTermination(0.2)]
+            if until_first and len(still) < len(running):
+                break
+            running = still
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
+def stream_quarantine(records: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str) -> None:
+    """Split the stream ``records`` into two tables while it runs, for all input available now.
+
+    Cleaned star rows go to one table and rejected records, with the reason, to
+    another. Each table is a query of its own with its own checkpoint, so a
+    restart loses and repeats nothing in either.
+    """
+    sides = zip(accepted_and_rejected(records), (accepted_path, quarantine_path), ("accepted", "rejected"))
+    await_queries([start_file_sink(rows, path, f"{checkpoint.rstrip('/')}/{side}", available_now=True)
+                   for rows, path, side in sides])
+
+
 def read_cleaned_sink(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The committed rows of a cleaned sink folder, with the cleaned schema."""
     schema = T.StructType([T.StructField("source_id", T.LongType())]
@@ -170,9 +206,8 @@ def running_ingest_rate(records: DataFrame) -> DataFrame:
     There is no watermark: a record counts in its own minute however late it
     arrives. The state is one row per minute.
     """
-    seconds = F.unix_seconds("timestamp")
-    ok = message_status(F.col("value")) == "ok"
-    return (records.groupBy(F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(60))).alias("minute"))
+    seconds, ok = F.unix_seconds("timestamp"), F.col("status") == "ok"
+    return (decoded_messages(records, keep=["timestamp"]).groupBy(F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(60))).alias("minute"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")))
 
 

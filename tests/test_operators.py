@@ -270,3 +270,25 @@ def test_cluster_filter_selections(spark):
     assert keys([]) == []
     assert keys([0, 1, -1]) == [1, 2, 3]
     assert keys([7]) == []
+
+
+def test_text_that_closes_what_surrounds_it_is_no_object(spark):
+    """Made up for the test: brackets that fit something around the payload, and odd values in unknown fields."""
+    payloads = [('{"source_id":1}]}', "bad_json"), ('{"source_id":1},"x":{"a":1}', "bad_json"), ('[{"source_id":1}', "bad_json"),
+                ('[{"source_id":1}]', "bad_json"), ('{"source_id":1,}', "bad_json"), ('{"source_id":01}', "bad_json"),
+                ('{"source_id":1,"s":"x}', "bad_json"), ("{ }", "no_source_id"), ('{"source_id":"5"}', "no_source_id"),
+                ('{"source_id":{"source_id":5}}', "no_source_id"), ('{"source_id":1,"extra":{"ra":"x"}}', "ok"),
+                ('{"source_id":1,"note":"\\"ra\\":\\"x\\" }"}', "ok"), ('{"source_id":1e30}', "ok"), ('{"source_id":1,"ruwe":[1]}', "bad_field"),
+                ('{"source_id":1,"ra":NaN,"dec":null}', "ok"), ('{"source_id":1,"ra":""}', "bad_field")]
+    df = spark.createDataFrame([(0, i, bytearray(p.encode())) for i, (p, _) in enumerate(payloads)] + [(0, 99, bytearray(b'{"a":"\xff"}'))],
+                               "partition int, offset long, value binary")
+    got = {r["offset"]: r["status"] for r in message_validation(df).collect()}
+    assert got == {i: status for i, (_, status) in enumerate(payloads)} | {99: "bad_json"}
+    keys = {r["offset"]: r["source_id"] for r in decode_messages(df, keep=["offset"]).collect()}
+    assert keys == {i: 1 if status in ("ok", "bad_field") and "e30" not in p else None for i, (p, status) in enumerate(payloads)} | {99: None}
+
+
+def test_each_payload_is_parsed_once(spark):
+    df = spark.createDataFrame([(bytearray(b"{}"),)], "value binary")
+    plan = decode_messages(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from starframe.operators.extract import extract_progress, incremental_extract, legacy_extract, one_shot_extract, read_cursors, smallest_by_key
 from starframe.plans import serving, topic_jobs
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS
@@ -56,6 +59,40 @@ def test_ingest_rate_covers_the_whole_topic(spark, tables_dir):
     assert rate.messages.sum() == topic_messages(spark, tables_dir).count() and rate.accepted.sum() == statuses["ok"]
 
 
+def test_quarantine_splits_the_stream_and_resumes(spark):
+    work = new_work_dir(spark, "quarantine-test")
+    rows = [record(1, 0, 7, 370.0), record(2, 0, b"{"), (*record(3, 0, b"")[:5], None), record(4, 0, b""), record(5, 0, b'{"source_id": 1e30}')]
+
+    def deliver(*records):
+        spark.createDataFrame(records, streams.TOPIC_SCHEMA).write.mode("append").parquet(f"{work}/topic")
+        streams.stream_quarantine(streams.topic_stream_source(spark, f"{work}/topic"), f"{work}/accepted", f"{work}/rejected",
+                                  f"{work}/checkpoint")
+        return ([(r.offset, r.source_id, r.ra) for r in spark.read.parquet(f"{work}/accepted").orderBy("offset").collect()],
+                [(r.offset, r.status, r.value) for r in spark.read.parquet(f"{work}/rejected").orderBy("offset").collect()])
+
+    assert deliver(*rows[:2]) == ([(1, 7, 360.0)], [(2, "bad_json", b"{")])
+    assert deliver(*rows[2:]) == ([(1, 7, 360.0), (5, None, None)],
+                                  [(2, "bad_json", b"{"), (3, "null_value", None), (4, "empty", b"")])
+
+
+def test_failing_sink_stops_the_others_at_once(spark, tmp_path):
+    """The second query fails while the first waits for input that never ends."""
+    endless = spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/a").start()
+    failing = (spark.readStream.format("rate").load().selectExpr("raise_error('made up for the test') AS e")
+               .writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/b").start())
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        streams.await_queries([endless, failing])
+    assert not endless.isActive
+
+
+def test_waiting_ends_with_the_first_query(spark, tmp_path):
+    endless = spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/a").start()
+    short = (spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/b")
+             .trigger(availableNow=True).start())
+    streams.await_queries([endless, short], until_first=True)
+    assert not endless.isActive
+
+
 def test_progress_of_extract_runs(spark):
     archive = spark.createDataFrame(
         [(k, *([1.0] * 9), 1.0, "x") if k % 5 else (k, *([None] * 9), 1.0, "x") for k in range(1, 31)],
