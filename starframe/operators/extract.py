@@ -1,12 +1,12 @@
 """Publishing archive rows to the topic: keyset-paged incremental extract and one-shot extracts.
 
 The incremental extract keeps a key cursor: each run publishes the complete
-rows above the saved cursor in ascending key order, numbered into pages of
-``page_size``, and then saves the largest key published as the new cursor.
-Page numbers come from one distributed ranking of the rows above the cursor,
-so a run costs one scan and one range shuffle however many pages it holds;
-the messages of a run are committed by one write job before the cursor moves,
-so a stopped run publishes nothing twice when rerun.
+rows above the saved cursor in ascending key order, in pages of ``page_size``,
+and saves the largest key published after every page. The rows above the
+cursor are ranked and stored once a run, so a page then costs what it holds:
+only the one or two files it lies in are read again. A run that is stopped
+anywhere goes on at the next page, and a page it had published without saving
+the cursor is completed, not sent twice.
 
 The cursor lives beside the published messages as a small append-only table
 with one row per page: its rows, the key it ended at and the run that
@@ -17,7 +17,6 @@ run did.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from starframe.operators.lookups import complete_rows
 from starframe.operators.ranking import global_row_number
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS, LEGACY_COMPLETE_REQUIRED
 from starframe.session import stored
+from starframe.sources.sinks import publish_once, publish_to_topic
+from starframe.sources.tables import table_or_empty
 
 CURSOR_COLUMNS = "seq long, run int, start_cursor long, cursor long, next_page int, rows long"
 
@@ -72,12 +73,12 @@ def legacy_extract(legacy: DataFrame, n: int = 100_000) -> DataFrame:
 
 def read_cursors(spark: SparkSession, target: str) -> DataFrame:
     """The cursor table of an extract into ``target``; empty before its first run."""
-    try:
-        return spark.read.schema(CURSOR_COLUMNS).parquet(f"{target.rstrip('/')}/cursor")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], CURSOR_COLUMNS)
+    return table_or_empty(spark, f"{target.rstrip('/')}/cursor", CURSOR_COLUMNS)
+
+
+def save_cursor(spark: SparkSession, target: str, row: tuple) -> None:
+    """Add one row to the cursor table of ``target``."""
+    spark.createDataFrame([row], CURSOR_COLUMNS).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/cursor")
 
 
 def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int = 0) -> DataFrame:
@@ -91,35 +92,37 @@ def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int =
 
 def incremental_extract(spark: SparkSession, archive: DataFrame, target: str, page_size: int = 10_000,
                         start: int = 0, max_pages: int | None = None) -> DataFrame:
-    """Publish every complete row above the saved cursor and advance the cursor.
+    """Publish every complete row above the saved cursor, page by page, saving the cursor after each.
 
-    Messages go to ``<target>/messages`` as JSON lines, one folder per page;
-    the cursor table is ``<target>/cursor``. An empty run leaves the cursor as
-    it is. A run stops after ``max_pages`` pages, if given, and the next one
-    goes on from there. Returns this run's (page, source_id, message) rows as
-    written.
+    Messages go to the topic folder ``<target>/messages``, the cursor table is
+    ``<target>/cursor``. An empty run leaves the cursor as it is. A run stops
+    after ``max_pages`` pages, if given, and the next one goes on from there.
+    Returns this run's (page, source_id, message) rows as written.
     """
+    messages = f"{target.rstrip('/')}/messages"
     last = read_cursors(spark, target).orderBy(F.desc("seq")).first()
     seq, run, cursor, first_page = (last.seq + 1, last.run + 1, last.cursor, last.next_page) if last else (0, 1, int(start), 0)
     paged = paged_rows(archive, cursor, page_size, first_page)
     if max_pages is not None:
         paged = paged.where(F.col("page") < first_page + max_pages)
-    paged = stored(paged, "pages")
-    run_path = f"{target.rstrip('/')}/messages/after={cursor}"
-    pages = paged.groupBy("page").agg(F.max("source_id").alias("cursor"), F.count("*").alias("rows")).select(
-        (F.col("page") + F.lit(seq - first_page)).cast("long").alias("seq"), F.lit(run).alias("run"),
-        F.lit(cursor).cast("long").alias("start_cursor"), "cursor", (F.col("page") + 1).alias("next_page"), "rows")
-    empty = paged.isEmpty()
-    if empty:
-        pages = spark.createDataFrame([(seq, run, cursor, cursor, first_page, 0)], CURSOR_COLUMNS)
-    else:
-        paged.select("page", json_message(paged, ARCHIVE_COLUMNS).alias("value")).write.mode("overwrite") \
-            .partitionBy("page").text(run_path)
-    # A run that stops before this is published again from the same cursor.
-    pages.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/cursor")
-    if empty:
-        return spark.createDataFrame([], "page int, source_id long, message string")
-    return read_published(spark, run_path)
+    paged = stored(paged.select("page", "source_id", json_message(paged, ARCHIVE_COLUMNS).cast("binary").alias("value")), "pages")
+    pages = paged.groupBy("page").agg(F.min("source_id").alias("low"), F.max("source_id").alias("high"), F.count("*").alias("rows"),
+                                      F.collect_set("_metadata.file_path").alias("files"))
+    # A run that was stopped between a page and its cursor leaves messages above the cursor.
+    sent = read_published(spark, messages).agg(F.max("source_id")).first()[0]
+    begin = cursor
+    for page in pages.orderBy("page").toLocalIterator():
+        rows = spark.read.schema(paged.schema).parquet(*page.files).where(F.col("page") == page.page)
+        if sent is not None and page.low <= sent:
+            publish_once(rows, messages, "source_id", F.col("source_id") > cursor)
+        else:
+            publish_to_topic(rows, messages, "parquet")
+        cursor = page.high
+        save_cursor(spark, target, (seq, run, begin, cursor, page.page + 1, page.rows))
+        seq += 1
+    if cursor == begin:
+        save_cursor(spark, target, (seq, run, begin, begin, first_page, 0))
+    return read_published(spark, messages).where((F.col("source_id") > begin) & (F.col("source_id") <= cursor))
 
 
 def extract_progress(archive: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -141,8 +144,6 @@ def extract_progress(archive: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """(page, source_id, message) of messages published as JSON lines in page folders."""
-    back = spark.read.text(path)
-    key = F.get_json_object("value", "$.source_id").cast("long")
-    return back.select(F.col("page").cast("int").alias("page"), key.alias("source_id"),
-                       F.col("value").alias("message"))
+    """(page, source_id, message) of the messages an incremental extract published; none before its first page."""
+    back = table_or_empty(spark, path, "page int, source_id long, value binary")
+    return back.select("page", "source_id", F.col("value").cast("string").alias("message"))

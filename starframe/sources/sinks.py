@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starframe.functions.derive import epoch_seconds, geojson_point, point_coordinate
 from starframe.schema import MEASURES, PREDICTION_COLUMNS, PREDICTION_SCHEMA
 from starframe.session import local_path
+from starframe.sources.tables import table_or_empty
 from starframe.streaming.topic import read_cleaned_sink
 
 CATALOG_COLUMNS = ["source_id", *MEASURES, "processed_at", "location"]
@@ -180,12 +181,29 @@ def publish_to_topic(messages: DataFrame, target: str, fmt: str = "text",
                      options: dict[str, str] | None = None) -> None:
     """Send one message per row of a ``value`` column: to a broker topic or a topic folder.
 
-    ``fmt="kafka"`` writes to the broker topic ``target``; otherwise the
-    messages are appended as text files (one JSON object per line) to the
-    folder ``target``, one file per task.
+    ``fmt="kafka"`` writes to the broker topic ``target``; ``"text"`` appends
+    the messages to the folder ``target``, one JSON object per line; any other
+    file format keeps the columns beside ``value`` too. A write that is cut
+    short and repeated can send a message twice; see ``publish_once``.
     """
     if fmt == "kafka":
         (messages.select("value").write.format("kafka").options(**(options or {}))
          .option("topic", target).save())
     else:
-        messages.select("value").write.mode("append").format(fmt).options(**(options or {})).save(target)
+        rows = messages.select("value") if fmt == "text" else messages
+        rows.write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+
+def publish_once(messages: DataFrame, target: str, id_col: str, among: Column | None = None) -> None:
+    """Add those messages to a Parquet topic folder whose id it doesn't hold yet.
+
+    However often a publication is stopped and repeated, each id is in the
+    folder once. ``among`` is a filter on stored columns that all earlier
+    copies meet, so that only their files are searched. Of rows with one id,
+    any one is sent; rows without an id are refused.
+    """
+    known = table_or_empty(messages.sparkSession, target, messages.schema)
+    known = (known if among is None else known.where(among)).select(id_col)
+    checked = F.coalesce(F.col(id_col), F.raise_error(F.lit(f"a message has no {id_col}")).cast(messages.schema[id_col].dataType))
+    fresh = messages.withColumn(id_col, checked).dropDuplicates([id_col]).join(known, id_col, "left_anti")
+    publish_to_topic(fresh.select(*messages.columns), target, "parquet")

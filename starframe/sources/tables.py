@@ -7,6 +7,7 @@ chunks, and filters on stored columns reach the scan as pushed filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet table that may not have been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def catalog_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
                  fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """An exported catalog with the archive's 12 columns (or another column list)."""

@@ -8,10 +8,13 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starframe.operators.extract import extract_progress, incremental_extract, legacy_extract, one_shot_extract, read_cursors, smallest_by_key
+from starframe.operators import extract
+from starframe.operators.extract import (extract_progress, incremental_extract, legacy_extract, one_shot_extract, read_cursors,
+                                         read_published, smallest_by_key)
 from starframe.plans import serving, topic_jobs
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS
 from starframe.session import new_work_dir
+from starframe.sources.sinks import publish_once, publish_to_topic
 from starframe.sources.tables import archive_sources, topic_messages
 from starframe.streaming import refresh
 from starframe.streaming import topic as streams
@@ -103,7 +106,50 @@ def test_progress_of_extract_runs(spark):
     for _ in range(2):
         assert sorted(map(tuple, extract_progress(archive, read_cursors(spark, target)).collect())) == want
     assert published == [10, 14, 0]
-    assert sorted(r.page for r in spark.read.text(f"{target}/messages").select("page").distinct().collect()) == [0, 1, 2]
+    assert sorted(r.page for r in read_published(spark, f"{target}/messages").select("page").distinct().collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("published", [True, False])
+def test_stopped_extract_goes_on_at_the_next_page(spark, monkeypatch, published):
+    """The run stops in its third page, before or after the page's messages are written."""
+    archive = spark.createDataFrame([(k, *([1.0] * 9), 1.0, "x") for k in range(1, 46)],
+                                    "source_id long, " + ", ".join(f"{c} double" for c in ARCHIVE_COLUMNS[1:-1]) + ", phot_variable_flag string")
+    target, step = new_work_dir(spark, "stopped-test"), "save_cursor" if published else "publish_to_topic"
+    original, calls = getattr(extract, step), []
+
+    def stops_at_third(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise InterruptedError
+        original(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(extract, step, stops_at_third)
+        incremental_extract(spark, archive, target, page_size=10)
+    assert read_cursors(spark, target).agg({"cursor": "max"}).first()[0] == 20
+    # Another page size moves the bounds of the page that was already out.
+    again = incremental_extract(spark, archive, target, page_size=7).collect()
+    assert sorted(r.source_id for r in again) == list(range(21, 46))
+    everything = read_published(spark, f"{target}/messages").collect()
+    assert sorted(r.source_id for r in everything) == list(range(1, 46))
+    assert all(json.loads(r.message)["source_id"] == r.source_id for r in everything)
+
+
+def test_repeated_publication_leaves_each_message_once(spark):
+    target = f"{new_work_dir(spark, 'publish-test')}/topic"
+    messages = spark.createDataFrame([(k, bytearray(f"m{k}".encode())) for k in (1, 2, 2, 3)], "id long, value binary")
+    publish_to_topic(messages.where("id = 2").limit(1), target, "parquet")
+    for _ in range(2):
+        publish_once(messages, target, "id")
+        assert sorted((r.id, bytes(r.value)) for r in spark.read.parquet(target).collect()) == [(1, b"m1"), (2, b"m2"), (3, b"m3")]
+    with pytest.raises(Exception, match="a message has no id"):
+        publish_once(messages.selectExpr("CAST(NULL AS long) AS id", "value"), target, "id")
+
+
+def test_published_text_is_one_message_a_line(spark):
+    target = f"{new_work_dir(spark, 'publish-text')}/topic"
+    publish_to_topic(spark.createDataFrame([(1, "a"), (2, "b")], "id long, value string"), target)
+    assert sorted(r.value for r in spark.read.text(target).collect()) == ["a", "b"]
 
 
 def test_smallest_keys(spark):
