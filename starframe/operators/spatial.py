@@ -5,19 +5,23 @@ grid cell of side ``eps``; one side of the join is exploded to the 3x3 block
 of cells around it, the join is an equi-join on the cell, and the exact
 planar distance filters the candidates. Stars at an identical position are
 first collapsed into one weighted position, so a dense field of repeated
-positions costs its distinct positions, not its rows. A hot cell becomes a
-skewed join partition, which AQE's skew-join handling splits.
+positions costs its distinct positions, not its rows. Counting neighbours needs
+no pairs: nested cells add up what lies within reach as a whole.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starframe.functions.derive import angular_separation, angular_separation_cols
 from starframe.operators.ranking import global_row_number
+from starframe.session import stored
+
+# Cells of the neighbour counts are halved at most so often: then about a million positions share one cell of side eps.
+MOST_HALVINGS = 8
 
 
 def distinct_positions(stars: DataFrame, key: str = "source_id") -> DataFrame:
@@ -62,23 +66,93 @@ def neighbour_pairs(positions: DataFrame, eps: float = 0.1) -> DataFrame:
             .select("pid_a", "pid_b", "w_b"))
 
 
-def position_counts(positions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Stars within eps of each position, the position's own stars included: (pid, neighbours)."""
-    return pairs.groupBy(F.col("pid_a").alias("pid")).agg(F.sum("w_b").alias("neighbours"))
+def cell_offsets(spark: SparkSession, deepest: int) -> tuple[DataFrame, DataFrame]:
+    """How cells lie to each other by their distance in cells, for cells of side eps, eps/2, ... eps/2^deepest.
+
+    The first table lists the offsets at which two cells of a level lie wholly
+    within eps of each other while the cells of the level above that hold them
+    don't; ``px, py`` tell which half of its holder a cell is. The second lists
+    the offsets at which some stars of two cells can be within eps and some not.
+    """
+    def inside(level: int, dx: int, dy: int) -> bool:
+        return (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2 <= 4 ** level
+
+    whole, partly = [], []
+    for level in range(deepest + 1):
+        reach = range(-(2 ** level) - 1, 2 ** level + 2)
+        for dx, dy in ((dx, dy) for dx in reach for dy in reach):
+            if inside(level, dx, dy):
+                whole += [(level, px, py, dx, dy) for px in (0, 1) for py in (0, 1)
+                          if not inside(level - 1, (px + dx) // 2, (py + dy) // 2)]
+            elif max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2 < 4 ** level:
+                partly.append((level, dx, dy))
+    return (spark.createDataFrame(whole, "level int, px long, py long, dx long, dy long"),
+            spark.createDataFrame(partly, "own int, dx long, dy long"))
 
 
 def neighbour_counts(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
-                     key: str = "source_id") -> DataFrame:
-    """Per star with a position: neighbours within eps (itself included) and the core flag."""
+                     key: str = "source_id", cell_stars: int = 16) -> DataFrame:
+    """Per star with a position: neighbours within eps (itself included) and the core flag.
+
+    Where a field is dense, its cells of side ``eps`` are halved until they
+    hold about ``cell_stars`` positions. Cells that lie wholly within eps of
+    each other add their counts; only stars of cells that eps cuts through are
+    compared one by one. For a star in a field with n stars within eps that
+    makes about sqrt(n * cell_stars) comparisons instead of n.
+    """
+    spark = cleaned.sparkSession
     stars = cleaned.select(key, "ra", "dec").where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
-    positions = distinct_positions(stars, key)
-    counts = position_counts(positions, neighbour_pairs(positions, eps))
-    by_position = positions.join(counts, "pid").select("ra", "dec", "neighbours")
-    return (stars.join(by_position, ["ra", "dec"])
+    positions = stars.groupBy("ra", "dec").agg(F.count("*").alias("w")).withColumns(
+        {"cx": grid_cell(F.col("ra"), eps), "cy": grid_cell(F.col("dec"), eps)})
+
+    # Cells to halve, and for each cell around them how its own stars and those of its neighbours are looked up.
+    halvings = F.least(F.ceil(F.log2(F.col("n") / cell_stars) / 2), F.lit(MOST_HALVINGS)).cast("int")
+    dense = positions.groupBy("cx", "cy").agg(F.count("*").alias("n")).where(F.col("n") > cell_stars)
+    around = F.explode(F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1))))
+    reach = (dense.select("cx", "cy", halvings.alias("level"), around.alias("o"))
+             .groupBy((F.col("cx") + F.col("o.x")).alias("cx"), (F.col("cy") + F.col("o.y")).alias("cy"))
+             .agg(F.max(F.when((F.col("o.x") == 0) & (F.col("o.y") == 0), F.col("level"))).alias("own"),
+                  F.collect_set("level").alias("levels")))
+    placed = stored(positions.join(reach, ["cx", "cy"], "left").select(
+        "ra", "dec", "w", F.coalesce("own", F.lit(0)).alias("own"),
+        F.coalesce("levels", F.array().cast("array<int>")).alias("levels")), "positions")
+    deepest = placed.agg(F.max("own")).first()[0] or 0
+    whole, partly = cell_offsets(spark, deepest)
+
+    def at(level: Column) -> list[Column]:
+        # Powers of two are exact, so the cells of all levels nest.
+        return [F.floor(F.col(c) / F.lit(float(eps)) * F.pow(F.lit(2.0), level)).alias(n) for c, n in (("ra", "x"), ("dec", "y"))]
+
+    asked = placed.select("ra", "dec", "own", *at(F.col("own"))).join(F.broadcast(partly), "own").select(
+        F.col("ra").alias("ra_a"), F.col("dec").alias("dec_a"), F.col("own").alias("level"),
+        (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"))
+    offered = placed.select("ra", "dec", "w", F.explode(F.array_union(F.array(F.lit(0)), "levels")).alias("level"))
+    near = asked.join(offered.select("ra", "dec", "w", "level", *at(F.col("level"))), ["level", "x", "y"]).where(
+        F.pow(F.col("ra_a") - F.col("ra"), 2) + F.pow(F.col("dec_a") - F.col("dec"), 2) <= F.lit(float(eps) * float(eps)))
+    counts = near.select(F.col("ra_a").alias("ra"), F.col("dec_a").alias("dec"), "w")
+    if deepest:
+        counts = counts.union(_whole_cells(placed, whole, at))
+    counts = counts.groupBy("ra", "dec").agg(F.sum("w").alias("neighbours"))
+    return (stars.join(counts, ["ra", "dec"])
             .select(key, F.col("neighbours").cast("long").alias("neighbours"),
                     (F.col("neighbours") >= F.lit(int(min_samples))).alias("core")))
 
 
+def _whole_cells(placed: DataFrame, whole: DataFrame, at) -> DataFrame:
+    """For positions in halved cells, the stars of all cells that lie wholly within reach: (ra, dec, w)."""
+    steps = F.explode(F.sequence(F.lit(1), F.array_max("levels")))
+    cells = stored(placed.where(F.size("levels") > 0).select("ra", "dec", "w", "own", steps.alias("level"))
+                   .groupBy("level", *at(F.col("level"))).agg(F.sum("w").alias("w"), F.max("own").alias("own")), "cells")
+    wanted = (cells.where("own >= level").withColumns({"px": F.pmod("x", F.lit(2)), "py": F.pmod("y", F.lit(2))})
+              .join(F.broadcast(whole), ["level", "px", "py"])
+              .select("level", F.col("x").alias("ax"), F.col("y").alias("ay"), (F.col("x") + F.col("dx")).alias("x"),
+                      (F.col("y") + F.col("dy")).alias("y")))
+    added = (wanted.join(cells.select("level", "x", "y", "w"), ["level", "x", "y"])
+             .groupBy("level", F.col("ax").alias("x"), F.col("ay").alias("y")).agg(F.sum("w").alias("w")))
+    inner = placed.where("own > 0").select("ra", "dec", F.explode(F.sequence(F.lit(1), "own")).alias("level"))
+    return inner.select("ra", "dec", "level", *at(F.col("level"))).join(added, ["level", "x", "y"]).select("ra", "dec", "w")
+
+
 def dec_window_filter(dec0: float, radius_deg: float, dec_col: str = "dec"):
     """A declination bound implied by a cone: a prefilter that Parquet can push down.
 
@@ -118,39 +192,71 @@ def cone_search(df: DataFrame, ra0: float, dec0: float, radius_deg: float,
             .where(F.col("separation_deg") <= F.lit(float(radius_deg))))
 
 
-def cone_search_batch(layout: DataFrame, cones: DataFrame, key: str = "source_id", cell_deg: float = 0.25) -> DataFrame:
-    """All stars within each cone of ``cones`` (request_id, ra, dec, radius_deg).
+#: Search cells have sides of 45 degrees, a quarter of that, and so on, this many times.
+FINEST_CELLS = 9
 
-    ``layout`` is a table stored by ``sky_cell_layout``; only the bands that
-    some cone overlaps are read. Cones and stars meet in cells of ``cell_deg``
-    degrees. Cones without a centre or with a missing or negative radius find
-    nothing.
+
+def search_cell(ra: Column, dec: Column, level: Column) -> list[Column]:
+    """(row, column) of a position in the search cells of a level, which are about as wide as high at every declination."""
+    row = F.floor((dec + 90) / _side(level))
+    return [row.alias("row"), F.floor(F.pmod(ra, F.lit(360.0)) / 360 * _columns(row, level)).alias("column")]
+
+
+def _side(level: Column) -> Column:
+    return 45 / F.pow(F.lit(4.0), level)
+
+
+def _columns(row: Column, level: Column) -> Column:
+    return F.greatest(F.lit(1), F.floor(360 * F.cos(F.radians((row + 0.5) * _side(level) - 90)) / _side(level)))
+
+
+def cone_cells(cones: DataFrame) -> DataFrame:
+    """The search cells each cone touches, beside its own columns: ``level, row, column``.
+
+    ``cones`` has ``ra0, dec0, radius``. Cells are one to four times as wide as
+    the cone's radius, so a cone touches a handful of them, however small or
+    wide it is. Cones without a centre, or with a missing or negative radius,
+    touch none.
     """
-    usable = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("ra", "dec", "radius_deg")]
-    cones = cones.where(usable[0] & usable[1] & usable[2] & (F.col("radius_deg") >= 0)).select(
-        "request_id", F.pmod("ra", F.lit(360.0)).alias("ra0"), F.col("dec").alias("dec0"), F.col("radius_deg").alias("radius"))
     slack = 1e-7
+    usable = F.lit(True)
+    for c in ("ra0", "dec0", "radius"):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
     low = F.greatest(F.lit(-90.0), F.col("dec0") - F.col("radius") - slack)
     high = F.least(F.lit(90.0), F.col("dec0") + F.col("radius") + slack)
-    bands = (cones.select(F.explode(F.sequence(dec_band(low), dec_band(high))).alias("b")).distinct().toPandas().b.tolist()
-             if "dec_band" in layout.columns else None)  # 181 bands at most
+    level = F.least(F.greatest(F.floor(F.log2(45 / F.greatest("radius", F.lit(1e-9))) / 2), F.lit(0)), F.lit(FINEST_CELLS)).cast("int")
     # Half the width in ra; a cone over a pole reaches all of it.
     reach = F.sin(F.radians(F.least("radius", F.lit(90.0)))) / F.cos(F.radians("dec0"))
     polar = (F.abs("dec0") + F.col("radius") >= 90.0) | (reach >= 1)
     width = F.when(polar, 180.0).otherwise(F.degrees(F.asin(F.when(~polar, reach))) + slack)
-    columns = int(360 / cell_deg)
-    across = F.when(width >= 180.0, F.sequence(F.lit(0), F.lit(columns - 1))).otherwise(F.array_distinct(F.transform(
-        F.sequence(F.floor((F.col("ra0") - width) / cell_deg), F.floor((F.col("ra0") + width) / cell_deg)),
-        lambda x: F.pmod(x, F.lit(columns)).cast("int"))))
-    wanted = (cones.withColumn("cx", F.explode(across))
-              .withColumn("cy", F.explode(F.sequence(F.floor(low / cell_deg), F.floor(high / cell_deg)))))
+    rows = (cones.where(usable & (F.col("radius") >= 0) & (low <= high)).withColumn("level", level)
+            .withColumn("row", F.explode(F.sequence(F.floor((low + 90) / _side(F.col("level"))), F.floor((high + 90) / _side(F.col("level")))))))
+    columns, centre = _columns(F.col("row"), F.col("level")), F.pmod("ra0", F.lit(360.0))
+    across = F.when(width >= 180.0, F.sequence(F.lit(0).cast("long"), columns - 1)).otherwise(F.array_distinct(F.transform(
+        F.sequence(F.floor((centre - width) / 360 * columns), F.floor((centre + width) / 360 * columns)),
+        lambda x: F.pmod(x, columns))))
+    return rows.withColumn("column", F.explode(across))
+
+
+def cone_search_batch(layout: DataFrame, cones: DataFrame, key: str = "source_id") -> DataFrame:
+    """All stars within each cone of ``cones`` (request_id, ra, dec, radius_deg).
+
+    ``layout`` is a table stored by ``sky_cell_layout``; only the bands that
+    some cone overlaps are read. Cones and stars meet in cells sized to the
+    cone, so a small cone in a dense field meets the stars around it only.
+    """
+    wanted = stored(cone_cells(cones.select("request_id", F.col("ra").alias("ra0"), F.col("dec").alias("dec0"),
+                                            F.col("radius_deg").alias("radius"))), "cones")
+    levels = [r.level for r in wanted.select("level").distinct().collect()]  # ten at most
     stars = layout.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
-    if bands is not None:
-        stars = stars.where(F.col("dec_band").isin(bands))
-    stars = stars.select(key, "ra", "dec", F.pmod(F.floor(F.pmod("ra", F.lit(360.0)) / cell_deg), F.lit(columns)).alias("sx"),
-                         F.floor(F.col("dec") / cell_deg).alias("sy"))
+    if "dec_band" in layout.columns:
+        low, high = (F.greatest(F.least(F.col("dec0") + side * (F.col("radius") + 1e-7), F.lit(90.0)), F.lit(-90.0)) for side in (-1, 1))
+        bands = wanted.select(F.explode(F.sequence(dec_band(low), dec_band(high))).alias("b")).distinct()
+        stars = stars.where(F.col("dec_band").isin([r.b for r in bands.collect()]))  # 181 bands at most
+    stars = stars.select(key, "ra", "dec", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
     separation = angular_separation_cols(F.col("ra"), F.col("dec"), F.col("ra0"), F.col("dec0"))
-    return (stars.join(wanted, (F.col("sx") == F.col("cx")) & (F.col("sy") == F.col("cy")) & (separation <= F.col("radius")))
+    return (stars.select(key, "ra", "dec", "level", *search_cell(F.col("ra"), F.col("dec"), F.col("level")))
+            .join(wanted, ["level", "row", "column"]).where(separation <= F.col("radius"))
             .select("request_id", key, separation.alias("separation_deg")))
 
 

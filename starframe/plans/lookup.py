@@ -1,15 +1,16 @@
 """Catalog lookup jobs: range lookups, key pages, cone searches, density counts and clusters.
 
-``lookup_batch`` answers requests of all kinds in one scan of the catalog:
-every star offers the measure that each kind of lookup compares, and meets the
-broadcast requests of that kind in a hash join (cones by declination band).
-Each task keeps only the smallest keys of a request before anything is
-shuffled, so a request that matches most of the catalog costs little more
-than a narrow one.
+``lookup_batch`` answers requests of all kinds together: every star offers the
+measure that each kind of lookup compares, and meets the broadcast requests
+whose range touches its bin of that measure (cones: its search cell) in a hash
+join. Each task keeps only the smallest keys of a request before anything is
+shuffled, and a large catalog is searched in slices of ascending keys, so a
+request that matches most of it is done after the first.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,17 +20,31 @@ from starframe.functions.cleaning import raw_range_prefilter
 from starframe.functions.derive import angular_separation_cols
 from starframe.operators import lookups
 from starframe.operators.dbscan import dbscan
-from starframe.operators.spatial import cone_search as cone, neighbour_counts as counts
+from starframe.operators.spatial import cone_cells, cone_search as cone, neighbour_counts as counts, search_cell
 from starframe.plans.catalog import cleaned_archive
 from starframe.plans.sql_common import with_cleaned
 from starframe.schema import ARCHIVE_COLUMNS
+from starframe.session import stored
 from starframe.sources.tables import archive_sources, lookup_requests
 
 # The two cone searches the catalog's examples run: (ra0, dec0, radius_deg).
 CONE_EXAMPLES = [(131.52, 17.46, 0.25), (10.0, -30.0, 2.0)]
 
 # About so many requests are broadcast and answered in one scan of the catalog.
-REQUESTS_PER_SCAN = 50_000
+REQUESTS_PER_SCAN = 10_000
+
+# Requests for more rows than this are ranked apart: Spark drops surplus matches early up to this limit only.
+MANY_ROWS = 1_000
+
+# Bins by which stars and range lookups meet, over the cleaned range of the measure that each kind compares.
+BINS = 32
+BINNED_RANGES = {
+    "magnitude": (3.0, 21.0),
+    "temperature": (0.0, 15_000.0),
+    "distance": (0.0, 50_000.0),
+    "high_motion": (-200.0, 200.0),
+    "bright_nearby": (3.0, 21.0),
+}
 
 # Default bounds of each lookup kind: (lo, hi).
 LOOKUP_DEFAULTS = {
@@ -107,43 +122,59 @@ def _default(which: int) -> Column:
     return F.coalesce(*bounds)
 
 
+def _bin(kind: str, value: Column) -> Column:
+    """Number of the bin a compared value lies in; outer bins are open. Distances are binned by their logarithm."""
+    low, high = BINNED_RANGES[kind]
+    if kind == "distance":
+        value, high = F.log1p(F.greatest(value, F.lit(0.0))), math.log1p(high)
+    return F.greatest(F.least(F.floor((value - low) / ((high - low) / BINS)), F.lit(BINS - 1)), F.lit(0)).cast("int")
+
+
 def _asked(requests: DataFrame) -> DataFrame:
-    """Requests with their defaults filled in, once per declination band that a cone touches."""
-    lo_band, hi_band = (F.floor(F.col("dec") + side * F.col("radius_deg")) for side in (-1, 1))
-    # No star lies beyond the poles; clipping keeps the bands of a wide cone bounded.
-    bands = F.sequence(F.greatest(lo_band, F.lit(-90)).cast("int"), F.least(hi_band, F.lit(90)).cast("int"))
-    kind = normalised_kind(F.col("lookup"))
-    asked = requests.select("request_id", kind.alias("kind"), "lo", "hi", "ra", "dec", "radius_deg",
-                            F.coalesce("max_rows", F.lit(10)).alias("limit"))
-    return asked.select(
-        "request_id", "limit", F.col("kind").alias("asked"), F.coalesce("lo", _default(0)).alias("lo"),
-        F.coalesce("hi", _default(1)).alias("hi"), F.col("ra").alias("ra0"), F.col("dec").alias("dec0"), "radius_deg",
-        F.explode(F.when(F.col("kind") != "cone", F.array(F.lit(0))).when(F.col("radius_deg") >= 0, bands))
-        .alias("asked_band"))
-
-
-def _offered(stars: DataFrame) -> DataFrame:
-    """One row per star and kind of lookup, with the one or two measures that the kind compares."""
+    """Requests with their defaults filled in, once per bin or search cell in which they can find stars."""
+    asked = requests.select(
+        "request_id", "limit", "kind", F.coalesce("lo", _default(0)).alias("lo"), F.coalesce("hi", _default(1)).alias("hi"),
+        F.col("ra").alias("ra0"), F.col("dec").alias("dec0"), F.col("radius_deg").alias("radius"))
+    cones = cone_cells(asked.where("kind = 'cone'"))
+    ranged = asked.where(F.col("kind").isin(*BINNED_RANGES))
+    bins = F.coalesce(*(F.when(F.col("kind") == kind, F.struct(
+        (F.lit(0) if kind == "bright_nearby" else _bin(kind, F.col("lo"))).alias("first"),
+        (F.lit(BINS - 1) if kind == "high_motion" else _bin(kind, F.col("lo" if kind == "bright_nearby" else "hi"))).alias("last")))
+        for kind in BINNED_RANGES))
+    inside = F.explode(F.when(bins["first"] <= bins["last"], F.sequence(bins["first"].cast("long"), bins["last"].cast("long"))))
+    ranged = ranged.select("*", F.lit(-1).alias("level"), inside.alias("row"), F.lit(0).cast("long").alias("column"))
+    return ranged.unionByName(cones).withColumnRenamed("kind", "asked")
+
+
+def _offered(stars: DataFrame, levels: list[int]) -> DataFrame:
+    """One row per star and kind of lookup, with the one or two measures that the kind compares and their bin or cell."""
     measures = {
         "magnitude": ("phot_g_mean_mag", None), "temperature": ("teff_gspphot", None),
         "distance": ("distance_gspphot", None), "high_motion": (F.greatest("pmra", "pmdec"), None),
-        "bright_nearby": ("phot_g_mean_mag", "distance_gspphot"), "cone": ("ra", "dec"),
+        "bright_nearby": ("phot_g_mean_mag", "distance_gspphot"),
     }
-    offers = [F.struct(
-        F.lit(kind).alias("kind"), (F.floor("dec").cast("int") if kind == "cone" else F.lit(0)).alias("band"),
-        (F.col(v) if isinstance(v, str) else v).alias("v"), (F.col(w) if w else F.lit(None).cast("double")).alias("w"))
-        for kind, (v, w) in measures.items()]
+
+    def offer(kind, v, w, level, row, column):
+        return F.struct(F.lit(kind).alias("asked"), v.alias("v"), w.alias("w"), F.lit(level).alias("level"),
+                        row.cast("long").alias("row"), column.cast("long").alias("column"))
+
+    offers = []
+    for kind, (v, w) in measures.items():
+        v = F.col(v) if isinstance(v, str) else v
+        offers.append(offer(kind, v, F.col(w) if w else F.lit(None).cast("double"), -1, _bin(kind, v), F.lit(0)))
+    for level in levels:
+        offers.append(offer("cone", F.col("ra"), F.col("dec"), level, *search_cell(F.col("ra"), F.col("dec"), F.lit(level))))
     return stars.select("source_id", F.inline(F.array(*offers))).where(F.col("v").isNotNull())
 
 
 def _matches(offered: DataFrame, asked: DataFrame) -> DataFrame:
-    v, w, kind = F.col("v"), F.col("w"), F.col("kind")
-    within = (F.when(kind == "cone", angular_separation_cols(v, w, F.col("ra0"), F.col("dec0")) <= F.col("radius_deg"))
+    v, w, kind = F.col("v"), F.col("w"), F.col("asked")
+    within = (F.when(kind == "cone", angular_separation_cols(v, w, F.col("ra0"), F.col("dec0")) <= F.col("radius"))
               .when(kind == "bright_nearby", (v < F.col("lo")) & (w < F.col("hi")))
               .when(kind == "high_motion", v >= F.col("lo"))
               .otherwise(v.between(F.col("lo"), F.col("hi"))))
-    same = (kind == F.col("asked")) & (F.col("band") == F.col("asked_band"))
-    return offered.join(F.broadcast(asked), same & within).select("request_id", "limit", "source_id")
+    return (offered.join(F.broadcast(asked), ["asked", "level", "row", "column"]).where(within)
+            .select("request_id", "limit", "source_id"))
 
 
 def first_per_request(matches: DataFrame, most: int, salts: int) -> DataFrame:
@@ -163,18 +194,66 @@ def first_per_request(matches: DataFrame, most: int, salts: int) -> DataFrame:
             .select("request_id", F.col("rank").cast("int").alias("rank"), "source_id"))
 
 
-def lookup_batch_from(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
+def answered_in_slice(requests: DataFrame, stars: DataFrame) -> DataFrame:
+    """The first matches of each request among ``stars``: (request_id, rank, source_id).
+
+    Requests are answered in blocks of about ``REQUESTS_PER_SCAN``, each in one
+    scan. Those that want many rows are kept apart, so that the others still
+    drop their surplus matches before the shuffle.
+    """
+    salts = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = F.col("limit") > MANY_ROWS
+    answers = []
+    for size in requests.groupBy(many.alias("many")).agg(F.count("*").alias("n"), F.max("limit").alias("most")).collect():
+        group, blocks = requests.where(many == size.many), size.n // REQUESTS_PER_SCAN + 1
+        for i in range(blocks):
+            asked = _asked(group.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == i))
+            levels = sorted(r.level for r in asked.where("level >= 0").select("level").distinct().collect())  # ten at most
+            answers.append(first_per_request(_matches(_offered(stars, levels), asked), size.most, salts))
+    return reduce(DataFrame.union, answers)
+
+
+def key_slices(stars: DataFrame, first_slice: int) -> list[tuple[int | None, int | None]]:
+    """Bounds (above, up to) of key slices that cover all stars; the first has about ``first_slice``, each later one 16 times more."""
+    share, shares = first_slice / max(stars.count(), 1), []
+    while share < 0.5:
+        shares.append(share)
+        share *= 17
+    bounds = stars.agg(F.percentile_approx("source_id", shares, 10_000).alias("b")).first().b if shares else []
+    bounds = sorted(set(bounds or []))
+    return list(zip([None, *bounds], [*bounds, None]))
+
+
+def lookup_batch_from(requests: DataFrame, cleaned: DataFrame, first_slice: int = 2_000_000) -> DataFrame:
     """Answer a batch of (request_id, lookup, lo, hi, ra, dec, radius_deg, max_rows) requests.
 
-    Requests are answered in blocks of about ``REQUESTS_PER_SCAN``, each in one scan.
+    Stars are searched in ascending slices of their keys. A request that has
+    its rows is dropped, so one that matches most of the catalog reads only the
+    first slices; what is left for the large slices are requests that match little.
     """
-    size = requests.agg(F.count("*").alias("n"), F.max(F.coalesce("max_rows", F.lit(10))).alias("most")).first()
-    blocks = size["n"] // REQUESTS_PER_SCAN + 1
-    block = F.pmod(F.xxhash64("request_id"), F.lit(blocks))
-    offered = _offered(cleaned)
-    matches = reduce(DataFrame.union, (_matches(offered, _asked(requests.where(block == i))) for i in range(blocks)))
-    salts = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return first_per_request(matches, size["most"] or 0, salts)
+    limit = F.coalesce("max_rows", F.lit(10))
+    waiting = stored(requests.select("request_id", normalised_kind(F.col("lookup")).alias("kind"), "lo", "hi", "ra", "dec", "radius_deg",
+                                     limit.alias("limit"), F.lit(0).alias("had")).where("limit > 0"), "requests")
+    answers = []
+    for above, up_to in key_slices(cleaned, first_slice):
+        if waiting.isEmpty():
+            break
+        key = F.col("source_id")
+        part = cleaned if above is None else cleaned.where(key > above)
+        part = part if up_to is None else part.where(key <= up_to)
+        found = answered_in_slice(waiting, part).join(F.broadcast(waiting.select("request_id", "had")), "request_id").select(
+            "request_id", (F.col("rank") + F.col("had")).alias("rank"), "source_id")
+        if up_to is None:
+            answers.append(found)
+            break
+        answers.append(stored(found, "answers"))
+        got = answers[-1].groupBy("request_id").agg(F.count("*").cast("int").alias("got"))
+        got = F.broadcast(got.withColumnRenamed("request_id", "of"))
+        now = F.coalesce("got", F.lit(0))
+        waiting = stored(waiting.join(got, F.col("request_id") == F.col("of"), "left").select(
+            *(c for c in waiting.columns if c not in ("limit", "had")), (F.col("limit") - now).alias("limit"),
+            (F.col("had") + now).alias("had")).where("limit > 0"), "requests")
+    return reduce(DataFrame.union, answers) if answers else cleaned.sparkSession.createDataFrame([], "request_id long, rank int, source_id long")
 
 
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starframe.operators import models
 from starframe.operators.dashboard import cluster_summary, error_scatter
 from starframe.operators.profile import describe_columns, numeric_columns
 from starframe.operators.quantiles import exact_quantiles
-from starframe.operators.spatial import cone_search, cone_search_batch
+from starframe.operators.spatial import cone_cells, cone_search, cone_search_batch
 from starframe.operators.topic import restore_star_keys
 from starframe.plans import imputation, topic_jobs
 
@@ -58,12 +58,19 @@ def test_cone_batch_equals_single_cones(spark):
     stars = [(i, float(ra), float(dec)) for i, (ra, dec) in enumerate(zip(draw.uniform(0, 360, 3000), np.degrees(np.arcsin(draw.uniform(-1, 1, 3000)))))]
     df = spark.createDataFrame([*stars, (9999, None, 1.0)], "source_id long, ra double, dec double")
     cones = [(1, -48.0, 10.0, 9.0), (2, 0.5, 0.0, 6.0), (3, 100.0, 88.0, 7.0), (4, 5.0, -90.0, 12.0), (5, 1.0, 1.0, -1.0),
-             (6, None, 1.0, 5.0), (7, 1.0, 1.0, math.nan), (8, 200.0, 30.0, 100.0)]
+             (6, None, 1.0, 5.0), (7, 1.0, 1.0, math.nan), (8, 200.0, 30.0, 100.0), (9, 100.0, 89.9999, 0.01), (10, stars[5][1], stars[5][2], 0.0), (11, 359.99, 20.0, 8.0)]
     asked = spark.createDataFrame(cones, "request_id long, ra double, dec double, radius_deg double")
     got = {(r.request_id, r.source_id) for r in cone_search_batch(df, asked).collect()}
     want = {(i, r.source_id) for i, ra, dec, radius in cones if ra is not None and radius >= 0
             for r in cone_search(df, ra, dec, radius).collect()}
-    assert got == want and {1, 2, 3, 4, 8} == {i for i, _ in got}
+    assert got == want and {1, 2, 3, 4, 8, 10, 11} == {i for i, _ in got}
+
+
+def test_cones_touch_few_cells_of_their_own_size(spark):
+    cones = [(r, ra, dec) for r in (0.0003, 0.01, 1.0, 30.0, 170.0) for ra, dec in ((10.0, 0.0), (359.9, 60.0), (5.0, 89.0), (0.0, -90.0))]
+    df = spark.createDataFrame(cones, "radius double, ra0 double, dec0 double")
+    cells = cone_cells(df).groupBy("radius", "ra0", "dec0").count().collect()
+    assert len(cells) == len(cones) and max(r["count"] for r in cells) <= 40
 
 
 def test_errors_of_predictions(spark):

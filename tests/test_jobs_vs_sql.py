@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_for
 from starframe.plans import catalog, dashboard, imputation, lookup, modelling, profiling
+from starframe.plans.catalog import cleaned_archive
+from starframe.sources.tables import lookup_requests
 
 CASES = {
     "kpi_averages": (dashboard.kpi_averages, dashboard.KPI_AVERAGES_SQL),
@@ -72,6 +75,20 @@ def test_lookup_batch_in_blocks_matches_statement(spark, tables_dir, monkeypatch
     assert_same_rows(got, want)
 
 
+def test_lookup_batch_in_key_slices(spark, tables_dir, monkeypatch):
+    """Requests leave as soon as they have their rows, and those for many rows are answered like the others."""
+    requests, stars = lookup_requests(spark, tables_dir), cleaned_archive(spark, tables_dir)
+    requests = requests.withColumn("max_rows", F.when(F.col("request_id") % 50 == 0, 1_500).otherwise(F.col("max_rows")))
+    waiting, answer = [], lookup.answered_in_slice
+    monkeypatch.setattr(lookup, "answered_in_slice", lambda asked, part: waiting.append(asked.count()) or answer(asked, part))
+    got = lookup.lookup_batch_from(requests, stars, first_slice=stars.count() // 100).toPandas()
+    con = duck_for(tables_dir)
+    con.execute("CREATE TABLE r AS SELECT * REPLACE (CASE WHEN request_id % 50 = 0 THEN 1500 ELSE max_rows END AS max_rows) FROM lookup_requests")
+    con.execute("CREATE OR REPLACE VIEW lookup_requests AS SELECT * FROM r")
+    assert_same_rows(got, con.execute(lookup.LOOKUP_BATCH_SQL).df())
+    assert len(waiting) == 3 and waiting[2] < waiting[1] < waiting[0]
+
+
 def test_lookup_batch_drops_matches_before_the_shuffle(spark, tables_dir):
     plan = lookup.lookup_batch(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan[plan.index("WindowGroupLimit"):] and "NestedLoop" not in plan

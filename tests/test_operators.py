@@ -13,7 +13,7 @@ from starframe.operators.clean import clean_catalog
 from starframe.operators.components import connected_components
 from starframe.operators.dbscan import dbscan
 from starframe.operators.impute import impute_knn
-from starframe.operators.spatial import neighbour_counts
+from starframe.operators.spatial import neighbour_counts, neighbour_pairs
 from starframe.operators.topic import message_validation
 from starframe.schema import MEASURES, STAR_SCHEMA
 
@@ -128,6 +128,25 @@ def test_neighbour_counts_match_brute_force(spark):
         assert got[k] == (n, n >= 5)
 
 
+@pytest.mark.parametrize("cell_stars", [1, 4, 64])
+def test_neighbour_counts_in_dense_fields(spark, cell_stars):
+    """Nested cells give the counts of a direct comparison, at a field's edge and in its sparse surroundings too."""
+    draw = np.random.default_rng(11)
+    points = np.concatenate([draw.normal(0.4, 0.02, (500, 2)), draw.uniform(-0.3, 1.0, (400, 2)), draw.uniform(0.6, 0.7, (300, 2))])
+    points = np.concatenate([points, points[:40]])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "source_id long, ra double, dec double")
+    got = {r.source_id: r.neighbours for r in neighbour_counts(df, cell_stars=cell_stars).collect()}
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    assert got == {i: int(n) for i, n in enumerate((apart <= 0.1 * 0.1).sum(axis=1))}
+
+
+def test_neighbour_pairs_match_brute_force(spark):
+    points = np.random.default_rng(5).uniform(0, 0.5, (80, 2))
+    df = spark.createDataFrame([(i, float(x), float(y), 1) for i, (x, y) in enumerate(points)], "pid long, ra double, dec double, w long")
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    assert {(r.pid_a, r.pid_b) for r in neighbour_pairs(df).collect()} == {(int(a), int(b)) for a, b in zip(*np.nonzero(apart <= 0.01))}
+
+
 def test_knn_fill_example(spark):
     df = spark.createDataFrame([(1, 1.0, 10.0), (2, 2.0, 20.0), (3, 3.0, 30.0), (4, 100.0, 99.0),
                                 (5, 2.0, None)], "source_id long, a double, b double")
