@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, language, lattice, main_text, packing, passages, quality, reply_trees, secrets, simhash
+from starframe.llm import decontamination, language, lattice, licences, main_text, packing, passages, quality, reply_trees, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in different documents."""
     return passages.shared_passages(_table(spark, folder, "documents")).withColumnRenamed("other_id", "other_doc_id")
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, and how freely they let it be reused."""
+    docs = _table(spark, folder, "documents").select("doc_id", licences.licences_column(F.col("text")).alias("found"))
+    return docs.select("doc_id", "found.n_words", F.col("found.n_titles").alias("n_base"), "found.first_word", "found.last_word",
+                       F.array_join("found.title_labels", ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"),
+                       F.col("found.freedom").alias("score"))
