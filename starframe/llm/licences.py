@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starframe.llm.words import words
+
 #: Phrases that name a licence by its title, and the licence's label.
 TITLES = {
     "gnu general public license": "gpl",
@@ -51,8 +53,6 @@ FREEDOM = {
 TAGS = ["spdx-license-identifier:", "license-expression:", "license:", "licence:", '"license":']
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(r"""[ \t"']*([()]|[a-z0-9][a-z0-9.+-]*)""")
-#: Letters in lower case, and a space for each ASCII character that is neither letter nor digit.
-WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 class Licences(NamedTuple):
@@ -74,11 +74,9 @@ def licences(text: str | None) -> Licences:
     lower-cased. Null counts as empty. Where several statements stand in one
     text, all hold: ``freedom`` is the strictest one's, 0 if there is none.
     """
-    raw = (text or "").encode("utf-8", "surrogatepass")
-    words = raw.translate(WORD_BYTES).split(b" ")
-    words = [w for w in words if w]
+    said = words(text)
     # A byte a character: all that is searched for is ASCII.
-    line = (b" " + b" ".join(words) + b" ").decode("latin-1")
+    line = (b" " + b" ".join(said) + b" ").decode("latin-1")
     starts, titles, labels, freedom = [], set(), set(), []
     for end, (phrase, label) in _phrases().iter(line):
         labels.add(label)
@@ -86,13 +84,13 @@ def licences(text: str | None) -> Licences:
         if phrase in TITLES:
             titles.add(label)
             starts.append(end - len(phrase) - 1)
-    lowered = raw.lower().decode("latin-1")
+    lowered = (text or "").encode("utf-8", "surrogatepass").lower().decode("latin-1")
     for end, _ in _tags().iter(lowered):
         free, named = evaluated(lowered, end + 1)
         labels |= named
         freedom += [] if free is None else [free]
     first, last = (line.count(" ", 0, at) for at in (min(starts), max(starts))) if starts else (None, None)
-    return Licences(len(words), len(starts), first, last, sorted(titles), sorted(labels), min(freedom, default=0.0))
+    return Licences(len(said), len(starts), first, last, sorted(titles), sorted(labels), min(freedom, default=0.0))
 
 
 @cache

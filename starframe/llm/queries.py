@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starframe.llm import decontamination, language, lattice, licences, main_text, packing, passages, quality, reply_trees, secrets, simhash
+from starframe.llm import (decontamination, language, lattice, licences, main_text, packing, passages, quality, ranked_search,
+                           reply_trees, secrets, simhash)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +112,8 @@ def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "found.n_words", F.col("found.n_titles").alias("n_base"), "found.first_word", "found.last_word",
                        F.array_join("found.title_labels", ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"),
                        F.col("found.freedom").alias("score"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
