@@ -1,6 +1,6 @@
 """The queries behind the catalog dashboard's sheets.
 
-All are single-pass aggregates: a partial aggregate in every scan task and a
+Most are single-pass aggregates: a partial aggregate in every scan task and a
 final aggregate over a shuffle of at most one row per group and task, so their
 cost is one scan however large the catalog grows.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from starframe.functions.derive import (COLOUR_BIN, DEC_BIN, LONGITUDE_BIN, fixed_width_bin,
                                         movement_pattern, ra_to_longitude, spectral_type,
                                         total_proper_motion)
+from starframe.operators.components import connected_components
+from starframe.session import stored
 
 # Headline averages: output name and measure.
 KPI_MEASURES = [("avg_distance", "distance_gspphot"), ("avg_parallax", "parallax"),
@@ -61,18 +63,33 @@ def distance_vs_parallax(df: DataFrame) -> DataFrame:
             .distinct())
 
 
-def error_scatter(scored: DataFrame, against: str = "current") -> DataFrame:
-    """Distinct (error_ra, error_dec) pairs of the ridge model's errors.
+def distinct_within(points: DataFrame, x: str, y: str, tolerance: float) -> DataFrame:
+    """One of each group of (x, y) points that lie within ``tolerance`` of each other, directly or through others.
+
+    Points of one grid cell of that side, and of cells that touch, are a group;
+    its smallest point stays.
+    """
+    cell = [F.floor(F.col(c) / tolerance).alias(n) for c, n in ((x, "cx"), (y, "cy"))]
+    cells = stored(points.groupBy(*cell).agg(F.min(F.struct(x, y)).alias("point")), "cells")
+    ahead = F.explode(F.array(*(F.struct(F.lit(dx).alias("x"), F.lit(dy).alias("y")) for dx, dy in ((1, 0), (0, 1), (1, 1), (1, -1)))))
+    touching = cells.select("cx", "cy", F.col("point").alias("a"), ahead.alias("o")).select(
+        "a", (F.col("cx") + F.col("o.x")).alias("cx"), (F.col("cy") + F.col("o.y")).alias("cy")).join(cells, ["cx", "cy"])
+    groups = connected_components(touching.withColumnRenamed("point", "b"), "a", "b")
+    return cells.join(groups, F.col("point") == F.col("node"), "left_anti").select("point.*")
+
+
+def error_scatter(scored: DataFrame, against: str = "current", tolerance: float = 1e-6) -> DataFrame:
+    """Distinct (error_ra, error_dec) pairs of the ridge model's errors; pairs within ``tolerance`` are one.
 
     As the dashboard defines it, the error is the current position minus the
     predicted future one; ``against='future'`` gives true residuals instead.
     """
     ra_ref = F.col("ra") if against == "current" else F.col("ra_future")
     dec_ref = F.col("dec") if against == "current" else F.col("dec_future")
-    return (scored.select((ra_ref - F.col("pred_ra_linear")).alias("error_ra"),
-                          (dec_ref - F.col("pred_dec_linear")).alias("error_dec"))
-            .where(F.col("error_ra").isNotNull() & F.col("error_dec").isNotNull())
-            .distinct())
+    errors = scored.select((ra_ref - F.col("pred_ra_linear")).alias("error_ra"),
+                           (dec_ref - F.col("pred_dec_linear")).alias("error_dec"))
+    return distinct_within(errors.where(F.col("error_ra").isNotNull() & F.col("error_dec").isNotNull()),
+                           "error_ra", "error_dec", tolerance)
 
 
 def temperature_magnitude_density(df: DataFrame, teff_bin: float = 250.0, mag_bin: float = 0.5) -> DataFrame:

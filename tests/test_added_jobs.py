@@ -116,7 +116,15 @@ def test_rejects_are_quarantined(spark, sf, tmp_path):
     assert cleaned.count() + rejected.count() == topic_jobs.topic_messages(spark, sf).count()
 
 
-def test_error_pairs_are_distinct(spark):
-    df = spark.createDataFrame([(1.0, 2.0, 1.5, 2.5, 0.0, 0.0)] * 2 + [(1.0, 2.0, None, 2.5, 0.0, 0.0)],
-                               "ra double, dec double, pred_ra_linear double, pred_dec_linear double, ra_future double, dec_future double")
-    assert len([r for r in error_scatter(df).collect() if None not in r]) == 1
+def test_error_pairs_within_the_tolerance_are_one(spark):
+    def errors(*pairs):
+        """Predictions whose errors are the given pairs."""
+        df = spark.createDataFrame([(0.0, 0.0, -a if a is not None else None, -b) for a, b in pairs],
+                                   "ra double, dec double, pred_ra_linear double, pred_dec_linear double")
+        return sorted(map(tuple, error_scatter(df).collect()))
+
+    assert errors((1.0, 2.0), (1.0, 2.0), (None, 2.0)) == [(1.0, 2.0)]
+    assert errors((1.0, 2.0), (1.0 + 9e-7, 2.0 - 9e-7), (1.0 + 1e-3, 2.0)) in ([(1.0, 2.0), (1.001, 2.0)],)
+    # On both sides of a cell's border, and in a chain.
+    assert len(errors((-1e-9, 5.0), (1e-9, 5.0))) == 1 and len(errors(*((i * 9e-7, 0.0) for i in range(9)))) == 1
+    assert len(errors(*((i * 1e-5, 0.0) for i in range(9)))) == 9

@@ -47,6 +47,19 @@ def test_refreshed_catalog_holds_the_newest_record_of_each_star(spark):
     assert newer[8] == first[8] and newer[7].location.coordinates == [-160.0, 2.0]
 
 
+def test_refreshed_catalog_stays_near_a_row_a_star(spark):
+    """Twelve batches update the same ten stars; the table is rewritten as its old rows pile up."""
+    catalog = f"{new_work_dir(spark, 'compaction-test')}/catalog"
+    for batch in range(12):
+        rows = spark.createDataFrame([record(batch, batch, star, float(batch)) for star in range(10)], streams.TOPIC_SCHEMA)
+        refresh.merge_batch(refresh.star_rows(rows.coalesce(1)), catalog)
+        current = refresh._current(spark, catalog)
+        assert spark.read.parquet(f"{catalog}/{current.folder}").count() <= 15
+    assert {(r.source_id, r.ra) for r in refresh.read_catalog(spark, catalog).collect()} == {(star, 11.0) for star in range(10)}
+    old = refresh.superseded_folders(spark, catalog)
+    assert len(old) == current.generation > 5 and f"{catalog}/{current.folder}" not in old
+
+
 def test_ingest_rate_counts_each_minute(spark):
     rows = [record(1, 0, 1), record(2, 0.99, b" "), record(3, 1, 2), record(4, -1000, 3), record(5, 0.5, 1)]
     found = streams.running_ingest_rate(spark.createDataFrame(rows, streams.TOPIC_SCHEMA)).selectExpr(
