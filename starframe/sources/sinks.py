@@ -1,42 +1,89 @@
 """Sink folders, the serving catalog table, topic folders and the prediction CSV.
 
-Reading a sink folder written by a streaming query goes through the folder
-itself, not a glob of its files: Spark then lists only the files the sink's
-commit log names, so files of a failed, uncommitted batch are never loaded.
-Unreadable files are skipped (``ignoreCorruptFiles``) rather than failing the
-load, and zero-byte files give no rows.
+Reading a sink folder written by a streaming query follows the sink's commit log,
+not a glob of its files, so files of a failed, uncommitted batch are never
+loaded. The log also tells how long each file was when it was committed: damaged
+and lost files are named and left out rather than failing the load, and their
+rows can be restored.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starframe.functions.derive import epoch_seconds, geojson_point, point_coordinate
 from starframe.schema import MEASURES, PREDICTION_COLUMNS, PREDICTION_SCHEMA
-from starframe.session import local_path
+from starframe.session import local_path, stored
 from starframe.sources.tables import table_or_empty
-from starframe.streaming.topic import read_cleaned_sink
+from starframe.streaming.topic import CLEANED_COLUMNS, read_cleaned_files
 
 CATALOG_COLUMNS = ["source_id", *MEASURES, "processed_at", "location"]
 
+# Folder of a sink for the rows of files that were damaged or lost.
+RESTORED = "restored"
 
-def _reader(spark: SparkSession, fmt: str):
-    r = spark.read.option("ignoreCorruptFiles", "true")
-    if fmt == "csv":
-        r = r.option("header", "true")
-    return r
+
+def committed_files(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """What became of every file that the sink's streaming query committed: ``file, path, state``.
+
+    ``state`` is 'intact', 'damaged' (its length is not the one it was written
+    with) or 'lost' (gone from the folder). A folder that no streaming query
+    wrote has no commit log; there every data file counts as committed.
+    """
+    found, log_dir = _data_file_listing(spark, sink_dir), f"{sink_dir.rstrip('/')}/_spark_metadata"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_dir)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return found.select("file", "path", F.lit("intact").alias("state"))
+    # DataFrame readers skip folders whose names start with an underscore.
+    entries = spark.sparkContext.textFile(f"{log_dir}/*").filter(lambda line: line.startswith("{"))
+    log = spark.read.schema("path string, size long").json(entries).select(
+        F.substring_index("path", "/", -1).alias("name"), "size").distinct()
+    state = (F.when(F.col("length").isNull(), "lost").when(F.col("length") != F.col("size"), "damaged").otherwise("intact"))
+    # The log holds file names as parts of a URI.
+    return (log.withColumn("file", F.url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))).join(found, "file", "left")
+            .select("file", F.coalesce("path", F.concat(F.lit(f"{sink_dir.rstrip('/')}/"), "file")).alias("path"), state.alias("state")))
 
 
 def committed_sink_rows(spark: SparkSession, sink_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Every row of every committed, readable file of a cleaned sink folder, with its file name."""
-    from starframe.streaming.topic import CLEANED_COLUMNS
-    schema = read_cleaned_sink(spark, sink_dir, fmt).schema
-    df = _reader(spark, fmt).schema(schema).format(fmt).load(sink_dir)
-    return df.select(*CLEANED_COLUMNS, F.col("_metadata.file_name").alias("_file"))
+    """Every row of every committed, intact file of a cleaned sink folder, with its file name.
+
+    Rows that ``repair_sink`` restored have the name of the file it wrote them to.
+    """
+    intact = [r.path for r in committed_files(spark, sink_dir).where("state = 'intact'").select("path").collect()]
+    restored = f"{sink_dir.rstrip('/')}/{RESTORED}"
+    rows = read_cleaned_files(spark, intact, fmt).select(*CLEANED_COLUMNS, F.col("_metadata.file_name").alias("_file"))
+    try:
+        back = read_cleaned_files(spark, [restored], "parquet")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    return rows.union(back.select(*CLEANED_COLUMNS, F.col("_metadata.file_name").alias("_file")))
+
+
+def repair_sink(spark: SparkSession, sink_dir: str, wanted: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Restore the rows of damaged and lost files of a cleaned sink; return the state of every committed file.
+
+    ``wanted`` holds the rows that the sink should have, such as the whole topic
+    cleaned again. Those that its intact files lack, counting repeated rows, are
+    written to a folder of the sink that ``committed_sink_rows`` reads too; files
+    that are there stay as they are. A second repair, or that of an undamaged
+    sink, writes nothing.
+    """
+    states = stored(committed_files(spark, sink_dir), "file-states")
+    if states.where("state != 'intact'").isEmpty():
+        return states
+    columns = [c for c in CLEANED_COLUMNS if c != "processed_at"]
+    lacking = stored(wanted.select(*columns).exceptAll(committed_sink_rows(spark, sink_dir, fmt).select(*columns)), "lacking")
+    if not lacking.isEmpty():
+        at = lacking.sparkSession.sql("SELECT current_timestamp() AS now").first().now
+        lacking.withColumn("processed_at", F.lit(at)).write.mode("append").parquet(f"{sink_dir.rstrip('/')}/{RESTORED}")
+    return states
 
 
 def with_location(df: DataFrame) -> DataFrame:
@@ -65,7 +112,7 @@ def catalog_read(spark: SparkSession, catalog_path: str) -> DataFrame:
     return spark.read.parquet(catalog_path)
 
 
-def _data_file_listing(spark: SparkSession, sink_dir: str, fmt: str) -> DataFrame:
+def _data_file_listing(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Path, name and size of every data file directly in the sink folder.
 
     The folder is listed through the Hadoop file system (names and sizes
@@ -87,16 +134,18 @@ def _data_file_listing(spark: SparkSession, sink_dir: str, fmt: str) -> DataFram
 def load_report(spark: SparkSession, sink_dir: str, fmt: str = "parquet") -> DataFrame:
     """One row per data file of a sink folder: file, rows it gave, and status.
 
-    ``rows`` counts the rows the catalog load takes from the file (committed
-    files only). ``status`` is ``loaded`` when it gave rows, ``empty`` when it
-    is readable but gave none (zero bytes, a header alone, or not named by the
-    commit log), and ``unreadable`` for a Parquet file whose footer is missing.
+    ``rows`` counts the rows the catalog load takes from the file (committed,
+    intact files only). ``status`` is ``loaded`` when it gave rows, ``empty``
+    when it is readable but gave none (zero bytes, a header alone, or not named
+    by the commit log), and ``unreadable`` for a committed file that is damaged
+    and a Parquet file without a footer.
     """
     counts = committed_sink_rows(spark, sink_dir, fmt).groupBy(F.col("_file").alias("file")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    files = _data_file_listing(spark, sink_dir, fmt)
+    damaged = committed_files(spark, sink_dir).where("state = 'damaged'").select("file", F.lit(True).alias("damaged"))
+    files = _data_file_listing(spark, sink_dir).join(damaged, "file", "left")
     joined = files.join(counts, "file", "left").select(
-        "file", "path", "length", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+        "file", "path", "length", "damaged", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
     if fmt == "parquet":
         # Only files that gave no rows are opened, and only their first and last bytes are kept.
         zero = joined.where((F.col("rows") == 0) & (F.col("length") > 0)).select("path").collect()
@@ -113,7 +162,7 @@ def load_report(spark: SparkSession, sink_dir: str, fmt: str = "parquet") -> Dat
     else:
         readable = F.lit(True)
     status = (F.when(F.col("rows") > 0, F.lit("loaded"))
-              .when((F.col("length") == 0) | readable, F.lit("empty"))
+              .when(F.col("damaged").isNull() & ((F.col("length") == 0) | readable), F.lit("empty"))
               .otherwise(F.lit("unreadable")))
     return joined.select("file", "rows", status.alias("status"))
 

@@ -166,13 +166,18 @@ def stream_quarantine(records: DataFrame, accepted_path: str, quarantine_path: s
 
 def read_cleaned_sink(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The committed rows of a cleaned sink folder, with the cleaned schema."""
+    return read_cleaned_files(spark, [path], fmt)
+
+
+def read_cleaned_files(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """The rows of cleaned files or folders, with the cleaned schema."""
     schema = T.StructType([T.StructField("source_id", T.LongType())]
                           + [T.StructField(c, T.DoubleType()) for c in MEASURES]
                           + [T.StructField("processed_at", T.TimestampType())])
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.format(fmt).load(path)
+    return reader.format(fmt).load(paths)
 
 
 def stream_impute(stream: DataFrame, fill: CatalogFill) -> DataFrame:

@@ -14,6 +14,7 @@ from starframe.operators.extract import (extract_progress, incremental_extract,
 from starframe.plans import serving, topic_jobs
 from starframe.schema import ARCHIVE_COLUMNS, LEGACY_COLUMNS
 from starframe.session import new_work_dir
+from starframe.sources import sinks
 from starframe.sources.sinks import publish_once, publish_to_topic
 from starframe.sources.tables import archive_sources, topic_messages
 from starframe.streaming import refresh
@@ -91,6 +92,35 @@ def test_quarantine_splits_the_stream_and_resumes(spark):
                                   [(2, "bad_json", b"{"), (3, "null_value", None), (4, "empty", b"")])
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_damaged_and_lost_files_of_a_sink(spark, tmp_path, fmt):
+    """Committed files are cut, emptied and removed; the load names and skips them, a repair brings back their rows."""
+    topic, sink = f"{tmp_path}/topic", f"{tmp_path}/sink"
+    for i in range(5):
+        rows = [record(2 * i, 0, 10 + i), record(2 * i + 1, 0, b"{")]
+        spark.createDataFrame(rows, streams.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    streams.run_to_sink(streams.stream_clean(spark, topic, max_files_per_trigger=1), sink, f"{tmp_path}/checkpoint", fmt)
+    whole = streams.decode_and_clean(spark.read.parquet(topic))
+    assert sinks.repair_sink(spark, sink, whole, fmt).where("state != 'intact'").count() == 0
+
+    files = sorted(path for path in (tmp_path / "sink").iterdir() if path.suffix == f".{fmt}")
+    files[0].write_bytes(files[0].read_bytes()[:-9])
+    files[1].write_bytes(b"")
+    files[2].unlink()
+    for path in (tmp_path / "sink").glob(".*.crc"):
+        path.unlink()
+    states = {r.file: r.state for r in sinks.committed_files(spark, sink).collect()}
+    assert [states[path.name] for path in files] == ["damaged", "damaged", "lost", "intact", "intact"]
+    report = {r.file: (r.rows, r.status) for r in sinks.load_report(spark, sink, fmt).collect()}
+    assert report == {files[0].name: (0, "unreadable"), files[1].name: (0, "unreadable"), files[3].name: (2, "loaded"), files[4].name: (2, "loaded")}
+    assert sinks.catalog_load(spark, sink, f"{tmp_path}/catalog", fmt).count() == 4
+
+    for _ in range(2):
+        sinks.repair_sink(spark, sink, whole, fmt)
+        rows = sinks.committed_sink_rows(spark, sink, fmt).collect()
+        assert sorted(r.source_id or 0 for r in rows) == [0] * 5 + [10, 11, 12, 13, 14]
+
+
 def test_failing_sink_stops_the_others_at_once(spark, tmp_path):
     """The second query fails while the first waits for input that never ends."""
     endless = spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/a").start()
