@@ -1,12 +1,12 @@
 """Benchmark decontamination with a positional inverted index of the training texts.
 
-The index stores a posting (term, document, position) for every word that any
-benchmark item uses. Each window of an item is looked up by its rarest terms:
-two more than may be changed in a near match, so that two of them stand in
-their places wherever the window does. Their offset-adjusted postings are
-intersected before the more frequent terms are read at all. What survives is
-verified term by term, which tells exact matches from near ones, where most but
-not all words of a window stand in their places.
+The index stores a posting (term, document, position) for every pair of
+neighbouring words that any benchmark item has, too; pairs are some hundred
+times rarer than their words. Each window of an item is looked up by its rarest
+pairs: so many that two of them stand in their places wherever the window does,
+even with as many words changed as a near match may have. Their offset-adjusted
+postings are intersected, and what survives is verified word by word in the
+documents themselves, which tells exact matches from near ones.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from starframe.session import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What stands between words: ASCII other than digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Stands for the word after the last one, or for any word.
+ALONE = ""
 
 
 def words(text: Column) -> Column:
@@ -41,41 +43,37 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Repeated rows each get a result. Null texts have no words; items
     with a null id count as hits but are not listed. Other columns are ignored.
     """
+    if 2 * (window - near_words) + 2 > window - 1:
+        raise ValueError("a near match must keep more than half of a window's words, and three more")
     item = F.col("item_words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(item) - window, F.lit(0)))
     items = stored(benchmark.select(F.col(item_col).cast("string").alias("item_id"),
                                     words(F.col(item_text_col)).alias("item_words"))
                    .where(F.size("item_words") > 0).distinct()
                    .withColumn("item", F.monotonically_increasing_id()), "items")
-    item_terms = items.select("item", F.posexplode("item_words").alias("at", "word"))
-    vocabulary = stored(item_terms.select("word").distinct().withColumn(
-        "term", F.monotonically_increasing_id()), "vocabulary")
-    item_terms = stored(item_terms.join(vocabulary, "word").select("item", "at", "term"), "items")
-
-    index = _index(docs, vocabulary, id_col, text_col)
-    postings = index.where("term is not null").select("term", "row", "position")
+    single = not items.where(F.size("item_words") == 1).isEmpty()
+    item_pairs = items.select("item", F.posexplode(F.slice(_pairs(item), F.lit(1), F.greatest(F.size(item) - 1, F.lit(1))))
+                              .alias("at", "pair")).select("item", "at", "pair.*")
+    vocabulary = stored(item_pairs.select("word", "after").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
+    item_terms = stored(item_pairs.join(vocabulary, ["word", "after"]).select("item", "at", "term"), "items")
+
+    index = _index(docs, vocabulary, id_col, text_col, single)
+    postings, texts = index.where("term is not null").select("term", "row", "position"), index.where("term is null")
     frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
 
-    # The rarest terms of every window, those that no document has included: they count as changed.
+    # The rarest pairs of every window, those that no document has included. A changed word breaks two pairs.
     length = F.least(F.size(item), F.lit(window))
-    changed = F.greatest(length - near_words, F.lit(0))
-    spans = items.select("item", F.explode(starts).alias("start"), length.alias("length"), changed.alias("changed"))
-    in_window = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("length"))
+    pairs, broken = F.greatest(length - 1, F.lit(1)), 2 * F.greatest(length - near_words, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(item) - window, F.lit(0)))
+    spans = items.select("item", F.explode(starts).alias("start"), pairs.alias("pairs"), F.least(broken + 2, pairs).alias("looked_up"),
+                         F.least(F.lit(2), pairs - broken).alias("least"))
+    in_window = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("pairs"))
     term = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")
-    looked_up = F.least(F.col("changed") + 2, F.col("length"))
     rarest = (spans.join(item_terms, "item").where(in_window).join(frequency, "term", "left")
-              .groupBy("item", "start", "changed", "length").agg(F.array_sort(F.collect_list(term)).alias("t"))
-              .select("item", (looked_up - F.col("changed")).alias("least"), F.explode(F.slice("t", F.lit(1), looked_up)).alias("t")))
+              .groupBy("item", "start", "looked_up", "least").agg(F.array_sort(F.collect_list(term)).alias("t"))
+              .select("item", "least", F.explode(F.slice("t", F.lit(1), F.col("looked_up"))).alias("t")))
     wanted = stored(rarest.where("t.n > 0").select("item", "least", "t.at", "t.term").distinct(), "windows")
     places = stored(_intersected(postings, wanted), "places")
-
-    # Verify whole items where enough terms stand in place: runs of consecutive words, as long as a window.
-    expected = places.join(item_terms, "item").select(
-        F.col("row").alias("r"), "item", "shift", "at", (F.col("shift") + F.col("at")).alias("p"),
-        F.col("term").alias("t"))
-    near = postings.join(places.select("row").distinct(), "row", "left_semi")
-    in_place = near.join(expected, (F.col("row") == F.col("r")) & (F.col("position") == F.col("p"))
-                         & (F.col("term") == F.col("t"))).select("row", "item", "shift", "at")
+    in_place = _words_in_place(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), texts, places, items)
     line = Window.partitionBy("row", "item", "shift").orderBy("at")
     around = F.count("*").over(line.rangeBetween(0, window - 1))
     runs = (in_place.select("row", "item", "shift", "at", (F.col("at") - F.row_number().over(line)).alias("run"),
@@ -92,7 +90,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     nearly = (runs.where(F.col("exact") | (F.col("around") >= near_words))
               .groupBy("row").agg(F.count_distinct("item").alias("n_near_items")))
     found = nearly.join(hit, "row", "left").join(named, "row", "left").withColumnRenamed("row", "of")
-    return (index.where("term is null").join(found, F.col("row") == F.col("of"), "left")
+    return (texts.join(found, F.col("row") == F.col("of"), "left")
             .select(F.col("id").alias(id_col), "text_key", F.col("position").cast("long").alias("n_words"),
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -105,20 +103,55 @@ def _intersected(postings: DataFrame, wanted: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("row", "item", "shift"))
 
 
-def _index(docs: DataFrame, vocabulary: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Stored postings, and per document one row without a term whose position is its number of words."""
+def _pairs(said: Column) -> Column:
+    """Every word with the word after it, ``ALONE`` behind the last: an array of (word, after)."""
+    after = F.concat(F.slice(said, F.lit(2), F.size(said)), F.array(F.lit(ALONE)))
+    return F.arrays_zip(said.alias("word"), after.alias("after"))
+
+
+def _index(docs: DataFrame, vocabulary: DataFrame, id_col: str, text_col: str, single: bool) -> DataFrame:
+    """Stored postings, and per document one row without a term whose position is its number of words.
+
+    Words are looked up without the word after them too if there are items of a ``single`` word.
+    """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         F.xxhash64(text_col).alias("text_key"), words(F.col(text_col)).alias("w"))
     each = texts.select("row", "id", "text_key", F.posexplode(
-        F.concat("w", F.array(F.lit(None).cast("string")))).alias("position", "word"))
-    known = vocabulary.select(F.col("word").alias("known"), "term")
+        F.arrays_zip(F.concat("w", F.array(F.lit(None).cast("string"))).alias("word"),
+                     F.slice("w", F.lit(2), F.size("w")).alias("after"))).alias("position", "pair"))
+    each = each.select("row", "id", "text_key", "position", "pair.word", "pair.after")
+    if single:
+        both = F.explode(F.when(F.col("word").isNull(), F.array("after")).otherwise(F.array("after", F.lit(ALONE))))
+        each = each.withColumn("after", both)
+    known = vocabulary.select(F.col("word").alias("known"), F.col("after").alias("then"), "term")
     last = F.col("word").isNull()
-    return stored(each.join(known, F.col("word") == F.col("known"), "left")
+    return stored(each.join(known, (F.col("word") == F.col("known")) & (F.col("after") == F.col("then")), "left")
                   .where(F.col("term").isNotNull() | last)
                   .select("term", "row", "position", F.when(last, F.col("id")).alias("id"),
                           F.when(last, F.col("text_key")).alias("text_key")), "postings")
 
 
+def _words_in_place(docs: DataFrame, texts: DataFrame, places: DataFrame, items: DataFrame) -> DataFrame:
+    """Words of the items that stand in their places where an item may lie: ``row, item, shift, at``.
+
+    Only documents with such places are read again; each meets all its places at once.
+    """
+    asked = places.join(items.select("item", "item_words"), "item").groupBy("row").agg(
+        F.collect_list(F.struct("item", "shift", "item_words")).alias("places"))
+    asked = asked.join(texts.select(F.col("row").alias("r"), F.col("id").alias("of"), F.col("text_key").alias("key")), F.col("row") == F.col("r"))
+    said = docs.select("id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
+    met = said.join(asked, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")))
+
+    def in_place(place: Column) -> Column:
+        at = F.sequence(F.lit(0), F.size(place["item_words"]) - 1)
+        same = F.filter(at, lambda i: F.get("w", (place["shift"] + i).cast("int")) == F.get(place["item_words"], i))
+        return F.struct(place["item"].alias("item"), place["shift"].alias("shift"), same.alias("at"))
+
+    # Repeated documents meet the places of all their copies, which are the same.
+    return (met.select("row", F.inline(F.transform("places", in_place)))
+            .select("row", "item", "shift", F.explode("at").alias("at")).distinct())
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
