@@ -138,9 +138,11 @@ def _words_in_place(docs: DataFrame, texts: DataFrame, places: DataFrame, items:
     """
     asked = places.join(items.select("item", "item_words"), "item").groupBy("row").agg(
         F.collect_list(F.struct("item", "shift", "item_words")).alias("places"))
-    asked = asked.join(texts.select(F.col("row").alias("r"), F.col("id").alias("of"), F.col("text_key").alias("key")), F.col("row") == F.col("r"))
-    said = docs.select("id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
-    met = said.join(asked, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")))
+    keys = texts.select(F.col("row").alias("r"), F.col("id").alias("of"), F.col("text_key").alias("key"))
+    wanted = stored(keys.join(places.select("row").distinct(), F.col("row") == F.col("r"), "left_semi"), "wanted")
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("key"))
+    said = docs.join(wanted.select("of", "key").distinct(), same, "left_semi").select("id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
+    met = said.join(wanted.join(asked, F.col("row") == F.col("r")), F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")))
 
     def in_place(place: Column) -> Column:
         at = F.sequence(F.lit(0), F.size(place["item_words"]) - 1)
