@@ -20,7 +20,7 @@ from starframe.schema import MEASURES, MESSAGE_NUMBER_FIELDS
 
 # A last field with the payload's own hash: read back only if the parser took the payload whole.
 _END, _CORRUPT = "_end", "_corrupt_record"
-_PARSED = T.StructType([T.StructField("source_id", T.StringType())]
+_PARSED = T.StructType([T.StructField("source_id", T.StringType()), T.StructField("phot_variable_flag", T.StringType())]
                        + [T.StructField(c, T.DoubleType()) for c in MESSAGE_NUMBER_FIELDS]
                        + [T.StructField(_END, T.LongType()), T.StructField(_CORRUPT, T.StringType())])
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
@@ -31,8 +31,13 @@ _QUOTED = rf'("(?:source_id|{"|".join(MESSAGE_NUMBER_FIELDS)})"\s*:\s*")'
 _KEY_NUMBER = r'("source_id"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}])'
 
 
-def decoded_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """The named extra columns, ``status`` and the star columns of every payload.
+# A flag that is a JSON string gets a mark, which tells it from other values read as text.
+_FLAG = r'("phot_variable_flag"\s*:\s*")'
+
+
+def decoded_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                     fields: list[str] = MEASURES) -> DataFrame:
+    """The named extra columns, ``status`` and the star columns of every payload: its key and ``fields``.
 
     ``status`` is the first problem, or 'ok': null_value, empty (blank),
     bad_json (not UTF-8 or not exactly one JSON object; bare NaN is a number),
@@ -46,6 +51,8 @@ def decoded_messages(df: DataFrame, value_col: str = "value", keep: list[str] |
     ended = F.regexp_replace(text, F.lit(r"\}[ \t\r\n]*\z"),
                              F.concat(F.lit(f',"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}")))
     ended = F.regexp_replace(F.regexp_replace(ended, _QUOTED, "$1x"), _KEY_NUMBER, '$1"$2"')
+    if "phot_variable_flag" in fields:
+        ended = F.regexp_replace(ended, _FLAG, "$1=")
     parsed = df.select(*(keep or []), value.alias("_value"), F.inline(F.array(F.from_json(ended, _PARSED, _OPTIONS))))
 
     text = F.col("_value").cast("string")
@@ -58,8 +65,10 @@ def decoded_messages(df: DataFrame, value_col: str = "value", keep: list[str] |
               .when(~whole, "bad_json").when(~integer, "no_source_id")
               .when(F.col(_CORRUPT).isNotNull(), "bad_field").otherwise("ok"))
     key = F.when(whole & (exact == F.floor(exact)), exact.cast(T.DecimalType(38, 0)).try_cast("long"))
+    flag = F.when(F.startswith(F.col("phot_variable_flag"), F.lit("=")), F.substr("phot_variable_flag", F.lit(2)))
+    values = {c: flag if c == "phot_variable_flag" else nan_to_null(F.col(c)) for c in fields}
     return parsed.select(*(keep or []), status.alias("status"), key.alias("source_id"),
-                         *(F.when(whole, nan_to_null(F.col(c))).alias(c) for c in MEASURES))
+                         *(F.when(whole, value).alias(c) for c, value in values.items()))
 
 
 def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:

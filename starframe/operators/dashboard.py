@@ -56,6 +56,26 @@ def cluster_map(labelled: DataFrame) -> DataFrame:
             .distinct())
 
 
+def cluster_map_tiles(labelled: DataFrame, finest: int = 10) -> DataFrame:
+    """The cluster map in tiles for zoom levels 0 to ``finest``: stars, clusters and the commonest label of each tile.
+
+    Level 0 has two tiles of 180 degrees; each level halves their side. Stars
+    are counted once, in the finest tiles, and coarser levels add those up.
+    """
+    def tile(degrees, last: int):
+        return F.least(F.floor(degrees / F.lit(180.0 / 2 ** finest)), F.lit(last)).cast("int")
+
+    stars = labelled.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    fine = stars.groupBy(tile(ra_to_longitude(F.col("ra")) + 180, 2 ** (finest + 1) - 1).alias("fx"),
+                         tile(F.col("dec") + 90, 2 ** finest - 1).alias("fy"), "cluster").agg(F.count("*").alias("stars"))
+    levels = fine.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    x, y = (F.floor(F.col(c) / F.pow(F.lit(2.0), finest - F.col("zoom"))).cast("int") for c in ("fx", "fy"))
+    labels = levels.groupBy("zoom", x.alias("x"), y.alias("y"), "cluster").agg(F.sum("stars").alias("stars"))
+    commonest = F.max_by("cluster", F.struct("stars", -F.col("cluster")))
+    return labels.groupBy("zoom", "x", "y").agg(F.sum("stars").alias("stars"), F.count_if(F.col("cluster") >= 0).alias("clusters"),
+                                                commonest.alias("cluster"))
+
+
 def distance_vs_parallax(df: DataFrame) -> DataFrame:
     """Distinct (distance, parallax) pairs where both are present."""
     return (df.select("distance_gspphot", "parallax")

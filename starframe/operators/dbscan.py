@@ -35,6 +35,11 @@ from starframe.session import stored
 AROUND = [(dx, dy) for dx, dy in product(range(-2, 3), repeat=2)]
 
 
+def _side(eps: float) -> float:
+    """Side of the cells in which any two positions are within ``eps`` of each other."""
+    return float(eps) / math.sqrt(2.0) * (1.0 - 1e-12)
+
+
 def _within(a: tuple[Column, Column], b: tuple[Column, Column], eps: float) -> Column:
     dra, ddec = a[0] - b[0], a[1] - b[1]
     return dra * dra + ddec * ddec <= F.lit(float(eps) * float(eps))
@@ -88,7 +93,7 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     Every row of ``cleaned`` counts as a star of its own, so rows repeated at
     one position all count as neighbours. Positions absent here are noise.
     """
-    side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-12)
+    side = _side(eps)
     positions = distinct_positions(cleaned.select(key, "ra", "dec"), key)
     positions = stored(positions.withColumn("fx", grid_cell(F.col("ra"), side))
                        .withColumn("fy", grid_cell(F.col("dec"), side)), "positions")
@@ -116,6 +121,16 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
             .union(border.select("ra", "dec", "cluster", F.lit("border"))))
 
 
+def lowest_cluster_within(points: DataFrame, core: DataFrame, eps: float = 0.1) -> DataFrame:
+    """(ra, dec, cluster) of the points within ``eps`` of a core star: the lowest cluster among those core stars.
+
+    ``points`` holds distinct positions, ``core`` core stars with their cluster.
+    """
+    side = _side(eps)
+    points, core = (df.withColumns({"fx": grid_cell(F.col("ra"), side), "fy": grid_cell(F.col("dec"), side)}) for df in (points, core))
+    return _near(points, core, eps).groupBy("ra", "dec").agg(F.min("n_cluster").alias("cluster"))
+
+
 def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``cluster`` and ``role`` to rows by their position; unlabelled rows are noise, -1."""
     return (rows.join(labels, ["ra", "dec"], "left")

@@ -165,12 +165,21 @@ def zscore_outliers(df: DataFrame, names: list[str] | None = None, threshold: fl
     present; a NULL value or a zero deviation gives a NULL z, which never
     exceeds the threshold.
     """
+    return df.withColumn("outlier", outlier_column(fit_spread(df, names), threshold, how))
+
+
+def fit_spread(df: DataFrame, names: list[str] | None = None) -> Scaler:
+    """Mean and population deviation of each feature over the rows where it is present; None where there are none."""
     names = list(names or FEATURES)
     r = df.agg(*[F.avg(n).alias(f"m_{n}") for n in names],
                *[F.stddev_pop(n).alias(f"s_{n}") for n in names]).first()
+    return Scaler(tuple(names), tuple(r[f"m_{n}"] for n in names), tuple(r[f"s_{n}"] for n in names))
+
+
+def outlier_column(spread: Scaler, threshold: float = 3.0, how: str = "all") -> Column:
+    """Whether |z| exceeds the threshold in all (or any) features of ``spread``."""
     flags = []
-    for n in names:
-        m, s = r[f"m_{n}"], r[f"s_{n}"]
+    for n, m, s in zip(spread.names, spread.means, spread.stds):
         if m is None or s is None or s == 0:
             flags.append(F.lit(False))
             continue
@@ -179,4 +188,4 @@ def zscore_outliers(df: DataFrame, names: list[str] | None = None, threshold: fl
     out = flags[0]
     for f in flags[1:]:
         out = (out & f) if how == "all" else (out | f)
-    return df.withColumn("outlier", out)
+    return out

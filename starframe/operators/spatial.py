@@ -260,6 +260,25 @@ def cone_search_batch(layout: DataFrame, cones: DataFrame, key: str = "source_id
             .select("request_id", key, separation.alias("separation_deg")))
 
 
+def crossmatch(stars: DataFrame, catalog: DataFrame, radius_deg: float = 1 / 3600, key: str = "source_id") -> DataFrame:
+    """The nearest catalog star of each star within ``radius_deg``, by position alone.
+
+    Returns the star's key, ``neighbours`` (catalog stars within the radius),
+    ``match_id`` and ``separation_deg`` of the nearest (the smallest key of
+    equally near ones), and ``mates``: how many other stars have the same match.
+    """
+    around = stars.select(F.col(key).alias("request_id"), "ra", "dec", F.lit(float(radius_deg)).alias("radius_deg"))
+    near = cone_search_batch(catalog, around, key).groupBy("request_id").agg(
+        F.count("*").alias("neighbours"), F.min(F.struct("separation_deg", key)).alias("nearest"))
+    near = stored(near.select(F.col("request_id").alias("of"), "neighbours", F.col(f"nearest.{key}").alias("match_id"), "nearest.separation_deg"),
+                  "matches")
+    mates = near.groupBy(F.col("match_id").alias("shared")).agg((F.count("*") - 1).alias("mates"))
+    matched = near.join(mates, F.col("match_id") == F.col("shared"))
+    return stars.select(key).join(matched, F.col(key) == F.col("of"), "left").select(
+        key, F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"), "match_id", "separation_deg",
+        F.coalesce("mates", F.lit(0)).cast("long").alias("mates"))
+
+
 def dec_band(dec, cell_deg: float = 1.0):
     """floor(dec / cell_deg) in doubles; NULL for a NULL dec."""
     return F.floor(dec / F.lit(float(cell_deg))).cast("int")

@@ -8,11 +8,14 @@ fused into the scan's generated code and no job pays a separate pass for them.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starframe.functions.cleaning import clean_measure, nan_to_null
 from starframe.operators.clean import clean_catalog, cleaning_audit
+from starframe.operators.spatial import crossmatch
 from starframe.plans.sql_common import CLEANED_ARCHIVE_SQL, CLEANED_ARCHIVE_STRICT_SQL
 from starframe.schema import ARCHIVE_COLUMNS
-from starframe.sources.tables import archive_sources
+from starframe.sources.tables import archive_sources, legacy_sources
 
 
 def cleaned_archive(spark: SparkSession, tables_dir: str, strict: bool = False,
@@ -44,6 +47,13 @@ def cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_audit(archive_sources(spark, tables_dir))
 
 
+def legacy_crossmatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive star at the position of each star of the older export, within an arcsecond."""
+    legacy = legacy_sources(spark, tables_dir).select("source_id", "ra", "dec").dropDuplicates(["source_id"])
+    position = {c: clean_measure(c, nan_to_null(F.col(c))) for c in ("ra", "dec")}
+    return crossmatch(legacy.withColumns(position), cleaned_archive(spark, tables_dir))
+
+
 CLEAN_CATALOG_SQL = CLEANED_ARCHIVE_SQL
 
 CLEAN_CATALOG_STRICT_SQL = CLEANED_ARCHIVE_STRICT_SQL

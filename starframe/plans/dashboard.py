@@ -61,6 +61,11 @@ def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.cluster_map(labelled_archive(spark, tables_dir))
 
 
+def cluster_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster map in tiles, for every zoom level of the dashboard."""
+    return sheets.cluster_map_tiles(labelled_archive(spark, tables_dir))
+
+
 def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.cluster_members(labelled_archive(spark, tables_dir))
 

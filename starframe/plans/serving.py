@@ -25,6 +25,7 @@ from starframe.schema import PREDICTION_COLUMNS
 from starframe.session import new_work_dir, stored
 from starframe.sources import sinks
 from starframe.sources.tables import read_table, table_path
+from starframe.streaming import scoring
 from starframe.streaming import topic as streams
 
 
@@ -66,6 +67,15 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("partition", "offset", "timestamp", "status", "value", *streams.CLEANED_COLUMNS)
 
 
+def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, predicted positions and outlier flag of every topic record, from models fitted on the archive."""
+    work = new_work_dir(spark, "stream-score")
+    fitted = scoring.fit_star_models(cleaned_archive(spark, tables_dir))
+    records = streams.topic_stream_source(spark, topic_source(tables_dir))
+    scoring.stream_score(records, fitted, f"{work}/scores", f"{work}/checkpoint")
+    return scoring.read_batches(spark, f"{work}/scores")
+
+
 def stream_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned stream filled with statistics fitted once on the cleaned archive."""
     fill = fit_catalog_fill(cleaned_archive(spark, tables_dir))
