@@ -48,15 +48,58 @@ PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 SMOOTHED_OVER = 5
 
 
+class Elements:
+    """The elements of a page in page order, each after the one around it; 0 stands around all."""
+
+    def __init__(self) -> None:
+        self.around = [0]
+        self.tag = [""]
+        #: Elements with the same tags from the root down have the same path.
+        self.path = [0]
+        #: Whether an element is, or stands in, an article or the main part; in a title.
+        self.in_article = [False]
+        self.in_title = [False]
+        self._paths: dict[tuple[int, str], int] = {}
+
+    def add(self, tag: str, around: int) -> int:
+        self.around.append(around)
+        self.tag.append(tag)
+        self.path.append(self._paths.setdefault((self.path[around], tag), len(self._paths) + 1))
+        self.in_article.append(self.in_article[around] or tag in ("article", "main"))
+        self.in_title.append(self.in_title[around] or tag == "h1" and around > 0)
+        return len(self.tag) - 1
+
+    def sums(self, own: dict[int, int]) -> list[int]:
+        """For every element the values of itself and of all that stands in it."""
+        sums = [own.get(i, 0) for i in range(len(self.tag))]
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.around[i]] += sums[i]
+        return sums
+
+    def within(self, chosen: set[int]) -> list[bool]:
+        """For every element whether it is, or stands in, a chosen one."""
+        inside = [0 in chosen]
+        for i in range(1, len(self.tag)):
+            inside.append(inside[self.around[i]] or i in chosen)
+        return inside
+
+
+#: Text outside furniture: the element it stands in, its block and the text.
+Node = tuple[int, int, str]
+
+
 def main_text(page: str | None) -> str:
-    """The article of an HTML page: one line per block, white space collapsed; empty for null or no text."""
-    nodes = _text_nodes(page or "")
+    """The article of an HTML page: one line per block, white space collapsed; empty for null or no text.
+
+    Time and memory grow with the page's length, however deep its elements are nested.
+    """
+    elements, nodes = _text_nodes(page or "")
     if not nodes:
         return ""
-    inside = _article(nodes)
+    inside = elements.within({_article(elements, nodes)})
     blocks: dict[int, list[str]] = {}
-    for path, _, block, text in nodes:
-        if path[:len(inside)] == inside:
+    for element, block, text in nodes:
+        if inside[element]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
@@ -71,20 +114,27 @@ def main_text_column(page: Column) -> Column:
     return of(page)
 
 
-def _text_nodes(page: str) -> list[tuple[tuple[int, ...], str, int, str]]:
-    """Text outside furniture: (ids of the open elements, their tags, block number, text)."""
-    nodes, tags, ids, at, block, next_id, hidden_at = [], [], [], 0, 0, 1, None
-    doubtful: dict[int, set[str]] = {}
+def _text_nodes(page: str) -> tuple[Elements, list[Node]]:
+    """The page's elements and its text outside furniture."""
+    elements, nodes, at, block, hidden_at = Elements(), [], 0, 0, None
+    # The open elements, and for each tag where in that list its elements are.
+    opened, places = [0], {}
+    doubtful: dict[int, bool] = {}
+    marks: dict[str, dict[int, int]] = {"article": {}, "main": {}, "h1": {}}
 
     def text(until: int) -> None:
         if until > at and hidden_at is None:
             said = html.unescape(page[at:until])
             if said:
-                nodes.append((tuple(ids), "/".join(tags), block, said))
+                nodes.append((opened[-1], block, said))
 
-    def close(depth: int) -> None:
+    def close(tag: str) -> None:
+        """Close the innermost open element of a tag, with all in it."""
         nonlocal hidden_at
-        del tags[depth:], ids[depth:]
+        depth = places[tag][-1]
+        for element in opened[depth:]:
+            places[elements.tag[element]].pop()
+        del opened[depth:]
         if hidden_at is not None and depth <= hidden_at:
             hidden_at = None
 
@@ -97,8 +147,8 @@ def _text_nodes(page: str) -> list[tuple[tuple[int, ...], str, int, str]]:
         if not tag:
             continue
         if found["end"]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if places.get(tag):
+                close(tag)
             continue
         if tag in RAW:
             end = RAW[tag].search(page, at)
@@ -106,27 +156,23 @@ def _text_nodes(page: str) -> list[tuple[tuple[int, ...], str, int, str]]:
             continue
         if tag in VOID:
             continue
-        if tag in BLOCKS and "p" in tags:
-            close(len(tags) - 1 - tags[::-1].index("p"))
-        elif tag in CLOSES_OWN and tags and tags[-1] == tag:
-            close(len(tags) - 1)
+        if tag in BLOCKS and places.get("p"):
+            close("p")
+        elif tag in CLOSES_OWN and elements.tag[opened[-1]] == tag:
+            close(tag)
+        around = opened[-1]
+        element = elements.add(tag, around)
         if hidden_at is None:
-            if _is_furniture(tag, tags):
-                hidden_at = len(tags)
-            elif tag in ("article", "main", "h1"):
-                for outer in doubtful.keys() & set(ids):
-                    doubtful[outer].add(tag)
+            if tag in FURNITURE or tag == "header" and not elements.in_article[around]:
+                hidden_at = len(opened)
+            elif tag in marks:
+                marks[tag][element] = 1
             elif names := _furniture_names(tag, found["attrs"]):
-                doubtful[next_id] = {"readers"} if names & READERS_NAMES else set()
-        tags.append(tag)
-        ids.append(next_id)
-        next_id += 1
+                doubtful[element] = bool(names & READERS_NAMES)
+        places.setdefault(tag, []).append(len(opened))
+        opened.append(element)
     text(len(page))
-    return _without_furniture(nodes, doubtful) if doubtful else nodes
-
-
-def _is_furniture(tag: str, above: list[str]) -> bool:
-    return tag in FURNITURE or tag == "header" and not {"article", "main"} & set(above)
+    return elements, _without_furniture(elements, nodes, doubtful, marks) if doubtful else nodes
 
 
 def _furniture_names(tag: str, attributes: str) -> set[str]:
@@ -137,62 +183,59 @@ def _furniture_names(tag: str, attributes: str) -> set[str]:
     return parts & FURNITURE_NAMES | ({tag} & {"form"})
 
 
-def _without_furniture(nodes: list[tuple[tuple[int, ...], str, int, str]],
-                       doubtful: dict[int, set[str]]) -> list[tuple[tuple[int, ...], str, int, str]]:
+def _without_furniture(elements: Elements, nodes: list[Node], doubtful: dict[int, bool],
+                       marks: dict[str, dict[int, int]]) -> list[Node]:
     """Text outside the doubtful elements (with what they hold), and inside those that wrap the article.
 
     An element wraps it if it holds <main>, or else most of the text or a titled
     <article> while no article stands outside. Readers' comments and related
-    pages are often longer than the article, so there a title is needed too.
+    pages, for which ``doubtful`` is true, are often longer than the article, so
+    there a title is needed too.
     """
-    hidden = {i for i, holds in doubtful.items() if "readers" in holds and not holds & {"main", "h1"}}
-    nodes = [node for node in nodes if hidden.isdisjoint(node[0])]
-    sizes, inside_article = dict.fromkeys(doubtful, 0), set()
-    total, article_outside = 0, False
-    for path, where, _, text in nodes:
-        size, in_article = len(text.strip()), not {"article", "main"}.isdisjoint(where.split("/"))
-        total += size
-        around = [i for i in path if i in sizes]
-        for i in around:
-            sizes[i] += size
-            if not {"article", "main"}.isdisjoint(where.split("/")[:path.index(i)]):
-                inside_article.add(i)
-        article_outside |= in_article and size > 0 and not around
-    hidden = {i for i, holds in doubtful.items() if not (
-        "main" in holds or 2 * sizes[i] > total and (i in inside_article or not article_outside)
-        or {"article", "h1"} <= holds and not article_outside)}
-    return [node for node in nodes if hidden.isdisjoint(node[0])]
-
-
-def _article(nodes: list[tuple[tuple[int, ...], str, int, str]]) -> tuple[int, ...]:
-    """Ids of the open elements down to the article: the closest one around all nodes of content paths."""
-    sums: dict[str, list[int]] = {}
-    for _, path, _, text in nodes:
-        total = sums.setdefault(path, [0, 0, 0])
+    articles, mains, titles = (elements.sums(marks[tag]) for tag in ("article", "main", "h1"))
+    hidden = elements.within({i for i, readers in doubtful.items() if readers and not mains[i] and not titles[i]})
+    nodes = [node for node in nodes if not hidden[node[0]]]
+    own: dict[int, int] = {}
+    for element, _, text in nodes:
+        own[element] = own.get(element, 0) + len(text.strip())
+    sizes, in_doubt = elements.sums(own), elements.within(set(doubtful))
+    article_outside = any(size and elements.in_article[i] and not in_doubt[i] for i, size in own.items())
+    hidden = elements.within({i for i in doubtful if not (
+        mains[i] or 2 * sizes[i] > sizes[0] and (elements.in_article[elements.around[i]] or not article_outside)
+        or articles[i] and titles[i] and not article_outside)})
+    return [node for node in nodes if not hidden[node[0]]]
+
+
+def _article(elements: Elements, nodes: list[Node]) -> int:
+    """The article: the closest element around all nodes of content paths, or a better known one around that."""
+    sums: dict[int, list[int]] = {}
+    for element, _, text in nodes:
+        total = sums.setdefault(elements.path[element], [0, 0, 0])
         total[0] += len(text.strip())
         total[1] += len(PUNCTUATION.findall(text))
         total[2] += 1
-    ratios = np.array([[sums[path][0] / sums[path][2], sums[path][1] / sums[path][2]] for _, path, _, _ in nodes])
+    ratios = np.array([[total[0] / total[2], total[1] / total[2]] for total in (sums[elements.path[i]] for i, _, _ in nodes)])
     ones = np.ones(min(SMOOTHED_OVER, len(nodes)))
     weight = np.convolve(np.ones(len(nodes)), ones, "same")
     smooth = np.stack([np.convolve(column, ones, "same") / weight for column in ratios.T])
     fused = np.sqrt(smooth[0] * (1 + smooth[1])) * (ratios[:, 0] > 0)
-    chosen = [node for node, score in zip(nodes, fused) if score >= fused.mean() * (1 - 1e-9)]
-    common = chosen[0][0]
-    for path, *_ in chosen[1:]:
-        same = 0
-        while same < min(len(common), len(path)) and common[same] == path[same]:
-            same += 1
-        common = common[:same]
-    tags = chosen[0][1].split("/")[:len(common)]
+    chosen, least = {}, fused.mean() * (1 - 1e-9)
+    for (element, _, _), score in zip(nodes, fused):
+        if score >= least:
+            chosen[element] = chosen.get(element, 0) + 1
+    held = elements.sums(chosen)
+    # Elements around all chosen nodes lie in each other; the last one is the innermost.
+    common = max(i for i, n in enumerate(held) if n == held[0])
+    line = [common]
+    while line[-1]:
+        line.append(elements.around[line[-1]])
     for outer in ("article", "main"):
-        if outer in tags:
-            return common[:tags.index(outer) + 1]
-    while tags and tags[-1] not in ("div", "section", "body", "td"):
-        tags.pop()
+        if known := [i for i in line if elements.tag[i] == outer]:
+            return known[-1]
+    text = next((i for i in line if elements.tag[i] in ("div", "section", "body", "td")), 0)
     # A title beside the text belongs to the article.
-    if tags and tags[-1] != "body":
-        parent = common[:len(tags) - 1]
-        if any(path[:len(parent)] == parent and "/h1" in where for path, where, _, _ in nodes):
-            return parent
-    return common[:len(tags)]
+    if text and elements.tag[text] != "body":
+        beside = elements.within({elements.around[text]})
+        if any(beside[i] and elements.in_title[i] for i, _, _ in nodes):
+            return elements.around[text]
+    return text

@@ -28,9 +28,10 @@ from starframe.session import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
-#: Lengths are told apart in steps of this many tokens when patterns are planned.
-STEP = 4
-RANK_GROUPS = 128
+#: Short pieces are planned by their exact length, longer ones in steps of this many tokens.
+EXACT_UP_TO, STEP = 64, 4
+#: Pieces of one length are ranked in so many groups; full sequences, the most frequent length, in more.
+RANK_GROUPS, FULL_RANK_GROUPS = 128, 4096
 
 
 @cache
@@ -70,16 +71,19 @@ def packed(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     """
     cut = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                       pieces_column(F.col(text_col), ranks_path, capacity).alias("pieces"))
+    length = F.col("length")
+    planned = F.when(length <= EXACT_UP_TO, length).otherwise(F.least(F.ceil(length / STEP) * STEP, F.lit(capacity)))
+    groups = F.when(length == capacity, FULL_RANK_GROUPS).otherwise(RANK_GROUPS)
     pieces = stored(cut.select("row", "id", F.aggregate("pieces.length", F.lit(0).cast("long"), lambda a, b: a + b)
                                .alias("doc_tokens"), F.inline("pieces"))
-                    .withColumn("size", F.ceil(F.col("length") / STEP).cast("int"))
-                    .withColumn("group", F.pmod(F.xxhash64("row", "start"), F.lit(RANK_GROUPS)).cast("int")), "pieces")
+                    .withColumn("size", planned.cast("int"))
+                    .withColumn("group", F.pmod(F.xxhash64("row", "start"), groups).cast("int")), "pieces")
     # Ranks within a size are counted in groups, so that a frequent size isn't ranked in one task.
     counts = pieces.groupBy("size", "group").agg(F.count("*").alias("n")).toPandas().sort_values(["size", "group"])
     counts["before"] = counts.groupby("size").n.cumsum() - counts.n
     spark = docs.sparkSession
     before = spark.createDataFrame(counts[["size", "group", "before"]], "size int, group int, before long")
-    places = spark.createDataFrame(_places(counts.groupby("size").n.sum().to_dict(), -(-capacity // STEP)),
+    places = spark.createDataFrame(_places(counts.groupby("size").n.sum().to_dict(), capacity),
                                    "size int, first long, past long, sequence long")
     in_group = F.row_number().over(Window.partitionBy("size", "group").orderBy("row", "start"))
     ranked = (pieces.withColumn("in_group", in_group).join(F.broadcast(before), ["size", "group"])
@@ -95,9 +99,17 @@ def packed(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
 
 def _places(demand: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
-    """Where the pieces of each size go: ranks [first, past) to the sequences from ``sequence`` on, one each."""
-    places, used, sequence = [], dict.fromkeys(demand, 0), 0
-    for pattern, times in cutting_patterns({int(k): int(n) for k, n in demand.items()}, capacity):
+    """Where the pieces of each size go: ranks [first, past) to the sequences from ``sequence`` on, one each.
+
+    Short and long pieces are planned apart, each in units that their lengths are whole numbers of.
+    """
+    places, used, sequence, plan = [], dict.fromkeys(demand, 0), 0, []
+    for unit in (1, STEP):
+        part = {int(size): int(n) for size, n in demand.items() if (size > EXACT_UP_TO) == (unit > 1) and size < capacity}
+        patterns = cutting_patterns({size // unit: n for size, n in part.items()}, capacity // unit)
+        plan += [({size * unit: copies for size, copies in pattern.items()}, times) for pattern, times in patterns]
+    plan += [({capacity: 1}, int(demand[capacity]))] if capacity in demand else []
+    for pattern, times in plan:
         for size, copies in pattern.items():
             for _ in range(copies):
                 places.append((size, used[size], used[size] + times, sequence))
