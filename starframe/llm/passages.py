@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ ORDER = ["suffix", "around", "doc", "at"]
 ROWS = "suffix long, around long, doc long, at long"
 #: In ``first``: this is the first place of its sequence in the text.
 SORTED = -1
-#: Words by which a match can grow at either end; a longer passage has more kept suffixes, whose matches are joined first.
+#: Words by which matches grow at either end in the first round.
 REACH = 40
 
 
@@ -228,13 +228,38 @@ def _found(kind: str, rows: pd.DataFrame, others: pd.DataFrame | None = None) ->
 
 
 def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
-    """Matches grown over equal words on both sides, from the words that stand around their ends."""
+    """Matches grown over all equal words on both sides.
+
+    A round compares the next ``reach`` words at each end. Matches that are equal
+    so far are joined where they now overlap, and go on with a longer reach.
+    """
+    done, rows, reach = [], joined, REACH
+    while not rows.isEmpty():
+        grown = stored(_grown(rows, texts, reach), "matches")
+        done.append(grown.where("not goes_on"))
+        line = Window.partitionBy("doc", "other", "shift").orderBy("start", "end")
+        apart = F.coalesce(F.col("start") > F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+        rows = stored(grown.where("goes_on").withColumn("run", apart.cast("int")).withColumn("run", F.sum("run").over(line))
+                      .groupBy("doc", "other", "shift", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")), "matches")
+        reach *= 8
+    if not done:
+        done = [_grown(rows, texts, reach)]
+    rows = reduce(DataFrame.union, done).where(F.col("end") - F.col("start") >= least_words).select(
+        "id", "other_id", "start", (F.col("start") + F.col("shift")).alias("other_start"),
+        (F.col("end") - F.col("start")).alias("n_words"))
+    other = rows.select(F.col("other_id").alias("id"), F.col("id").alias("other_id"), F.col("other_start").alias("start"),
+                        F.col("start").alias("other_start"), "n_words")
+    return rows.union(other).distinct()
+
+
+def _grown(joined: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Matches with up to ``reach`` more equal words on both sides; ``goes_on`` if all of a side's are equal."""
     ends = [("doc", F.col("start")), ("doc", F.col("end")), ("other", F.col("start") + F.col("shift")),
             ("other", F.col("end") + F.col("shift"))]
     wanted = joined.select(F.explode(F.array(*(F.struct(F.col(d).alias("doc"), p.alias("at")) for d, p in ends))).alias("e"))
     wanted = wanted.select("e.*").distinct().groupBy("doc").agg(F.collect_list("at").alias("places"))
     known = texts.join(wanted.withColumnRenamed("doc", "d"), F.col("doc") == F.col("d"))
-    around = stored(known.select("doc", "id", F.explode(_words_around(F.col("text"), F.col("places"))).alias("w"))
+    around = stored(known.select("doc", "id", F.explode(_words_around(F.col("text"), F.col("places"), reach)).alias("w"))
                     .select("doc", "id", "w.*").dropDuplicates(["doc", "at"]), "words")
 
     def beside(rows: DataFrame, doc: str, place: Column, side: str, name: str) -> DataFrame:
@@ -252,26 +277,21 @@ def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFram
         differing = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x != y, F.lit(True))), True)
         return F.when(differing > 0, differing - 1).otherwise(F.size(a))
 
-    rows = rows.select(
-        F.col("left_id").alias("id"), F.col("other_left_id").alias("other_id"),
-        (F.col("start") - equal_words("left", "other_left")).alias("start"), "shift",
-        (F.col("end") + equal_words("right", "other_right")).alias("end"))
-    rows = rows.where(F.col("end") - F.col("start") >= least_words).select(
-        "id", "other_id", "start", (F.col("start") + F.col("shift")).alias("other_start"),
-        (F.col("end") - F.col("start")).alias("n_words"))
-    other = rows.select(F.col("other_id").alias("id"), F.col("id").alias("other_id"), F.col("other_start").alias("start"),
-                        F.col("start").alias("other_start"), "n_words")
-    return rows.union(other).distinct()
+    rows = rows.select(F.col("left_id").alias("id"), F.col("other_left_id").alias("other_id"), "doc", "other", "shift", "start", "end",
+                       equal_words("left", "other_left").alias("more_left"), equal_words("right", "other_right").alias("more_right"))
+    return rows.select("id", "other_id", "doc", "other", "shift", (F.col("start") - F.col("more_left")).alias("start"),
+                       (F.col("end") + F.col("more_right")).alias("end"),
+                       ((F.col("more_left") == reach) | (F.col("more_right") == reach)).alias("goes_on"))
 
 
-def _words_around(text: Column, places: Column) -> Column:
-    """Hashes of the words before (nearest first) and after each place."""
+def _words_around(text: Column, places: Column, reach: int) -> Column:
+    """Hashes of the ``reach`` words before (nearest first) and after each place."""
 
     @F.pandas_udf("array<struct<at:long,before:array<int>,after:array<int>>>")
     def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         def around(text: str, positions: np.ndarray) -> list[dict]:
             words = np.fromiter(map(zlib.crc32, _words(text)), np.uint32).view(np.int32)
-            return [{"at": p, "before": words[max(0, p - REACH):p][::-1], "after": words[p:p + REACH]}
+            return [{"at": p, "before": words[max(0, p - reach):p][::-1], "after": words[p:p + reach]}
                     for p in positions.tolist()]
 
         return pd.Series([around(t, p) for t, p in zip(texts, wanted)])
