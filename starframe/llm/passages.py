@@ -34,8 +34,9 @@ ORDER = ["suffix", "around", "doc", "at"]
 ROWS = "suffix long, around long, doc long, at long"
 #: In ``first``: this is the first place of its sequence in the text.
 SORTED = -1
-#: Words by which matches grow at either end in the first round.
-REACH = 40
+#: Words by which matches grow at either end in a round, or by a stretch of them that is doubled up to so often.
+REACH, STRETCHES = 40, 12
+BACK, ONWARD = 0, 1
 
 
 @cache
@@ -230,20 +231,21 @@ def _found(kind: str, rows: pd.DataFrame, others: pd.DataFrame | None = None) ->
 def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
     """Matches grown over all equal words on both sides.
 
-    A round compares the next ``reach`` words at each end. Matches that are equal
-    so far are joined where they now overlap, and go on with a longer reach.
+    A round compares the next ``REACH`` words at each end. Matches that are equal
+    so far are joined where they now overlap and go on, by longer stretches whose
+    hashes tell that they are equal.
     """
-    done, rows, reach = [], joined, REACH
+    done, rows, stretches = [], joined, 0
     while not rows.isEmpty():
-        grown = stored(_grown(rows, texts, reach), "matches")
+        grown = stored(_grown(rows, texts, stretches), "matches")
         done.append(grown.where("not goes_on"))
         line = Window.partitionBy("doc", "other", "shift").orderBy("start", "end")
         apart = F.coalesce(F.col("start") > F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
         rows = stored(grown.where("goes_on").withColumn("run", apart.cast("int")).withColumn("run", F.sum("run").over(line))
                       .groupBy("doc", "other", "shift", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")), "matches")
-        reach *= 8
+        stretches = STRETCHES
     if not done:
-        done = [_grown(rows, texts, reach)]
+        done = [_grown(rows, texts, stretches)]
     rows = reduce(DataFrame.union, done).where(F.col("end") - F.col("start") >= least_words).select(
         "id", "other_id", "start", (F.col("start") + F.col("shift")).alias("other_start"),
         (F.col("end") - F.col("start")).alias("n_words"))
@@ -252,48 +254,59 @@ def _extended(joined: DataFrame, texts: DataFrame, least_words: int) -> DataFram
     return rows.union(other).distinct()
 
 
-def _grown(joined: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Matches with up to ``reach`` more equal words on both sides; ``goes_on`` if all of a side's are equal."""
-    ends = [("doc", F.col("start")), ("doc", F.col("end")), ("other", F.col("start") + F.col("shift")),
-            ("other", F.col("end") + F.col("shift"))]
-    wanted = joined.select(F.explode(F.array(*(F.struct(F.col(d).alias("doc"), p.alias("at")) for d, p in ends))).alias("e"))
+def _grown(joined: DataFrame, texts: DataFrame, stretches: int) -> DataFrame:
+    """Matches with more equal words on both sides; ``goes_on`` if there may be yet more."""
+    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
+    ends = [("doc", start, BACK), ("doc", end, ONWARD), ("other", start + shift, BACK), ("other", end + shift, ONWARD)]
+    wanted = joined.select(F.explode(F.array(*(F.struct(F.col(d).alias("doc"), (2 * at + way).alias("at")) for d, at, way in ends))).alias("e"))
     wanted = wanted.select("e.*").distinct().groupBy("doc").agg(F.collect_list("at").alias("places"))
     known = texts.join(wanted.withColumnRenamed("doc", "d"), F.col("doc") == F.col("d"))
-    around = stored(known.select("doc", "id", F.explode(_words_around(F.col("text"), F.col("places"), reach)).alias("w"))
+    beside = stored(known.select("doc", "id", F.explode(_words_beside(F.col("text"), F.col("places"), stretches)).alias("w"))
                     .select("doc", "id", "w.*").dropDuplicates(["doc", "at"]), "words")
-
-    def beside(rows: DataFrame, doc: str, place: Column, side: str, name: str) -> DataFrame:
-        words = around.select(F.col("doc").alias("d"), F.col("at").alias("p"), F.col("id").alias(f"{name}_id"),
-                              F.col(side).alias(name))
-        return rows.join(words, (F.col(doc) == F.col("d")) & (place == F.col("p"))).drop("d", "p")
-
-    rows = beside(joined, "doc", F.col("start"), "before", "left")
-    rows = beside(rows, "other", F.col("start") + F.col("shift"), "before", "other_left")
-    rows = beside(rows, "doc", F.col("end"), "after", "right")
-    rows = beside(rows, "other", F.col("end") + F.col("shift"), "after", "other_right")
+    rows = joined
+    for (doc, at, way), name in zip(ends, ("left", "right", "other_left", "other_right")):
+        words = beside.select(F.col("doc").alias("d"), F.col("at").alias("p"), F.col("id").alias(f"{name}_id"),
+                              F.struct("words", "stretches").alias(name))
+        rows = rows.join(words, (F.col(doc) == F.col("d")) & (2 * at + way == F.col("p"))).drop("d", "p")
 
     def equal_words(a: str, b: str) -> Column:
         """Words from the first on that are equal; arrays of different length are filled with null."""
-        differing = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x != y, F.lit(True))), True)
-        return F.when(differing > 0, differing - 1).otherwise(F.size(a))
+        differs = F.zip_with(f"{a}.words", f"{b}.words", lambda x, y: F.coalesce(x != y, F.lit(True)))
+        differing = F.array_position(differs, True)
+        longer = F.zip_with(f"{a}.stretches", f"{b}.stretches", lambda x, y: F.coalesce(x == y, F.lit(False)))
+        longest = F.size(F.filter(longer, lambda same: same))
+        return (F.when(differing > 0, differing - 1).when(F.size(f"{a}.words") < REACH, F.size(f"{a}.words"))
+                .otherwise((REACH * F.pow(F.lit(2), longest)).cast("long")))
 
     rows = rows.select(F.col("left_id").alias("id"), F.col("other_left_id").alias("other_id"), "doc", "other", "shift", "start", "end",
                        equal_words("left", "other_left").alias("more_left"), equal_words("right", "other_right").alias("more_right"))
     return rows.select("id", "other_id", "doc", "other", "shift", (F.col("start") - F.col("more_left")).alias("start"),
                        (F.col("end") + F.col("more_right")).alias("end"),
-                       ((F.col("more_left") == reach) | (F.col("more_right") == reach)).alias("goes_on"))
+                       ((F.col("more_left") >= REACH) | (F.col("more_right") >= REACH)).alias("goes_on"))
 
 
-def _words_around(text: Column, places: Column, reach: int) -> Column:
-    """Hashes of the ``reach`` words before (nearest first) and after each place."""
+def _words_beside(text: Column, places: Column, stretches: int) -> Column:
+    """Hashes of the next ``REACH`` words from each place, one way or the other, and of stretches of twice as many, and so on.
 
-    @F.pandas_udf("array<struct<at:long,before:array<int>,after:array<int>>>")
-    def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        def around(text: str, positions: np.ndarray) -> list[dict]:
-            words = np.fromiter(map(zlib.crc32, _words(text)), np.uint32).view(np.int32)
-            return [{"at": p, "before": words[max(0, p - reach):p][::-1], "after": words[p:p + reach]}
-                    for p in positions.tolist()]
+    A place is twice a word's position, plus ``BACK`` or ``ONWARD``. Stretches that the text is too short for are null.
+    """
 
-        return pd.Series([around(t, p) for t, p in zip(texts, wanted)])
+    @F.pandas_udf("array<struct<at:long,words:array<int>,stretches:array<long>>>")
+    def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+        def beside(text: str, places: np.ndarray) -> list[dict]:
+            said = _words(text)
+            words = np.fromiter(map(zlib.crc32, said), np.uint32).view(np.int32)
+            at, way = places // 2, places % 2
+            longer = [[]] * len(places)
+            if stretches:
+                length = REACH << np.arange(1, stretches + 1)
+                first = at[:, None] - np.where(way == BACK, 1, 0)[:, None] * length
+                fits = (first >= 0) & (first + length <= len(said))
+                hashes = _hashing(said)(np.where(fits, first, 0), np.where(fits, first + length, 0)).view(np.int64)
+                longer = [row[: n] for row, n in zip(hashes, fits.sum(axis=1).tolist())]
+            return [{"at": place, "words": words[max(0, p - REACH):p][::-1] if back else words[p:p + REACH], "stretches": more}
+                    for place, p, back, more in zip(places.tolist(), at.tolist(), (way == BACK).tolist(), longer)]
+
+        return pd.Series([beside(t, p) for t, p in zip(texts, wanted)])
 
     return of(text, places)
