@@ -134,7 +134,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     around = texts.join(apart, F.col("doc") == F.col("d")).select("doc", "text", "places")
     told_apart = stored(around.mapInPandas(windows, f"{ROWS}, first long"), "windows")
     more, _ = _neighbours(told_apart)
-    matches = _at_all_places(matches, kept).union(_at_all_places(more, told_apart)).withColumn("shift", F.col("other_at") - F.col("at"))
+    matches = _at_all_places(matches, kept).union(_at_all_places(more, told_apart))
+    # One way round for each pair of texts, so that all its matches are in line.
+    swapped = F.when(F.col("doc") > F.col("other"), F.struct(F.col("other").alias("doc"), F.col("other_at").alias("at"), F.col("doc").alias("other"),
+                                                             F.col("at").alias("other_at"))).otherwise(F.struct("doc", "at", "other", "other_at"))
+    matches = matches.select(swapped.alias("m")).select("m.*").withColumn("shift", F.col("other_at") - F.col("at"))
     length = least_words - SPARSITY + 1
     line = Window.partitionBy("doc", "other", "shift").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(line) > length, F.lit(True)).cast("int")
@@ -263,11 +267,13 @@ def _grown(joined: DataFrame, texts: DataFrame, stretches: int) -> DataFrame:
     known = texts.join(wanted.withColumnRenamed("doc", "d"), F.col("doc") == F.col("d"))
     beside = stored(known.select("doc", "id", F.explode(_words_beside(F.col("text"), F.col("places"), stretches)).alias("w"))
                     .select("doc", "id", "w.*").dropDuplicates(["doc", "at"]), "words")
-    rows = joined
-    for (doc, at, way), name in zip(ends, ("left", "right", "other_left", "other_right")):
-        words = beside.select(F.col("doc").alias("d"), F.col("at").alias("p"), F.col("id").alias(f"{name}_id"),
-                              F.struct("words", "stretches").alias(name))
-        rows = rows.join(words, (F.col(doc) == F.col("d")) & (2 * at + way == F.col("p"))).drop("d", "p")
+    # Each match meets the words of its four ends at once.
+    match = ["doc", "other", "shift", "start", "end"]
+    asked = joined.select(*match, F.explode(F.array(*(F.struct(F.lit(i).alias("side"), F.col(d).alias("of"), (2 * at + way).alias("place"))
+                                                      for i, (d, at, way) in enumerate(ends)))).alias("e"))
+    met = asked.select(*match, "e.*").join(beside.withColumnRenamed("doc", "d"), (F.col("of") == F.col("d")) & (F.col("place") == F.col("at")))
+    met = met.groupBy(*match).agg(F.array_sort(F.collect_list(F.struct("side", "id", "words", "stretches"))).alias("sides"))
+    rows = met.select(*match, *(F.col("sides")[i].alias(name) for i, name in enumerate(("left", "right", "other_left", "other_right"))))
 
     def equal_words(a: str, b: str) -> Column:
         """Words from the first on that are equal; arrays of different length are filled with null."""
@@ -278,7 +284,7 @@ def _grown(joined: DataFrame, texts: DataFrame, stretches: int) -> DataFrame:
         return (F.when(differing > 0, differing - 1).when(F.size(f"{a}.words") < REACH, F.size(f"{a}.words"))
                 .otherwise((REACH * F.pow(F.lit(2), longest)).cast("long")))
 
-    rows = rows.select(F.col("left_id").alias("id"), F.col("other_left_id").alias("other_id"), "doc", "other", "shift", "start", "end",
+    rows = rows.select(F.col("left.id").alias("id"), F.col("other_left.id").alias("other_id"), "doc", "other", "shift", "start", "end",
                        equal_words("left", "other_left").alias("more_left"), equal_words("right", "other_right").alias("more_right"))
     return rows.select("id", "other_id", "doc", "other", "shift", (F.col("start") - F.col("more_left")).alias("start"),
                        (F.col("end") + F.col("more_right")).alias("end"),
