@@ -1,14 +1,17 @@
 """Document quality from preference pairs (Bradley-Terry).
 
-Each text is described by a few measures of its make-up. A document marked
-good is preferred to one marked bad; the chance of that is the logistic of the
-difference of their scores, a linear function of the measures. The weights
-minimise the logistic loss over such pairs, and the score that splits good from
-bad is a quantile of the training scores.
+Each text is described by a few measures of its make-up and by its words. A
+document marked good is preferred to one marked bad; the chance of that is the
+logistic of the difference of their scores. First every word gets a weight, so
+that a text's mean weight tells what it is about; then that mean and the
+measures are weighted together. All weights minimise the logistic loss over
+pairs, and the score that splits good from bad is a quantile of the training
+scores.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +25,8 @@ CLASSES = np.full(256, 5, np.int64)
 for _class, _bytes in enumerate((range(65, 91), range(97, 123), range(48, 58), b" \t\n\r\x0b\x0c", b".,;:?'\"()-", (), range(128, 256))):
     CLASSES[list(_bytes)] = _class
 N_MEASURES = 16
+#: Words are told apart by a hash of so many values.
+WORD_HASHES = 1 << 15
 
 
 def measures(text: str | None) -> np.ndarray:
@@ -42,14 +47,24 @@ def measures(text: str | None) -> np.ndarray:
                      np.log1p(n) / 10, distinct * np.log1p(n) / 10, 1.0])
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hashes of all words of a text in small letters."""
+    return np.fromiter(map(zlib.crc32, (text or "").lower().encode("utf-8", "surrogatepass").split()), np.int64) % WORD_HASHES
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of the standardised measures and their squares, and the score from which a text is good."""
+    """Weights of the standardised measures and their squares, the score from which a text is good, and word weights."""
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     threshold: float
+    word_weights: np.ndarray
+
+    def describe(self, text: str | None) -> np.ndarray:
+        """The measures of a text and the mean weight of its words."""
+        return np.append(measures(text), mean_weight(word_hashes(text), self.word_weights))
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; good from 0.5 on."""
@@ -59,7 +74,7 @@ class QualityModel:
         @F.pandas_udf("double")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(self.scores(np.array([measures(t) for t in texts]).reshape(-1, N_MEASURES)))
+                yield pd.Series(self.scores(np.array([self.describe(t) for t in texts]).reshape(-1, N_MEASURES + 1)))
 
         return of(text)
 
@@ -69,10 +84,52 @@ def _terms(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.hstack([standard, standard ** 2])
 
 
-def fit_pairwise(good: np.ndarray, bad: np.ndarray, pairs: int = 200_000, ridge: float = 1e-3) -> QualityModel:
-    """Fit on the measures of good and bad texts; without texts of both kinds every text scores 0.5."""
+def mean_weight(words: np.ndarray, weights: np.ndarray) -> float:
+    return float(weights[words].mean()) if len(words) else 0.0
+
+
+def fit_words(good: list[np.ndarray], bad: list[np.ndarray], pairs: int = 50_000, steps: int = 40, ridge: float = 1e-4) -> np.ndarray:
+    """A weight for every word hash, such that good texts have the higher mean weight."""
+    weights, squares, draw = np.zeros(WORD_HASHES), np.full(WORD_HASHES, 1e-12), np.random.default_rng(0)
+    if not good or not bad:
+        return weights
+    texts = good + bad
+    lengths = np.maximum([len(t) for t in texts], 1)
+    words, of = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    for _ in range(steps):
+        scores = np.bincount(of, weights[words], len(texts)) / lengths
+        better, worse = draw.integers(len(good), size=pairs), len(good) + draw.integers(len(bad), size=pairs)
+        lost = 1 / (1 + np.exp(np.clip(scores[better] - scores[worse], -50, 50)))
+        pull = np.bincount(better, lost, len(texts)) - np.bincount(worse, lost, len(texts))
+        slope = np.bincount(words, (pull / lengths)[of], WORD_HASHES) / pairs - ridge * weights
+        squares += slope ** 2
+        weights += slope / np.sqrt(squares)
+    return weights
+
+
+def fit_texts(good: list[str | None], bad: list[str | None]) -> QualityModel:
+    """Learn from good and bad texts."""
+    return fit_described(*((np.array([measures(t) for t in texts]).reshape(-1, N_MEASURES), [word_hashes(t) for t in texts])
+                           for texts in (good, bad)))
+
+
+def fit_described(good: tuple[np.ndarray, list[np.ndarray]], bad: tuple[np.ndarray, list[np.ndarray]]) -> QualityModel:
+    """Learn from the measures and word hashes of good and bad texts.
+
+    While measures and words are weighted against each other, each half of the
+    texts is judged by word weights from the other half, as unseen texts are.
+    """
+    halves = [fit_words(good[1][half::2], bad[1][half::2]) for half in (1, 0)]
+    rows = [np.column_stack([kind[0], [mean_weight(words, halves[i % 2]) for i, words in enumerate(kind[1])]])
+            for kind in (good, bad)]
+    return fit_pairwise(*rows, sum(halves) / 2)
+
+
+def fit_pairwise(good: np.ndarray, bad: np.ndarray, word_weights: np.ndarray, pairs: int = 200_000, ridge: float = 1e-3) -> QualityModel:
+    """Fit on the descriptions of good and bad texts; without texts of both kinds every text scores 0.5."""
     if not len(good) or not len(bad):
-        return QualityModel(np.zeros(N_MEASURES), np.ones(N_MEASURES), np.zeros(2 * N_MEASURES), 0.0)
+        n = N_MEASURES + 1
+        return QualityModel(np.zeros(n), np.ones(n), np.zeros(2 * n), 0.0, word_weights)
     rows = np.vstack([good, bad])
     mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-9
     good, bad = _terms(good, mean, scale), _terms(bad, mean, scale)
@@ -92,7 +149,7 @@ def fit_pairwise(good: np.ndarray, bad: np.ndarray, pairs: int = 200_000, ridge:
     # Both kinds weigh the same, whatever their numbers in the sample.
     right = [(high >= level).mean() + (low < level).mean() for level in levels]
     best = np.flatnonzero(np.isclose(right, max(right)))
-    return QualityModel(mean, scale, weights, float(levels[best].mean()))
+    return QualityModel(mean, scale, weights, float(levels[best].mean()), word_weights)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,12 +165,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     sample = chosen(1).union(chosen(0))
 
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return texts.map(measures, na_action=None)
+    @F.pandas_udf("measures array<double>, words array<int>")
+    def described(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"measures": texts.map(measures, na_action=None), "words": texts.map(word_hashes, na_action=None)})
 
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .join(F.broadcast(sample), F.col("id") == F.col("labelled"))  # bounded by rows_per_label
-            .select("label", measured("text").alias("measures")).toPandas())
-    of = {label: np.array(rows.measures[rows.label == label].tolist()).reshape(-1, N_MEASURES) for label in (0, 1)}
-    return fit_pairwise(of[1], of[0])
+            .select("label", described("text").alias("d")).select("label", "d.*").toPandas())
+    kinds = (rows[rows.label == label] for label in (1, 0))
+    return fit_described(*((np.array(kind.measures.tolist()).reshape(-1, N_MEASURES), kind.words.tolist()) for kind in kinds))
