@@ -3,6 +3,13 @@
 Documents of low quality go, one of each group of near-duplicates stays,
 documents that hold benchmark passages go, secrets are masked, and what is left
 is packed into token sequences.
+
+Every stage takes any documents. A null text counts as empty: it has no quality
+to speak of, is a near-duplicate of other texts without words, holds no
+passage or secret, and is packed as its closing token. Repeated rows are
+judged each; one of them stays among near-duplicates. No documents give none.
+Columns beside ``doc_id`` and ``text`` pass through unread; only ``n_chars`` is
+counted anew where a text was changed.
 """
 
 from __future__ import annotations
