@@ -27,6 +27,8 @@ for _class, _bytes in enumerate((range(65, 91), range(97, 123), range(48, 58), b
 N_MEASURES = 16
 #: Words are told apart by a hash of so many values.
 WORD_HASHES = 1 << 15
+#: One labelled text in so many teaches the word weights; the others, unseen by those, teach the rest.
+WORD_TEXTS = 4
 
 
 def measures(text: str | None) -> np.ndarray:
@@ -49,7 +51,7 @@ def measures(text: str | None) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """The hashes of all words of a text in small letters."""
-    return np.fromiter(map(zlib.crc32, (text or "").lower().encode("utf-8", "surrogatepass").split()), np.int64) % WORD_HASHES
+    return np.fromiter(map(zlib.crc32, (text or "").lower().encode("utf-8", "surrogatepass").split()), np.uint32).view(np.int32) & (WORD_HASHES - 1)
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,6 @@ class QualityModel:
     threshold: float
     word_weights: np.ndarray
 
-    def describe(self, text: str | None) -> np.ndarray:
-        """The measures of a text and the mean weight of its words."""
-        return np.append(measures(text), mean_weight(word_hashes(text), self.word_weights))
-
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; good from 0.5 on."""
         return 1 / (1 + np.exp(np.clip(self.threshold - _terms(rows, self.mean, self.scale) @ self.weights, -50, 50)))
@@ -74,7 +72,7 @@ class QualityModel:
         @F.pandas_udf("double")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(self.scores(np.array([self.describe(t) for t in texts]).reshape(-1, N_MEASURES + 1)))
+                yield pd.Series(self.scores(np.array([described(t, self.word_weights) for t in texts]).reshape(-1, N_MEASURES + 1)))
 
         return of(text)
 
@@ -84,8 +82,10 @@ def _terms(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.hstack([standard, standard ** 2])
 
 
-def mean_weight(words: np.ndarray, weights: np.ndarray) -> float:
-    return float(weights[words].mean()) if len(words) else 0.0
+def described(text: str | None, word_weights: np.ndarray) -> np.ndarray:
+    """The measures of a text and the mean weight of its words."""
+    words = word_hashes(text)
+    return np.append(measures(text), word_weights[words].mean() if len(words) else 0.0)
 
 
 def fit_words(good: list[np.ndarray], bad: list[np.ndarray], pairs: int = 50_000, steps: int = 40, ridge: float = 1e-4) -> np.ndarray:
@@ -95,7 +95,7 @@ def fit_words(good: list[np.ndarray], bad: list[np.ndarray], pairs: int = 50_000
         return weights
     texts = good + bad
     lengths = np.maximum([len(t) for t in texts], 1)
-    words, of = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    words, of = np.concatenate(texts), np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     for _ in range(steps):
         scores = np.bincount(of, weights[words], len(texts)) / lengths
         better, worse = draw.integers(len(good), size=pairs), len(good) + draw.integers(len(bad), size=pairs)
@@ -108,21 +108,10 @@ def fit_words(good: list[np.ndarray], bad: list[np.ndarray], pairs: int = 50_000
 
 
 def fit_texts(good: list[str | None], bad: list[str | None]) -> QualityModel:
-    """Learn from good and bad texts."""
-    return fit_described(*((np.array([measures(t) for t in texts]).reshape(-1, N_MEASURES), [word_hashes(t) for t in texts])
-                           for texts in (good, bad)))
-
-
-def fit_described(good: tuple[np.ndarray, list[np.ndarray]], bad: tuple[np.ndarray, list[np.ndarray]]) -> QualityModel:
-    """Learn from the measures and word hashes of good and bad texts.
-
-    While measures and words are weighted against each other, each half of the
-    texts is judged by word weights from the other half, as unseen texts are.
-    """
-    halves = [fit_words(good[1][half::2], bad[1][half::2]) for half in (1, 0)]
-    rows = [np.column_stack([kind[0], [mean_weight(words, halves[i % 2]) for i, words in enumerate(kind[1])]])
-            for kind in (good, bad)]
-    return fit_pairwise(*rows, sum(halves) / 2)
+    """Learn word weights from every fourth good and bad text, and from the others how much words and measures count."""
+    word_weights = fit_words(*([word_hashes(t) for t in texts[::WORD_TEXTS]] for texts in (good, bad)))
+    return fit_pairwise(*(np.array([described(t, word_weights) for i, t in enumerate(texts) if i % WORD_TEXTS]).reshape(-1, N_MEASURES + 1)
+                          for texts in (good, bad)), word_weights)
 
 
 def fit_pairwise(good: np.ndarray, bad: np.ndarray, word_weights: np.ndarray, pairs: int = 200_000, ridge: float = 1e-3) -> QualityModel:
@@ -165,12 +154,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     sample = chosen(1).union(chosen(0))
 
-    @F.pandas_udf("measures array<double>, words array<int>")
-    def described(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"measures": texts.map(measures, na_action=None), "words": texts.map(word_hashes, na_action=None)})
+    teaches_words = F.pmod(F.xxhash64("labelled", F.lit(1)), F.lit(WORD_TEXTS)) == 0
+
+    def learned(rows: DataFrame, described_by) -> list[list[np.ndarray]]:
+        """What ``described_by`` gives for the texts of the sampled rows, good and bad ones."""
+        @F.pandas_udf("array<double>")
+        def values(texts: pd.Series) -> pd.Series:
+            return texts.map(described_by, na_action=None)
+
+        found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                 .join(F.broadcast(rows), F.col("id") == F.col("labelled"))  # bounded by rows_per_label
+                 .select("label", values("text").alias("d")).toPandas())
+        return [found.d[found.label == label].tolist() for label in (1, 0)]
 
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(sample), F.col("id") == F.col("labelled"))  # bounded by rows_per_label
-            .select("label", described("text").alias("d")).select("label", "d.*").toPandas())
-    kinds = (rows[rows.label == label] for label in (1, 0))
-    return fit_described(*((np.array(kind.measures.tolist()).reshape(-1, N_MEASURES), kind.words.tolist()) for kind in kinds))
+    words = learned(sample.where(teaches_words), word_hashes)
+    word_weights = fit_words(*([w.astype(np.int32) for w in kind] for kind in words))
+    rows = learned(sample.where(~teaches_words), lambda text: described(text, word_weights))
+    return fit_pairwise(*(np.array(kind).reshape(-1, N_MEASURES + 1) for kind in rows), word_weights)
