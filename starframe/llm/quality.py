@@ -168,6 +168,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         return [found.d[found.label == label].tolist() for label in (1, 0)]
 
     words = learned(sample.where(teaches_words), word_hashes)
-    word_weights = fit_words(*([w.astype(np.int32) for w in kind] for kind in words))
+    word_weights = fit_words(*([np.array(w, np.int32) for w in kind] for kind in words))
     rows = learned(sample.where(~teaches_words), lambda text: described(text, word_weights))
     return fit_pairwise(*(np.array(kind).reshape(-1, N_MEASURES + 1) for kind in rows), word_weights)
