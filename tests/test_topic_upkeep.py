@@ -6,7 +6,9 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starframe.operators import extract
 from starframe.operators.extract import (extract_progress, incremental_extract, legacy_extract, one_shot_extract, read_cursors,
@@ -139,6 +141,16 @@ def test_waiting_ends_with_the_first_query(spark, tmp_path):
     assert not endless.isActive
 
 
+def test_state_of_a_running_aggregate_is_spread_over_tasks(spark, tmp_path):
+    topic = f"{tmp_path}/topic"
+    spark.createDataFrame([record(i, i, i) for i in range(40)], streams.TOPIC_SCHEMA).write.parquet(topic)
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rate = streams.running_ingest_rate(streams.topic_stream_source(spark, topic)).withColumn("task", task("messages"))
+    streams.run_aggregate(rate, f"{tmp_path}/checkpoint", f"{tmp_path}/result")
+    rows = spark.read.parquet(f"{tmp_path}/result").collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 1
+
+
 def test_progress_of_extract_runs(spark):
     archive = spark.createDataFrame(
         [(k, *([1.0] * 9), 1.0, "x") if k % 5 else (k, *([None] * 9), 1.0, "x") for k in range(1, 31)],
