@@ -14,6 +14,10 @@ each other:
 3. Clusters are the connected components of these links, numbered 0, 1, ... by
    their smallest key. A non-core position within ``eps`` of a core one takes the
    lowest cluster number among those; everything else is noise, -1.
+
+Tables of positions and cells grow with the catalog and pack well on disk, so
+their size there says little about the memory they take. They are joined by
+merging, never broadcast.
 """
 
 from __future__ import annotations
@@ -46,12 +50,19 @@ def _within(a: tuple[Column, Column], b: tuple[Column, Column], eps: float) -> C
 
 
 def _near(few: DataFrame, many: DataFrame, eps: float) -> DataFrame:
-    """Rows of ``few`` with every row of ``many`` within ``eps``, the latter's columns starting with ``n_``."""
+    """Rows of ``few`` with every row of ``many`` within ``eps``, the latter's columns starting with ``n_``.
+
+    A row only looks into the cells that its own circle of radius ``eps`` meets, about half of those around it.
+    """
     around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in AROUND])
     probes = few.withColumn("o", F.explode(around))
     probes = probes.withColumn("px", F.col("fx") + F.col("o.dx")).withColumn("py", F.col("fy") + F.col("o.dy"))
+    side = _side(eps)
+    corner = [F.greatest(F.col(p) * side, F.least((F.col(p) + 1) * side, F.col(c))) for p, c in (("px", "ra"), ("py", "dec"))]
+    # A little more than eps: cell bounds are rounded.
+    probes = probes.where(_within((F.col("ra"), F.col("dec")), tuple(corner), eps * (1.0 + 1e-6)))
     targets = many.select(*(F.col(c).alias(f"n_{c}") for c in many.columns))
-    return probes.join(targets, (F.col("px") == F.col("n_fx")) & (F.col("py") == F.col("n_fy"))
+    return probes.join(targets.hint("merge"), (F.col("px") == F.col("n_fx")) & (F.col("py") == F.col("n_fy"))
                        & _within((F.col("ra"), F.col("dec")), (F.col("n_ra"), F.col("n_dec")), eps))
 
 
@@ -65,7 +76,7 @@ def _cell_links(core: DataFrame, eps: float) -> DataFrame:
     onward = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in AROUND if (dx, dy) > (0, 0)])
     a = cells.select(*(F.col(c).alias(f"a_{c}") for c in cells.columns), F.explode(onward).alias("o"))
     b = cells.select(*(F.col(c).alias(f"b_{c}") for c in cells.columns))
-    pairs = a.join(b, (F.col("a_fx") + F.col("o.dx") == F.col("b_fx")) & (F.col("a_fy") + F.col("o.dy") == F.col("b_fy")))
+    pairs = a.join(b.hint("merge"), (F.col("a_fx") + F.col("o.dx") == F.col("b_fx")) & (F.col("a_fy") + F.col("o.dy") == F.col("b_fy")))
     touching = reduce(or_, (_within((F.col(f"a_{p}.ra"), F.col(f"a_{p}.dec")), (F.col(f"b_{q}.ra"), F.col(f"b_{q}.dec")), eps)
                             for p, q in product(outermost, repeat=2)))
     pairs = stored(pairs.withColumn("touching", touching), "cell-pairs")
@@ -74,13 +85,13 @@ def _cell_links(core: DataFrame, eps: float) -> DataFrame:
         """Core positions of one cell of each open pair that are within reach of the other cell's extent."""
         points = core.select("fx", "fy", F.col("ra").alias(f"{side}_ra"), F.col("dec").alias(f"{side}_dec"))
         rows = pairs.where(~F.col("touching")).join(
-            points, (F.col(f"{side}_fx") == F.col("fx")) & (F.col(f"{side}_fy") == F.col("fy")))
+            points.hint("merge"), (F.col(f"{side}_fx") == F.col("fx")) & (F.col(f"{side}_fy") == F.col("fy")))
         nearest = (F.greatest(F.col(f"{other}_west.ra"), F.least(F.col(f"{other}_east.ra"), F.col(f"{side}_ra"))),
                    F.greatest(F.col(f"{other}_south.dec"), F.least(F.col(f"{other}_north.dec"), F.col(f"{side}_dec"))))
         return rows.where(_within((F.col(f"{side}_ra"), F.col(f"{side}_dec")), nearest, eps)).select(
             "a_node", "b_node", f"{side}_ra", f"{side}_dec")
 
-    open_pairs = close_to("a", "b").join(close_to("b", "a"), ["a_node", "b_node"]).where(
+    open_pairs = close_to("a", "b").join(close_to("b", "a").hint("merge"), ["a_node", "b_node"]).where(
         _within((F.col("a_ra"), F.col("a_dec")), (F.col("b_ra"), F.col("b_dec")), eps))
     links = pairs.where("touching").select("a_node", "b_node").union(open_pairs.select("a_node", "b_node"))
     return links.toDF("a", "b").distinct()
@@ -98,7 +109,7 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     positions = stored(positions.withColumn("fx", grid_cell(F.col("ra"), side))
                        .withColumn("fy", grid_cell(F.col("dec"), side)), "positions")
     stars = positions.groupBy("fx", "fy").agg(F.sum("w").alias("stars"))
-    positions = positions.join(stars, ["fx", "fy"])
+    positions = positions.join(stars.hint("merge"), ["fx", "fy"])
     dense = F.col("stars") >= F.lit(int(min_samples))
     sparse = stored(_near(positions.where(~dense), positions, eps)
                     .groupBy("pid", "ra", "dec", "fx", "fy").agg(F.sum("n_w").alias("neighbours")), "sparse")
@@ -106,15 +117,15 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     columns = ["pid", "ra", "dec", "fx", "fy"]
     core = positions.where(dense).select(*columns).union(sparse.where(enough).select(*columns))
     nodes = core.groupBy("fx", "fy").agg(F.min("pid").alias("node"))
-    core = stored(core.join(nodes, ["fx", "fy"]), "core")
+    core = stored(core.join(nodes.hint("merge"), ["fx", "fy"]), "core")
 
     components = connected_components(_cell_links(core, eps), "a", "b").withColumnRenamed("node", "linked")
-    labels = (core.select("node").distinct().join(components, F.col("node") == F.col("linked"), "left")
+    labels = (core.select("node").distinct().join(components.hint("merge"), F.col("node") == F.col("linked"), "left")
               .select("node", F.coalesce("component", "node").alias("root")))
     labels = stored(labels, "components")
     numbered = global_row_number(labels.select("root").distinct(), "root", "cluster")
-    clusters = labels.join(numbered, "root").select("node", "cluster")
-    core = core.join(clusters, "node")
+    clusters = labels.join(numbered.hint("merge"), "root").select("node", "cluster")
+    core = core.join(clusters.hint("merge"), "node")
     border = (_near(sparse.where(~enough).select(*columns), core.select("ra", "dec", "fx", "fy", "cluster"), eps)
               .groupBy("ra", "dec").agg(F.min("n_cluster").alias("cluster")))
     return (core.select("ra", "dec", "cluster", F.lit("core").alias("role"))
@@ -133,7 +144,7 @@ def lowest_cluster_within(points: DataFrame, core: DataFrame, eps: float = 0.1)
 
 def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``cluster`` and ``role`` to rows by their position; unlabelled rows are noise, -1."""
-    return (rows.join(labels, ["ra", "dec"], "left")
+    return (rows.join(labels.hint("merge"), ["ra", "dec"], "left")
             .withColumn("cluster", F.coalesce(F.col("cluster"), F.lit(-1)).cast("long"))
             .withColumn("role", F.coalesce(F.col("role"), F.lit("noise"))))
 

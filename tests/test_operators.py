@@ -11,7 +11,7 @@ import pytest
 from starframe.functions.codec import decode_messages
 from starframe.operators.clean import clean_catalog
 from starframe.operators.components import connected_components
-from starframe.operators.dbscan import dbscan
+from starframe.operators.dbscan import dbscan, lowest_cluster_within, with_position_labels
 from starframe.operators.impute import impute_knn
 from starframe.operators.spatial import neighbour_counts, neighbour_pairs
 from starframe.operators.topic import message_validation
@@ -94,6 +94,14 @@ def test_dbscan_matches_brute_force_in_a_dense_field(spark):
     assert labels(stars(spark, pts)) == brute_dbscan(pts)
 
 
+def test_star_tables_are_joined_without_broadcasts(spark):
+    core = spark.createDataFrame([(float(k), 0.0, k) for k in range(9)], "ra double, dec double, cluster long")
+    places = core.select("ra", "dec")
+    for joined in (lowest_cluster_within(places, core), with_position_labels(places, core.selectExpr("*", "'core' AS role"))):
+        assert sorted(r.cluster for r in joined.collect()) == list(range(9))
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_links_in_any_direction(spark):
     links = [(5, 3), (3, 9), (9, 5), (7, 7), (2, 8), (8, 2), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()
