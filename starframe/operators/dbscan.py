@@ -136,10 +136,29 @@ def lowest_cluster_within(points: DataFrame, core: DataFrame, eps: float = 0.1)
     """(ra, dec, cluster) of the points within ``eps`` of a core star: the lowest cluster among those core stars.
 
     ``points`` holds distinct positions, ``core`` core stars with their cluster.
+    All core stars of a cell are of one cluster and within reach of any point
+    in it, so a point is only compared with those of nearby cells whose cluster
+    is lower than that of its own cell.
     """
     side = _side(eps)
     points, core = (df.withColumns({"fx": grid_cell(F.col("ra"), side), "fy": grid_cell(F.col("dec"), side)}) for df in (points, core))
-    return _near(points, core, eps).groupBy("ra", "dec").agg(F.min("n_cluster").alias("cluster"))
+    cells = core.groupBy("fx", "fy").agg(F.min("cluster").alias("cluster"), F.min("ra").alias("west"), F.max("ra").alias("east"),
+                                         F.min("dec").alias("south"), F.max("dec").alias("north"))
+    cells = stored(cells, "core-cells")
+    own = cells.select("fx", "fy", F.col("cluster").alias("own"))
+    around = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in AROUND if (dx, dy) != (0, 0)]))
+    # Each cell of core stars with the cells from which it can be reached.
+    reach = cells.withColumn("o", around).select(
+        (F.col("fx") + F.col("o.dx")).alias("px"), (F.col("fy") + F.col("o.dy")).alias("py"), *cells.columns)
+    lower = points.join(own.hint("merge"), ["fx", "fy"], "left").withColumnsRenamed({"fx": "px", "fy": "py", "ra": "p_ra", "dec": "p_dec"})
+    nearest = (F.greatest("west", F.least("east", "p_ra")), F.greatest("south", F.least("north", "p_dec")))
+    point = (F.col("p_ra"), F.col("p_dec"))
+    lower = lower.join(reach.hint("merge"), ["px", "py"]).where(
+        (F.col("own").isNull() | (F.col("cluster") < F.col("own"))) & _within(point, nearest, eps))
+    lower = (lower.select("p_ra", "p_dec", "fx", "fy", "cluster").join(core.select("fx", "fy", "ra", "dec").hint("merge"), ["fx", "fy"])
+             .where(_within(point, (F.col("ra"), F.col("dec")), eps)).select(*point, "cluster"))
+    found = points.join(own.hint("merge"), ["fx", "fy"]).select("ra", "dec", "own").union(lower)
+    return found.groupBy("ra", "dec").agg(F.min("own").alias("cluster"))
 
 
 def with_position_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

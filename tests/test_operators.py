@@ -102,6 +102,16 @@ def test_star_tables_are_joined_without_broadcasts(spark):
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lowest_cluster_within_matches_brute_force(spark):
+    """Clusters little more than eps apart, so that many points lie within reach of two."""
+    draw = random.Random(11)
+    core = [(x + draw.uniform(0, 0.2), y + draw.uniform(0, 0.2), c) for c, (x, y) in enumerate([(0.31, 0), (0, 0), (0, 0.31), (0.31, 0.31)]) for _ in range(60)]
+    points = [c[:2] for c in core[::3]] + [(draw.uniform(-0.3, 0.8), draw.uniform(-0.3, 0.8)) for _ in range(500)]
+    want = {(x, y): min(near) for x, y in points if (near := [c for a, b, c in core if (a - x) * (a - x) + (b - y) * (b - y) <= 0.1 * 0.1])}
+    found = lowest_cluster_within(spark.createDataFrame(points, "ra double, dec double"), spark.createDataFrame(core, "ra double, dec double, cluster long"))
+    assert {(r.ra, r.dec): r.cluster for r in found.collect()} == want
+
+
 def test_components_of_links_in_any_direction(spark):
     links = [(5, 3), (3, 9), (9, 5), (7, 7), (2, 8), (8, 2), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()
