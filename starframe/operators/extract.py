@@ -4,9 +4,11 @@ The incremental extract keeps a key cursor: each run publishes the complete
 rows above the saved cursor in ascending key order, in pages of ``page_size``,
 and saves the largest key published after every page. The rows above the
 cursor are ranked and stored once a run, so a page then costs what it holds:
-only the one or two files it lies in are read again. A run that is stopped
-anywhere goes on at the next page, and a page it had published without saving
-the cursor is completed, not sent twice.
+only the one or two files it lies in are read again. A few pages are written at
+the same time, each to a folder of its own, and the cursor moves past a page when
+that page and all before it are out. A run that is stopped anywhere goes on at the
+next page, and pages it had published without saving the cursor are completed, not
+sent twice.
 
 The cursor lives beside the published messages as a small append-only table
 with one row per page: its rows, the key it ended at and the run that
@@ -17,6 +19,9 @@ run did.
 
 from __future__ import annotations
 
+from collections import deque
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +35,9 @@ from starframe.sources.tables import table_or_empty
 
 CURSOR_COLUMNS = "seq long, run int, start_cursor long, cursor long, next_page int, rows long"
 
+# Pages that an incremental extract writes at the same time.
+PAGES_AT_ONCE = 8
+
 
 def smallest_by_key(df: DataFrame, n: int, key: str = "source_id") -> DataFrame:
     """The ``n`` rows with the smallest key (all if fewer).
@@ -110,16 +118,27 @@ def incremental_extract(spark: SparkSession, archive: DataFrame, target: str, pa
                                       F.collect_set("_metadata.file_path").alias("files"))
     # A run that was stopped between a page and its cursor leaves messages above the cursor.
     sent = read_published(spark, messages).agg(F.max("source_id")).first()[0]
-    begin = cursor
-    for page in pages.orderBy("page").toLocalIterator():
-        rows = spark.read.schema(paged.schema).parquet(*page.files).where(F.col("page") == page.page)
-        if sent is not None and page.low <= sent:
-            publish_once(rows, messages, "source_id", F.col("source_id") > cursor)
-        else:
-            publish_to_topic(rows, messages, "parquet")
-        cursor = page.high
-        save_cursor(spark, target, (seq, run, begin, cursor, page.page + 1, page.rows))
-        seq += 1
+    begin, under_way = cursor, deque()
+
+    def finish_first() -> None:
+        nonlocal seq, cursor
+        page, writing = under_way.popleft()
+        writing.result()
+        save_cursor(spark, target, (seq, run, begin, page.high, page.page + 1, page.rows))
+        seq, cursor = seq + 1, page.high
+
+    with ThreadPoolExecutor(PAGES_AT_ONCE) as pool:
+        for page in pages.orderBy("page").toLocalIterator():
+            rows = spark.read.schema(paged.schema).parquet(*page.files).where(F.col("page") == page.page)
+            if sent is not None and page.low <= sent:
+                writing = pool.submit(publish_once, rows, messages, "source_id", F.col("source_id") > cursor, str(page.page))
+            else:
+                writing = pool.submit(publish_to_topic, rows, f"{messages}/{page.page}", "parquet")
+            under_way.append((page, writing))
+            if len(under_way) == PAGES_AT_ONCE:
+                finish_first()
+        while under_way:
+            finish_first()
     if cursor == begin:
         save_cursor(spark, target, (seq, run, begin, begin, first_page, 0))
     return read_published(spark, messages).where((F.col("source_id") > begin) & (F.col("source_id") <= cursor))

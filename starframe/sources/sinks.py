@@ -243,16 +243,18 @@ def publish_to_topic(messages: DataFrame, target: str, fmt: str = "text",
         rows.write.mode("append").format(fmt).options(**(options or {})).save(target)
 
 
-def publish_once(messages: DataFrame, target: str, id_col: str, among: Column | None = None) -> None:
+def publish_once(messages: DataFrame, target: str, id_col: str, among: Column | None = None,
+                 folder: str | None = None) -> None:
     """Add those messages to a Parquet topic folder whose id it doesn't hold yet.
 
     However often a publication is stopped and repeated, each id is in the
     folder once. ``among`` is a filter on stored columns that all earlier
-    copies meet, so that only their files are searched. Of rows with one id,
-    any one is sent; rows without an id are refused.
+    copies meet, so that only their files are searched. ``folder`` is the folder
+    of the topic folder to write to. Of rows with one id, any one is sent; rows
+    without an id are refused.
     """
     known = table_or_empty(messages.sparkSession, target, messages.schema)
     known = (known if among is None else known.where(among)).select(id_col)
     checked = F.coalesce(F.col(id_col), F.raise_error(F.lit(f"a message has no {id_col}")).cast(messages.schema[id_col].dataType))
     fresh = messages.withColumn(id_col, checked).dropDuplicates([id_col]).join(known, id_col, "left_anti")
-    publish_to_topic(fresh.select(*messages.columns), target, "parquet")
+    publish_to_topic(fresh.select(*messages.columns), f"{target}/{folder}" if folder else target, "parquet")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta, timezone
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
@@ -190,6 +191,21 @@ def test_stopped_extract_goes_on_at_the_next_page(spark, monkeypatch, published)
     assert all(json.loads(r.message)["source_id"] == r.source_id for r in everything)
 
 
+def test_pages_of_an_extract_are_written_at_the_same_time(spark, monkeypatch):
+    archive = spark.createDataFrame([(k, *([1.0] * 9), 1.0, "x") for k in range(1, 41)],
+                                    "source_id long, " + ", ".join(f"{c} double" for c in ARCHIVE_COLUMNS[1:-1]) + ", phot_variable_flag string")
+    target, together, original = new_work_dir(spark, "together-test"), Barrier(2, timeout=60), extract.publish_to_topic
+
+    def waits_for_another(*args):
+        together.wait()
+        original(*args)
+
+    monkeypatch.setattr(extract, "publish_to_topic", waits_for_another)
+    rows = incremental_extract(spark, archive, target, page_size=10).collect()
+    assert sorted((r.page, r.source_id) for r in rows) == [((k - 1) // 10, k) for k in range(1, 41)]
+    assert [r.cursor for r in read_cursors(spark, target).orderBy("seq").collect()] == [10, 20, 30, 40]
+
+
 def test_repeated_publication_leaves_each_message_once(spark):
     target = f"{new_work_dir(spark, 'publish-test')}/topic"
     messages = spark.createDataFrame([(k, bytearray(f"m{k}".encode())) for k in (1, 2, 2, 3)], "id long, value binary")
