@@ -85,8 +85,14 @@ def read_cursors(spark: SparkSession, target: str) -> DataFrame:
 
 
 def save_cursor(spark: SparkSession, target: str, row: tuple) -> None:
-    """Add one row to the cursor table of ``target``."""
-    spark.createDataFrame([row], CURSOR_COLUMNS).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/cursor")
+    """Add one row to the cursor table of ``target``.
+
+    The row is part of the statement: one made from Python objects would start a Python worker for every page.
+    """
+    columns = [c.split() for c in CURSOR_COLUMNS.split(", ")]
+    values = ", ".join(f"CAST({int(value)} AS {kind})" for value, (_, kind) in zip(row, columns, strict=True))
+    saved = spark.sql(f"SELECT * FROM VALUES ({values}) AS saved({', '.join(name for name, _ in columns)})")
+    saved.write.mode("append").parquet(f"{target.rstrip('/')}/cursor")
 
 
 def paged_rows(archive: DataFrame, after: int, page_size: int, first_page: int = 0) -> DataFrame:

@@ -191,6 +191,15 @@ def test_stopped_extract_goes_on_at_the_next_page(spark, monkeypatch, published)
     assert all(json.loads(r.message)["source_id"] == r.source_id for r in everything)
 
 
+def test_cursor_rows_need_no_python_worker(spark, monkeypatch):
+    target, rows = new_work_dir(spark, "cursor-test"), [(0, 1, -5, 2**62, 1, 10), (1, 2, 2**62, 2**62, 1, 0)]
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", None)
+        for row in rows:
+            extract.save_cursor(spark, target, row)
+    assert sorted(map(tuple, read_cursors(spark, target).collect())) == rows
+
+
 def test_pages_of_an_extract_are_written_at_the_same_time(spark, monkeypatch):
     archive = spark.createDataFrame([(k, *([1.0] * 9), 1.0, "x") for k in range(1, 41)],
                                     "source_id long, " + ", ".join(f"{c} double" for c in ARCHIVE_COLUMNS[1:-1]) + ", phot_variable_flag string")
