@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starframe.functions.derive import epoch_seconds
 from starframe.operators import dashboard as sheets
+from starframe.operators import dbscan
 from starframe.operators.spatial import crossmatch
 from starframe.plans import dashboard, lookup, profiling, serving
 from starframe.plans.catalog import cleaned_archive
 from starframe.schema import MEASURES
+from starframe.session import stored
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +121,15 @@ def test_approximate_profiles_are_near_the_exact_ones(spark, tables_dir):
 def test_unix_seconds_round_down(spark):
     got = spark.sql("SELECT TIMESTAMP '1969-12-31 23:59:58.5 UTC' AS a, TIMESTAMP '2025-01-01 00:00:00.9 UTC' AS b")
     assert tuple(got.select(epoch_seconds(F.col("a")), epoch_seconds(F.col("b"))).first()) == (-2, 1735689600)
+
+
+@pytest.mark.parametrize("sheet", [
+    dashboard.cluster_members,
+])
+def test_clusters_reach_the_stars_without_a_broadcast(spark, tables_dir, monkeypatch, sheet):
+    """However small the table of labelled places is on disk, it doesn't pass through one process."""
+    labels = stored(spark.createDataFrame([(1.0, 2.0, 0, "core")], "ra double, dec double, cluster long, role string"), "labels")
+    for module in (dashboard, dbscan):
+        monkeypatch.setattr(module, "position_labels", lambda *_: labels)
+    plan = sheet(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
