@@ -129,6 +129,7 @@ def test_unix_seconds_round_down(spark):
     lookup.dbscan_clusters,
     dashboard.filter_clusters_example,
     dashboard.kpi_averages_filtered_example,
+    dashboard.cluster_map_tiles,
 ])
 def test_clusters_reach_the_stars_without_a_broadcast(spark, tables_dir, monkeypatch, sheet):
     """However small the table of labelled places is on disk, it doesn't pass through one process."""
