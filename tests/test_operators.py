@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starframe.functions.codec import decode_messages
 from starframe.operators.clean import clean_catalog
@@ -16,6 +17,7 @@ from starframe.operators.impute import impute_knn
 from starframe.operators.spatial import neighbour_counts, neighbour_pairs
 from starframe.operators.topic import message_validation
 from starframe.schema import MEASURES, STAR_SCHEMA
+from starframe.session import stored
 
 
 def stars(spark, rows):
@@ -118,6 +120,21 @@ def test_components_of_links_in_any_direction(spark):
     assert {(r.node, r.component) for r in found} == {(5, 3), (9, 3), (8, 2)}
 
 
+def test_many_links_are_joined_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr("starframe.operators.components.stored", noted)
+    n = 100_001
+    chains = spark.range(n).select((F.col("id") * 2).alias("x"), (F.col("id") * 2 + 1).alias("y"))
+    found = connected_components(chains, "x", "y")
+    assert found.where("component = node - 1 and node % 2 = 1").count() == found.count() == n
+    assert "SortMergeJoin" in plans[1] and not any("Broadcast" in p for p in plans)
+
+
 def test_dbscan_matches_brute_force_with_repeats_and_nulls(spark):
     rng = random.Random(7)
     pts = []
