predictions_csv_scan: join cluster labels once, after the models are fitted

Symptom: Over 438,572 catalog rows the prediction table shuffled 882 MB and read 13.9 million rows.
Evidence: Labels were joined first and lazily, so the ridge fit, the network's scaler, target and training passes, the outlier fit and the final write each computed that join again.
Fix: Models are fitted on the catalog rows, which need no labels, and labels join the table once at the end. Training rows that share a key are ordered by their features, so the network doesn't depend on the join's row order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2808 -> 1696 s, shuffle 10.84 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 6.73 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 362 -> 289 MB; at 6 GB of input CPU 9382 -> 6766 s, shuffle 52.11 -> 37.60 GB, spill 0.00 -> 0.00 GB, read 48.81 -> 43.96 GB, longest task 156 -> 134 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 2137 -> 1749 s, shuffle 10.84 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 6.73 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 362 -> 289 MB.

@@ -129,10 +129,11 @@ def fit_mlp(train: DataFrame, features: list[str] | None = None, targets: list[s
     val = (key_digest(F.col(key), seed + 1) < F.lit(split_threshold(validation_fraction))).alias("val")
     parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-t["n"] // ROWS_PER_TASK))
     # Keys follow the sky, so rows are ordered by a hash: every batch is then like the whole.
+    # Rows that share a key are ordered by their features, so that batches don't depend on the order of the input.
     order = F.xxhash64(key)
-    data = stored(rows.select(key, *cols, val).repartition(parts, key).sortWithinPartitions(order, key), "training")
     xs = [f"x{i}" for i in range(n_in)]
     ys = [f"y{i}" for i in range(n_out)]
+    data = stored(rows.select(key, *cols, val).repartition(parts, key).sortWithinPartitions(order, key, *xs), "training")
     sst = data.where("val").agg(*[F.sum(F.col(c) * F.col(c)).alias(c) for c in ys],
                                 *[F.sum(c).alias(f"s_{c}") for c in ys],
                                 F.count(F.lit(1)).alias("n")).first()

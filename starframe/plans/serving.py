@@ -131,16 +131,17 @@ def predictions(rows: DataFrame) -> DataFrame:
     ridge and neural regressors fitted on the training part, z-score outliers.
     """
     rows = rows.where(F.col("source_id").isNotNull())
-    # A label belongs to a position, so rows are labelled by (ra, dec): repeats of a key
-    # from different producers may sit at slightly different positions.
-    labelled = with_position_labels(rows, position_labels(rows.select("source_id", "ra", "dec")))
-    df = models.train_test_split(models.with_future_positions(labelled))
+    df = models.train_test_split(models.with_future_positions(rows))
     train = df.where(~F.col("test"))
     ridge = models.fit_ridge(train)
     net = fit_mlp(train)
-    scored = mlp_predict(models.ridge_predict(df, ridge), net)
-    flagged = models.zscore_outliers(scored, how="all")
-    return flagged.select("source_id", *PREDICTION_COLUMNS)
+    flagged = models.zscore_outliers(df, how="all")
+    # A label belongs to a position, so rows are labelled by (ra, dec): repeats of a key
+    # from different producers may sit at slightly different positions. No model uses the
+    # labels; they join last, since every fit before would compute that join again.
+    labelled = with_position_labels(flagged, position_labels(rows.select("source_id", "ra", "dec")))
+    scored = mlp_predict(models.ridge_predict(labelled, ridge), net)
+    return scored.select("source_id", *PREDICTION_COLUMNS)
 
 
 def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:

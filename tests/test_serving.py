@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from starframe.operators.dashboard import velocity_by_movement_pattern
 from starframe.operators.impute import apply_catalog_fill, fit_catalog_fill
+from starframe.operators.mlp import fit_mlp
 from starframe.operators.spatial import cone_search, in_dec_range
 from starframe.plans import modelling, serving, topic_jobs
 from starframe.plans.catalog import cleaned_archive
-from starframe.schema import MEASURES
+from starframe.schema import MEASURES, PREDICTION_SCHEMA
 from starframe.session import new_work_dir
 from starframe.sources import sinks
 from starframe.streaming.topic import TOPIC_SCHEMA, decode_and_clean, running_kpi_averages
@@ -81,6 +82,34 @@ def test_prediction_csv_round_trip(spark, sf):
     assert_same_rows(got, want, rtol=0, atol=0)
 
 
+def test_models_are_fitted_without_the_cluster_join(spark, monkeypatch):
+    """Cluster labels join the table once, after all fits; odd rows keep their labels."""
+    rng, fitted = np.random.default_rng(2), []
+    rows = [(i, float(a), float(d), float(m), float(n)) for i, (a, d, m, n) in enumerate(rng.uniform(0, 60, (80, 4)))]
+    rows += [(100 + i % 3, 70.0 + i / 1000, 5.0, 1.0, 2.0) for i in range(6)]  # repeated keys, a little apart
+    rows += [(200, 70.0, None, 1.0, 2.0), (201, 70.0, 5.0, None, 2.0), (None, 70.0, 5.0, 1.0, 2.0)]
+    stars = spark.createDataFrame(rows, "source_id long, ra double, dec double, pmra double, pmdec double")
+    others = [c for c in PREDICTION_SCHEMA.fields if c.name in (*MEASURES, "processed_at", "longitude", "latitude")]
+    stars = stars.withColumns({c.name: F.lit(None).cast(c.dataType) for c in others if c.name not in stars.columns})
+    for module, fit in ((serving.models, "fit_ridge"), (serving, "fit_mlp"), (serving.models, "fit_spread")):
+        monkeypatch.setattr(module, fit, lambda df, *a, _fit=getattr(module, fit), **k: fitted.append(df) or _fit(df, *a, **k))
+    got = serving.predictions(stars).collect()
+    assert len(fitted) == 3
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in fitted)
+    assert sorted((r.source_id, r.cluster) for r in got if r.source_id >= 100) == [
+        (100, 0), (100, 0), (101, 0), (101, 0), (102, 0), (102, 0), (200, -1), (201, 0)]
+    assert len(got) == len(rows) - 1 and all((r.pred_ra_mlp is None) == (r.source_id in (200, 201)) for r in got)
+
+
+def test_training_does_not_depend_on_row_order(spark):
+    """Rows that share a key train in the same order, whatever order they come in."""
+    draw = np.random.default_rng(4).uniform(0, 60, (60, 4)).tolist()
+    rows = [(i % 20, *v, v[0] + v[2], v[1] + v[3]) for i, v in enumerate(draw)]
+    names = "source_id long, ra double, dec double, pmra double, pmdec double, ra_future double, dec_future double"
+    first, second = (fit_mlp(spark.createDataFrame(r, names).coalesce(1), max_rounds=3, batch_size=2) for r in (rows, rows[::-1]))
+    assert np.allclose(first.w1, second.w1, rtol=0, atol=1e-9) and np.allclose(first.w2, second.w2, rtol=0, atol=1e-9)
+
+
 def test_network_held_out_accuracy(spark, sf):
     df = modelling.prepared(spark, sf)
     scored = modelling.mlp_predict_job(spark, sf)
