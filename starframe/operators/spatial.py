@@ -72,7 +72,8 @@ def cell_offsets(spark: SparkSession, deepest: int) -> tuple[DataFrame, DataFram
     The first table lists the offsets at which two cells of a level lie wholly
     within eps of each other while the cells of the level above that hold them
     don't; ``px, py`` tell which half of its holder a cell is. The second lists
-    the offsets at which some stars of two cells can be within eps and some not.
+    the offsets at which some stars of two cells can be within eps and some not;
+    of an offset and its opposite, ``way`` is 1 for one and -1 for the other.
     """
     def inside(level: int, dx: int, dy: int) -> bool:
         return (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2 <= 4 ** level
@@ -85,9 +86,9 @@ def cell_offsets(spark: SparkSession, deepest: int) -> tuple[DataFrame, DataFram
                 whole += [(level, px, py, dx, dy) for px in (0, 1) for py in (0, 1)
                           if not inside(level - 1, (px + dx) // 2, (py + dy) // 2)]
             elif max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2 < 4 ** level:
-                partly.append((level, dx, dy))
+                partly.append((level, dx, dy, ((dx, dy) > (0, 0)) - ((dx, dy) < (0, 0))))
     return (spark.createDataFrame(whole, "level int, px long, py long, dx long, dy long"),
-            spark.createDataFrame(partly, "own int, dx long, dy long"))
+            spark.createDataFrame(partly, "own int, dx long, dy long, way int"))
 
 
 def neighbour_counts(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
@@ -98,38 +99,55 @@ def neighbour_counts(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     hold about ``cell_stars`` positions. Cells that lie wholly within eps of
     each other add their counts; only stars of cells that eps cuts through are
     compared one by one. For a star in a field with n stars within eps that
-    makes about sqrt(n * cell_stars) comparisons instead of n.
+    makes about sqrt(n * cell_stars) comparisons instead of n. Two stars whose
+    cells are of the same size are compared once, and count for each other.
     """
     spark = cleaned.sparkSession
     stars = cleaned.select(key, "ra", "dec").where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
     positions = stars.groupBy("ra", "dec").agg(F.count("*").alias("w")).withColumns(
         {"cx": grid_cell(F.col("ra"), eps), "cy": grid_cell(F.col("dec"), eps)})
 
-    # Cells to halve, and for each cell around them how its own stars and those of its neighbours are looked up.
+    # Cells to halve, and for each cell how often it and those around it are halved, by their place around it; others aren't.
     halvings = F.least(F.ceil(F.log2(F.col("n") / cell_stars) / 2), F.lit(MOST_HALVINGS)).cast("int")
     dense = positions.groupBy("cx", "cy").agg(F.count("*").alias("n")).where(F.col("n") > cell_stars)
-    around = F.explode(F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1))))
-    reach = (dense.select("cx", "cy", halvings.alias("level"), around.alias("o"))
+    sides = F.explode(F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1))))
+    reach = (dense.select("cx", "cy", halvings.alias("level"), sides.alias("o"))
              .groupBy((F.col("cx") + F.col("o.x")).alias("cx"), (F.col("cy") + F.col("o.y")).alias("cy"))
-             .agg(F.max(F.when((F.col("o.x") == 0) & (F.col("o.y") == 0), F.col("level"))).alias("own"),
-                  F.collect_set("level").alias("levels")))
+             .agg(F.map_from_entries(F.collect_list(F.struct(_place(-F.col("o.x"), -F.col("o.y")), "level"))).alias("around")))
+    around = F.coalesce("around", F.create_map().cast("map<int,int>"))
     placed = stored(positions.join(reach, ["cx", "cy"], "left").select(
-        "ra", "dec", "w", F.coalesce("own", F.lit(0)).alias("own"),
-        F.coalesce("levels", F.array().cast("array<int>")).alias("levels")), "positions")
+        "ra", "dec", "w", "cx", "cy", around.alias("around"), F.coalesce(around[0], F.lit(0)).alias("own"),
+        F.array_distinct(F.map_values(around)).alias("levels")), "positions")
     deepest = placed.agg(F.max("own")).first()[0] or 0
     whole, partly = cell_offsets(spark, deepest)
+    per_eps = F.pow(F.lit(2.0), F.col("own"))
 
     def at(level: Column) -> list[Column]:
         # Powers of two are exact, so the cells of all levels nest.
         return [F.floor(F.col(c) / F.lit(float(eps)) * F.pow(F.lit(2.0), level)).alias(n) for c, n in (("ra", "x"), ("dec", "y"))]
 
-    asked = placed.select("ra", "dec", "own", *at(F.col("own"))).join(F.broadcast(partly), "own").select(
-        F.col("ra").alias("ra_a"), F.col("dec").alias("dec_a"), F.col("own").alias("level"),
-        (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"))
-    offered = placed.select("ra", "dec", "w", F.explode(F.array_union(F.array(F.lit(0)), "levels")).alias("level"))
-    near = asked.join(offered.select("ra", "dec", "w", "level", *at(F.col("level"))), ["level", "x", "y"]).where(
-        F.pow(F.col("ra_a") - F.col("ra"), 2) + F.pow(F.col("dec_a") - F.col("dec"), 2) <= F.lit(float(eps) * float(eps)))
-    counts = near.select(F.col("ra_a").alias("ra"), F.col("dec_a").alias("dec"), "w")
+    def gap(c: str, cell: str, step: str) -> Column:
+        """From a star to the nearest edge of the cell that lies ``step`` cells off, in cells."""
+        inner = F.col(c) / F.lit(float(eps)) * per_eps - F.col(cell)
+        return F.greatest(F.col(step) - inner, inner - F.col(step) - 1, F.lit(0.0))
+
+    # A star asks the cells that its circle touches, a little enlarged as cell bounds are rounded. Of two cells halved
+    # alike, only the stars of one ask the other.
+    touched = F.pow(gap("ra", "x", "dx"), 2) + F.pow(gap("dec", "y", "dy"), 2) <= per_eps * per_eps * (1 + 1e-6)
+    x, y = F.col("x") + F.col("dx"), F.col("y") + F.col("dy")
+    there = F.coalesce(F.col("around")[_place(F.floor(x / per_eps) - F.col("cx"), F.floor(y / per_eps) - F.col("cy"))], F.lit(0))
+    asked = placed.select("ra", "dec", "w", "own", "cx", "cy", "around", *at(F.col("own"))).join(F.broadcast(partly), "own").where(
+        touched & ((F.col("way") >= 0) | (there != F.col("own")))).select(
+        F.col("ra").alias("ra_a"), F.col("dec").alias("dec_a"), F.col("w").alias("w_a"), "way", F.col("own").alias("level"),
+        x.alias("x"), y.alias("y"))
+    offered = placed.select("ra", "dec", "w", "own", F.explode(F.array_union(F.array(F.lit(0)), "levels")).alias("level"))
+    same = F.col("own") == F.col("level")
+    near = asked.join(offered.select("ra", "dec", "w", "own", "level", *at(F.col("level"))), ["level", "x", "y"]).where(
+        (~same | (F.col("way") >= 0))
+        & (F.pow(F.col("ra_a") - F.col("ra"), 2) + F.pow(F.col("dec_a") - F.col("dec"), 2) <= F.lit(float(eps) * float(eps))))
+    one = F.struct(F.col("ra_a").alias("ra"), F.col("dec_a").alias("dec"), "w")
+    other = F.struct("ra", "dec", F.col("w_a").alias("w"))
+    counts = near.select(F.inline(F.when(same & (F.col("way") == 1), F.array(one, other)).otherwise(F.array(one))))
     if deepest:
         counts = counts.union(_whole_cells(placed, whole, at))
     counts = counts.groupBy("ra", "dec").agg(F.sum("w").alias("neighbours"))
@@ -138,6 +156,11 @@ def neighbour_counts(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
                     (F.col("neighbours") >= F.lit(int(min_samples))).alias("core")))
 
 
+def _place(x: Column, y: Column) -> Column:
+    """Number of a cell among the nine around and including another; that one is 0."""
+    return (3 * x + y).cast("int")
+
+
 def _whole_cells(placed: DataFrame, whole: DataFrame, at) -> DataFrame:
     """For positions in halved cells, the stars of all cells that lie wholly within reach: (ra, dec, w)."""
     steps = F.explode(F.sequence(F.lit(1), F.array_max("levels")))

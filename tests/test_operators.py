@@ -175,6 +175,33 @@ def test_neighbour_counts_in_dense_fields(spark, cell_stars):
     assert got == {i: int(n) for i, n in enumerate((apart <= 0.1 * 0.1).sum(axis=1))}
 
 
+def shuffled_rows(node) -> list[int]:
+    """Rows that each shuffle of an executed plan wrote."""
+    name, inner = node.getClass().getSimpleName(), []
+    if name == "AdaptiveSparkPlanExec":
+        inner = [node.finalPhysicalPlan()]
+    elif name.endswith("QueryStageExec"):
+        inner = [node.plan()]
+    inner += [node.children().apply(i) for i in range(node.children().size())]
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "ShuffleExchangeExec" else []
+    return own + [n for child in inner for n in shuffled_rows(child)]
+
+
+def test_neighbour_counts_shuffle_few_rows_a_star(spark):
+    """Of two cells alike only one's stars look into the other, not each star into all nine cells around it."""
+    points = np.random.default_rng(7).uniform(0, 4, (4000, 2))
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "source_id long, ra double, dec double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = neighbour_counts(df)
+        got = {r.source_id: r.neighbours for r in counts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {i: int((((points - p) ** 2).sum(axis=1) <= 0.1 * 0.1).sum()) for i, p in enumerate(points)}
+    assert 0 < max(shuffled_rows(counts._jdf.queryExecution().executedPlan())) < 6 * len(points)
+
+
 def test_neighbour_pairs_match_brute_force(spark):
     points = np.random.default_rng(5).uniform(0, 0.5, (80, 2))
     df = spark.createDataFrame([(i, float(x), float(y), 1) for i, (x, y) in enumerate(points)], "pid long, ra double, dec double, w long")
