@@ -109,10 +109,10 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     positions = stored(positions.withColumn("fx", grid_cell(F.col("ra"), side))
                        .withColumn("fy", grid_cell(F.col("dec"), side)), "positions")
     stars = positions.groupBy("fx", "fy").agg(F.sum("w").alias("stars"))
-    positions = positions.join(stars.hint("merge"), ["fx", "fy"])
+    positions = stored(positions.join(stars.hint("merge"), ["fx", "fy"]), "positions")
     dense = F.col("stars") >= F.lit(int(min_samples))
     sparse = stored(_near(positions.where(~dense), positions, eps)
-                    .groupBy("pid", "ra", "dec", "fx", "fy").agg(F.sum("n_w").alias("neighbours")), "sparse")
+                    .groupBy("pid", "ra", "dec", "fx", "fy", "w").agg(F.sum("n_w").alias("neighbours")), "sparse")
     enough = F.col("neighbours") >= F.lit(int(min_samples))
     columns = ["pid", "ra", "dec", "fx", "fy"]
     core = positions.where(dense).select(*columns).union(sparse.where(enough).select(*columns))
@@ -126,7 +126,9 @@ def position_labels(cleaned: DataFrame, eps: float = 0.1, min_samples: int = 5,
     numbered = global_row_number(labels.select("root").distinct(), "root", "cluster")
     clusters = labels.join(numbered.hint("merge"), "root").select("node", "cluster")
     core = core.join(clusters.hint("merge"), "node")
-    border = (_near(sparse.where(~enough).select(*columns), core.select("ra", "dec", "fx", "fy", "cluster"), eps)
+    # A position with no other one within reach can't be border.
+    beside = sparse.where(~enough & (F.col("neighbours") > F.col("w"))).select(*columns)
+    border = (_near(beside, core.select("ra", "dec", "fx", "fy", "cluster"), eps)
               .groupBy("ra", "dec").agg(F.min("n_cluster").alias("cluster")))
     return (core.select("ra", "dec", "cluster", F.lit("core").alias("role"))
             .union(border.select("ra", "dec", "cluster", F.lit("border"))))

@@ -138,3 +138,17 @@ def test_clusters_reach_the_stars_without_a_broadcast(spark, tables_dir, monkeyp
         monkeypatch.setattr(module, "position_labels", lambda *_: labels)
     plan = sheet(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_lone_stars_are_not_compared_with_clusters(spark, monkeypatch):
+    """Only stars with another place in reach can be border; cells are counted once for all that need it."""
+    compared, near = [], dbscan._near
+    monkeypatch.setattr(dbscan, "_near", lambda few, many, eps: compared.append((few, many)) or near(few, many, eps))
+    places = [(10.0 + i / 100, 10.0) for i in range(5)] + [(10.135, 10.0)]
+    places += [(30.0 + i, 5.0) for i in range(10)] + [(50.0, 5.0), (50.0, 5.0), (None, 5.0), (10.0, None)]
+    stars = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "source_id long, ra double, dec double")
+    got = {r.source_id: (r.cluster, r.role) for r in dbscan.dbscan(stars).collect()}
+    want = dict.fromkeys(range(5), (0, "core")) | {5: (0, "border")} | dict.fromkeys(range(6, len(places)), (-1, "noise"))
+    assert got == want
+    assert "Join" not in compared[0][1]._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.ra for r in compared[1][0].collect()] == [10.135]
